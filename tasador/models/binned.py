@@ -1,0 +1,195 @@
+"""Training rows with their features cut into quantile bins, and tree splits chosen from sums over those bins.
+
+Tasks add up weights and labels per node and bin; only these sums, whose size does not depend on the number of
+rows, leave the executors.
+"""
+
+from __future__ import annotations
+
+import gc
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tasador.market import KEY
+from tasador.models.training import NotEnoughRows, TrainingSet
+from tasador.operators.frames import stack_numbers
+from tasador.session import run_together
+from tasador.storage import checkpoint
+
+MAX_BINS = 64
+# The number of (row, tree) pairs that makes a task worth starting, and the most that one should take in a pass.
+MIN_TASK_WORK, MAX_TASK_WORK = 40_000, 50_000_000
+FAN_IN = 32
+MODULE_OBJECTS = 20_000
+# Gains below this share of a node's own sum of squares are rounding noise.
+MIN_GAIN = 1e-12
+
+SCHEMA = "codes binary, label double, fold int, lot bigint"
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """A matrix as one binary value per row, which costs Spark far less to carry than an array."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def unpack(column: pa.Array, dtype: type) -> np.ndarray:
+    fixed = column.cast(pa.binary(len(column[0].as_py())))
+    width = fixed.type.byte_width
+    return np.frombuffer(fixed.buffers()[1][fixed.offset * width :][: len(fixed) * width], dtype).reshape(len(fixed), -1)
+
+
+def draws(lots: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """A repeatable number in [0, 1) per stream and row, by the SplitMix64 mixer (Steele, Lea and Flood 2014)."""
+    mixed = lots.view(np.uint64) + (streams.astype(np.uint64)[:, None] + 1) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> 11).view(np.int64) / 2.0**53
+
+
+class Splits(NamedTuple):
+    """Per node: the bin to split after, its gain, and (weight, label sum) of the whole node and of its left side."""
+
+    bin: np.ndarray
+    gain: np.ndarray
+    whole: np.ndarray
+    left: np.ndarray
+
+
+class Bins(NamedTuple):
+    """The bins of all features, numbered in one run. A bin holds the values up to its threshold."""
+
+    features: Sequence[str]
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    @classmethod
+    def of(cls, data: TrainingSet) -> Bins:
+        quantiles = F.percentile_approx("value", [step / MAX_BINS for step in range(MAX_BINS)], 16 * MAX_BINS)
+        found = dict(stack_numbers(data.rows, data.features).groupBy("col_name").agg(quantiles).collect())
+        cuts = [np.unique([*found.get(name, []), np.inf]) for name in data.features]
+        return cls(data.features, np.arange(len(cuts)).repeat([len(own) for own in cuts]), np.concatenate(cuts))
+
+    @property
+    def no_split(self) -> int:
+        """The very last bin: splitting after it sends every row to the left."""
+        return len(self.feature) - 1
+
+    def encode(self, batch: pa.RecordBatch) -> np.ndarray:
+        codes = np.empty((batch.num_rows, len(self.features)), np.int32)
+        for index, name in enumerate(self.features):
+            own = np.flatnonzero(self.feature == index)
+            codes[:, index] = own[0] + np.searchsorted(self.threshold[own], batch.column(name).to_numpy())
+        return codes.astype(self.code_type)
+
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.feature))
+
+    def goes_right(self, codes: np.ndarray, row: np.ndarray, split: np.ndarray) -> np.ndarray:
+        return codes.take(row * codes.shape[1] + self.feature.take(split)) > split
+
+    def histogram(
+        self, nodes: int, node: np.ndarray, codes: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The sums of weights and of weighted labels, each per node and bin."""
+        width, size = codes.shape[1], len(self.feature)
+        cells = (codes + (node * size)[:, None]).ravel()
+        weights = np.bincount(cells, None if weight is None else weight.astype(float).repeat(width), nodes * size)
+        weighted = label.astype(float) if weight is None else label.astype(float) * weight
+        return np.stack([weights, np.bincount(cells, weighted.repeat(width), nodes * size)]).reshape(2, nodes, size)
+
+    def best_splits(self, histogram: np.ndarray, leaf_size: np.ndarray | int = 1, l2: np.ndarray | int = 0) -> Splits:
+        """For each node, the split that removes the most squared error and leaves ``leaf_size`` on both sides."""
+        leaf_size, damping = np.reshape(leaf_size, (-1, 1)), np.reshape(l2, (-1, 1)) + np.finfo(float).tiny
+
+        def explained(sums: np.ndarray) -> np.ndarray:
+            return np.square(sums[1]) / (sums[0] + damping)
+
+        left = histogram.cumsum(axis=2)
+        whole = left[:, :, [np.count_nonzero(self.feature == 0) - 1]]
+        left -= whole * self.feature
+        right = whole - left
+        merit = np.where(np.minimum(left[0], right[0]) >= leaf_size, explained(left) + explained(right), 0.0)
+        node, best = np.arange(len(merit)), merit.argmax(axis=1)
+        gain = merit[node, best] - explained(whole)[:, 0]
+        best = np.where(gain > MIN_GAIN * merit[node, best], best, self.no_split)
+        return Splits(best, gain, whole[:, :, 0].T, left[:, node, best].T)
+
+    def node_columns(self, split: np.ndarray, gain: np.ndarray) -> dict[str, pa.Array]:
+        """The ``feature``, ``threshold`` and ``gain`` of nodes as they are stored: null in leaves."""
+        leaf = split == self.no_split
+        return {
+            "feature": pa.array(self.features).take(pa.array(self.feature[split], mask=leaf)),
+            "threshold": pa.array(self.threshold[split], mask=leaf),
+            "gain": pa.array(gain, mask=leaf),
+        }
+
+
+class BinnedRows(NamedTuple):
+    """Rows in ``SCHEMA``, where ``lot`` is a seeded hash of the key, with each fold's row count and label sum."""
+
+    rows: DataFrame
+    partitions: int
+    bins: Bins
+    folds: dict[int, tuple[int, float]]
+
+    @classmethod
+    def of(cls, data: TrainingSet, folds: int, trees_per_pass: int) -> BinnedRows:
+        spark, rows = data.rows.sparkSession, data.with_folds(folds)
+        totals = rows.groupBy("fold").agg(F.count("*"), F.sum("label"))
+        bins, sums = run_together(spark, [lambda: Bins.of(data), totals.collect])
+        work = sum(count for _, count, _ in sums) * trees_per_pass
+        busy = min(math.ceil(work / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
+        partitions = max(busy, math.ceil(work / MAX_TASK_WORK), 2)
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select(["label", "fold", "lot"]).add_column(0, "codes", pack(bins.encode(batch)))
+
+        dealt = rows.withColumn("lot", F.xxhash64(KEY, F.lit(data.seed))).drop(KEY).repartition(partitions, "lot")
+        by_fold = {fold: (count, total) for fold, count, total in sums}
+        return cls(checkpoint(dealt.mapInArrow(encode, SCHEMA)), partitions, bins, by_fold)
+
+    def mean_label(self, held_out: int | None) -> float:
+        kept = [sums for fold, sums in sorted(self.folds.items()) if fold != held_out]
+        if not kept:
+            raise NotEnoughRows("There are no rows to fit a model on.")
+        return sum(total for _, total in kept) / sum(count for count, _ in kept)
+
+
+def _spare_worker_collections() -> None:
+    """A Python worker runs a full garbage collection after every task, which outlasts a short pass.
+
+    Freezing the objects of its imported modules, once, leaves that collection almost nothing to visit.
+    """
+    if len(gc.get_objects()) > MODULE_OBJECTS:
+        gc.freeze()
+
+
+def sum_histograms(rows: DataFrame, partitions: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Add up ``measure`` over all batches of rows, through as many merge stages as keep each merge small."""
+
+    def adding(summand: Callable[[pa.RecordBatch], np.ndarray]):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _spare_worker_collections()
+            total = sum(summand(batch) for batch in batches)
+            if isinstance(total, np.ndarray):
+                yield pa.record_batch({"sums": pack(total.reshape(1, -1))})
+
+        return add
+
+    def merge(batch: pa.RecordBatch) -> np.ndarray:
+        return unpack(batch.column("sums"), np.float64).sum(axis=0)
+
+    parts = rows.mapInArrow(adding(measure), "sums binary")
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        parts = parts.repartition(partitions).mapInArrow(adding(merge), "sums binary")
+    return sum(np.frombuffer(part.sums) for part in parts.collect())
