@@ -1 +1 @@
-"""Measuring and comparing models from their scores: rows of ``model``, ``label`` and ``prediction`` on the log scale."""
+"""Measuring and comparing models from rows of ``model``, ``label`` and ``prediction`` on the log scale."""

@@ -42,7 +42,8 @@ def pack(matrix: np.ndarray) -> pa.Array:
 def unpack(column: pa.Array, dtype: type) -> np.ndarray:
     fixed = column.cast(pa.binary(len(column[0].as_py())))
     width = fixed.type.byte_width
-    return np.frombuffer(fixed.buffers()[1][fixed.offset * width :][: len(fixed) * width], dtype).reshape(len(fixed), -1)
+    cells = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
+    return np.frombuffer(cells, dtype).reshape(len(fixed), -1)
 
 
 def draws(lots: np.ndarray, streams: np.ndarray) -> np.ndarray:

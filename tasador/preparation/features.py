@@ -170,11 +170,11 @@ def feature_names(rows: DataFrame, allow_price: bool = False) -> list[str]:
     return [name for name in numeric if f"scaled_{name}" not in numeric and (allow_price or not reveals_price(name))]
 
 
-def assemble(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
+def assemble(rows: DataFrame, features: Sequence[str], label: str = LABEL, key: str = KEY) -> DataFrame:
     """Each row's key, ``features`` as one list with 0 for missing values, and ``label``.
 
     The list's metadata holds the feature ``names`` in the same order.
     """
     zero = F.lit(0.0)
     values = F.array(*(F.coalesce(finite(name), zero) for name in features))
-    return rows.select(KEY, values.alias("features", metadata={"names": list(features)}), finite(label).alias("label"))
+    return rows.select(key, values.alias("features", metadata={"names": list(features)}), finite(label).alias("label"))

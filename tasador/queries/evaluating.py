@@ -24,6 +24,11 @@ def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fold_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's log-scale errors on every fold of the cross-validation log."""
+    return metrics.fold_scores(Tables(spark, sf_dir).fold_predictions())
+
+
 def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The models ranked by test fit, with train and cross-validation errors and grades for fit and overfitting."""
     tables = Tables(spark, sf_dir)

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasador.market import ADDRESS, AREA, BARRIO, CAPTURE, COORDINATES, DISTRICT, FEE, KEY, PRICE, SEEN_AT, STRATUM
 from tasador.models.model_set import ModelSet
+from tasador.operators.frames import nullify_non_finite
 from tasador.plans.ingest import ListingStore, ingest
 from tasador.sources import schemas
-from tasador.sources.exports import parse_lines
+from tasador.sources.exports import parse_lines, read_listings
 from tasador.sources.tables import Tables
 from tasador.storage import scratch_folder
 from tasador.streaming import feed, scores
 from tasador.streaming.runner import read_stream
 
 
+def scan_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings, checked for the minimum columns, with null in place of NaN and infinities."""
+    return nullify_non_finite(read_listings(spark, Tables(spark, sf_dir).path("listings")))
+
+
 def ingest_listing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the CSV exports with its status and, if it is sound, its main fields typed."""
     lines = ingest(parse_lines(Tables(spark, sf_dir).read("listing_lines")), scratch_folder(spark, "ingest"))

@@ -34,7 +34,7 @@ from tasador.preparation.landmarks import nearest_landmarks
 from tasador.preparation.scaling import RobustScaler
 from tasador.sources.reports import report, write_csv
 from tasador.sources.tables import Tables
-from tasador.steps import Stage, find_step, fit_steps, save_steps
+from tasador.steps import Stage, find_step, fit_steps, load_steps, save_steps
 from tasador.storage import scratch_folder
 
 
@@ -57,6 +57,33 @@ def _prefixed(prefix: str, *names: str) -> list[str]:
     return [f"{prefix}_{name}" for name in names]
 
 
+def filter_valid_loose(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings with a price and an area that lie in or around the city, with all their columns."""
+    return cleaning.NullifyNonFinite().transform(_listings(spark, sf_dir, validity.LOOSE))
+
+
+def filter_valid_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings with a price, an area and a valid stratum in the built-up area, with all their columns."""
+    return cleaning.NullifyNonFinite().transform(_listings(spark, sf_dir, validity.STRICT))
+
+
+def drop_sparse_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings without the columns that miss more than half of their values."""
+    return fit_steps(_listings(spark, sf_dir), [cleaning.SparseColumnDropper(), cleaning.NullifyNonFinite()]).rows
+
+
+def parse_decimal_comma(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each capture's coordinates and stated distances as numbers; text that is no plain decimal gives null."""
+    columns = (*market.COORDINATES, *market.STATED_DISTANCES)
+    return cleaning.ParseDecimals(columns).transform(Tables(spark, sf_dir).captures(*columns))
+
+
+def log1p_shifted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The logs of every listing's price, area and fee, each column first moved up to a minimum of 1 if need be."""
+    logged = fit_steps(_listings(spark, sf_dir), [features.LogShifter((PRICE, AREA, FEE))]).rows
+    return logged.select(KEY, *_prefixed("log", PRICE, AREA, FEE))
+
+
 def prepare_basic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plausible listings with their essential features and every gap filled."""
     return prepare.prepare_basic(_listings(spark, sf_dir)).table.select(
@@ -101,6 +128,14 @@ def prepare_split_aware(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def prepare_new_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid captures as model input, prepared by steps that were fitted on the stored listings and reloaded."""
+    output = scratch_folder(spark, "prepared")
+    prepared = prepare.prepare_split_aware(_listings(spark, sf_dir), output, price_blind=True)
+    captures = load_steps(spark, f"{output}/fitted").transform(Tables(spark, sf_dir).feed().distinct())
+    return features.assemble(captures, prepared.features, key=CAPTURE)
+
+
 def diagnose_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the main preparation loses rows: train and test sizes after each stage, and the bounds learned there."""
     return prepare.trace_split_aware(_listings(spark, sf_dir))

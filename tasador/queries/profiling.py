@@ -41,6 +41,16 @@ def column_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return overview.column_overview(_listings(spark, sf_dir)).drop("data_type")
 
 
+def dataset_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shape of the listings: their number, and the number of columns of each role and stored type."""
+    return overview.type_counts(overview.column_overview(_listings(spark, sf_dir)))
+
+
+def price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number, range, mean and exact median of all asking prices."""
+    return numbers.price_summary(_listings(spark, sf_dir))
+
+
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moments and exact percentiles of the numeric columns, with flags for skew, dispersion and outliers."""
     return numbers.describe(_listings(spark, sf_dir), PROFILED_NUMBERS).select(

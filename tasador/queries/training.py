@@ -187,22 +187,31 @@ def train_basic_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_untuned_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and test errors, on the log scale and in pesos, of six regressors with fixed settings."""
     trained = _saved_suite(spark, sf_dir, "untuned")
-    in_logs = trained.metrics.where(F.col("scale") == LOG).selectExpr("model", DATASET, "rmse AS rmse_log", "r2 AS r2_log")
+    in_logs, in_pesos = (trained.metrics.where(F.col("scale") == scale) for scale in (LOG, PESOS))
     return (
-        trained.metrics.where(F.col("scale") == PESOS)
-        .join(in_logs, ["model", DATASET])
+        in_logs.selectExpr("model", DATASET, "rmse AS rmse_log", "r2 AS r2_log")
+        .join(in_pesos, ["model", DATASET])
         .join(trained.summary, "model")
         .select("model", DATASET, "n", "rmse_log", "r2_log", "rmse", "mae", "r2", "overfit_gap", "is_best")
     )
 
 
-def quick_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Four regressors with default settings, ranked by test fit, as a first baseline."""
-    summary = train_suite(_rows(spark, sf_dir), presets.preset("quick")).summary
+def _quick_ranking(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
+    summary = train_suite(_rows(spark, sf_dir), presets.preset("quick", mode)).summary
     placed = summary.withColumn("place", F.row_number().over(Window.orderBy(F.desc("test_r2"), "listed")))
     return placed.selectExpr("model", "place", *_SIZES, "test_r2", "test_rmse", "test_plain_mape AS test_mape")
 
 
+def quick_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Four regressors with default settings, ranked by test fit, as a first baseline."""
+    return _quick_ranking(spark, sf_dir, "comparison")
+
+
+def quick_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ridge against a 50-tree forest: the cheapest check of whether trees are worth training on a matrix."""
+    return _quick_ranking(spark, sf_dir, "baseline")
+
+
 def score_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feature row scored by every stored linear and tree model."""
     tables = Tables(spark, sf_dir)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -41,3 +42,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if ours != theirs:
             differences = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name])}
             assert not differences, f"{differences} in {ours}"
+
+
+def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
+    """One column of a small result as a list."""
+    return [row[name] for row in (rows.orderBy(order_by) if order_by else rows).collect()]
