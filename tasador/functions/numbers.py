@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tasador.functions.literals import number, quoted
 
-PLAIN_DECIMAL = r"\A *([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)) *\z"
+PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++) *\z"
 PLAIN_INTEGER = r"\A *([+-]?[0-9]++) *\z"
 
 # Log prices are held within this distance of zero, so that prices and their squares stay finite.
@@ -31,7 +31,8 @@ def is_finite(*names: str) -> Column:
 
 
 def _decimal(text: str) -> Column:
-    return F.expr(_finite_sql(f"try_cast(regexp_extract({text}, r'{PLAIN_DECIMAL}') AS DOUBLE)"))
+    # Only text that matches is cast, because a failed cast costs an exception. The pattern keeps the result finite.
+    return F.expr(f"if({text} RLIKE r'{PLAIN_DECIMAL}', double({text}), NULL)")
 
 
 def parse_decimal(name: str, decimal_comma: bool = True) -> Column:

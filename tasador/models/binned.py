@@ -1,49 +1,40 @@
 """Training rows with their features cut into quantile bins, and tree splits chosen from sums over those bins.
 
 Tasks add up weights and labels per node and bin; only these sums, whose size does not depend on the number of
-rows, leave the executors.
+rows, leave the executors. Rows are held as an RDD of NumPy blocks: a learner makes hundreds of passes, and a
+DataFrame would be planned and converted row by row in each.
 """
 
 from __future__ import annotations
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tasador.market import KEY
 from tasador.models.training import NotEnoughRows, TrainingSet
 from tasador.operators.frames import stack_numbers
 from tasador.session import run_together
-from tasador.storage import checkpoint
 
 MAX_BINS = 64
 # The number of (row, tree) pairs that makes a task worth starting, and the most that one should take in a pass.
-MIN_TASK_WORK, MAX_TASK_WORK = 40_000, 50_000_000
+MIN_TASK_WORK, MAX_TASK_WORK = 60_000, 50_000_000
+MIN_TASK_ROWS = 20_000
 FAN_IN = 32
 MODULE_OBJECTS = 20_000
 # Gains below this share of a node's own sum of squares are rounding noise.
 MIN_GAIN = 1e-12
 
-SCHEMA = "codes binary, label double, fold int, lot bigint"
-
-
-def pack(matrix: np.ndarray) -> pa.Array:
-    """A matrix as one binary value per row, which costs Spark far less to carry than an array."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
-
-
-def unpack(column: pa.Array, dtype: type) -> np.ndarray:
-    fixed = column.cast(pa.binary(len(column[0].as_py())))
-    width = fixed.type.byte_width
-    cells = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
-    return np.frombuffer(cells, dtype).reshape(len(fixed), -1)
+# Some thousand rows by column: their bin ``codes``, ``label``, ``fold`` and ``lot``, a seeded hash of the key.
+Block = dict[str, np.ndarray]
+Histograms = dict[int, np.ndarray]
 
 
 def draws(lots: np.ndarray, streams: np.ndarray) -> np.ndarray:
@@ -82,12 +73,12 @@ class Bins(NamedTuple):
         """The very last bin: splitting after it sends every row to the left."""
         return len(self.feature) - 1
 
-    def encode(self, batch: pa.RecordBatch) -> np.ndarray:
-        codes = np.empty((batch.num_rows, len(self.features)), np.int32)
+    def encode(self, batch: pa.RecordBatch) -> Block:
+        codes = np.empty((batch.num_rows, len(self.features)), self.code_type)
         for index, name in enumerate(self.features):
             own = np.flatnonzero(self.feature == index)
             codes[:, index] = own[0] + np.searchsorted(self.threshold[own], batch.column(name).to_numpy())
-        return codes.astype(self.code_type)
+        return {"codes": codes, **{name: batch.column(name).to_numpy() for name in ("label", "fold", "lot")}}
 
     @property
     def code_type(self) -> np.dtype:
@@ -134,31 +125,42 @@ class Bins(NamedTuple):
 
 
 class BinnedRows(NamedTuple):
-    """Rows in ``SCHEMA``, where ``lot`` is a seeded hash of the key, with each fold's row count and label sum."""
+    """Evenly dealt blocks of rows, with each fold's row count and label sum.
 
-    rows: DataFrame
-    partitions: int
+    When there are many models but too few rows to occupy the cluster, the rows are dealt once to each of several
+    ``teams`` of tasks, which divide the models between them. A partition's team is its index modulo that number.
+    """
+
+    blocks: RDD
+    teams: int
     bins: Bins
     folds: dict[int, tuple[int, float]]
 
     @classmethod
-    def of(cls, data: TrainingSet, folds: int, trees_per_pass: int) -> BinnedRows:
+    def of(cls, data: TrainingSet, folds: int, trees_per_pass: int, max_teams: int = 1) -> BinnedRows:
         spark, rows = data.rows.sparkSession, data.with_folds(folds)
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum("label"))
         bins, sums = run_together(spark, [lambda: Bins.of(data), totals.collect])
-        work = sum(count for _, count, _ in sums) * trees_per_pass
-        busy = min(math.ceil(work / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
-        partitions = max(busy, math.ceil(work / MAX_TASK_WORK), 2)
+        row_count = sum(count for _, count, _ in sums)
+        busy = min(math.ceil(row_count * trees_per_pass / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
+        tasks = max(busy, math.ceil(row_count * trees_per_pass / MAX_TASK_WORK), 2)
+        teams = int(np.clip(tasks // max(row_count // MIN_TASK_ROWS, 2), 1, max_teams))
+        shares = tasks // teams
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.select(["label", "fold", "lot"]).add_column(0, "codes", pack(bins.encode(batch)))
-
-        dealt = rows.withColumn("lot", F.xxhash64(KEY, F.lit(data.seed))).drop(KEY).repartition(partitions, "lot")
-        by_fold = {fold: (count, total) for fold, count, total in sums}
-        return cls(checkpoint(dealt.mapInArrow(encode, SCHEMA)), partitions, bins, by_fold)
-
-    def mean_label(self, held_out: int | None) -> float:
+                yield pa.record_batch({"block": [pickle.dumps(bins.encode(batch))]})
+
+        dealt = (
+            rows.withColumn("lot", F.xxhash64(KEY, F.lit(data.seed)))
+            .withColumn("team", F.explode(F.lit(list(range(teams)))))
+            .repartitionById(shares * teams, F.expr(f"int(pmod(lot, {shares})) * {teams} + team"))
+            .drop(KEY, "team")
+        )
+        blocks = dealt.mapInArrow(encode, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        return cls(blocks, teams, bins, {fold: (count, total) for fold, count, total in sums})
+
+    def mean_label(self, held_out: int) -> float:
         kept = [sums for fold, sums in sorted(self.folds.items()) if fold != held_out]
         if not kept:
             raise NotEnoughRows("There are no rows to fit a model on.")
@@ -174,23 +176,15 @@ def _spare_worker_collections() -> None:
         gc.freeze()
 
 
-def sum_histograms(rows: DataFrame, partitions: int, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up ``measure`` over all batches of rows, through as many merge stages as keep each merge small."""
-
-    def adding(summand: Callable[[pa.RecordBatch], np.ndarray]):
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _spare_worker_collections()
-            total = sum(summand(batch) for batch in batches)
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"sums": pack(total.reshape(1, -1))})
+def sum_histograms(blocks: RDD, measure: Callable[[Block], Histograms]) -> Histograms:
+    """Add up the numbered histograms of all blocks, through as many merge stages as keep each merge small."""
 
-        return add
+    def measured(own: Iterator[Block]) -> Iterator[Histograms]:
+        _spare_worker_collections()
+        return map(measure, own)
 
-    def merge(batch: pa.RecordBatch) -> np.ndarray:
-        return unpack(batch.column("sums"), np.float64).sum(axis=0)
+    def add(some: Histograms, others: Histograms) -> Histograms:
+        return some | others | {number: some[number] + others[number] for number in some.keys() & others.keys()}
 
-    parts = rows.mapInArrow(adding(measure), "sums binary")
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        parts = parts.repartition(partitions).mapInArrow(adding(merge), "sums binary")
-    return sum(np.frombuffer(part.sums) for part in parts.collect())
+    stages = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
+    return blocks.mapPartitions(measured).treeReduce(add, stages)

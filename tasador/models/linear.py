@@ -7,15 +7,18 @@ pass; each setting and fold is then a system of one equation per feature.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
 from tasador.models.model_set import LINEAR, ModelSet, PriceModel
 from tasador.models.training import Fit, NotEnoughRows, TrainingSet
 
+STRIP_WIDTH = 12
 MAX_SWEEPS = 5_000
 TOLERANCE = 1e-13
 # Directions with less than this share of the largest variance count as exactly collinear.
@@ -42,22 +45,35 @@ class Moments(NamedTuple):
 
 
 def fold_moments(data: TrainingSet, folds: int = 1) -> dict[int, Moments]:
-    """The moments of every fold that has rows. Each group of the aggregation yields one row of a covariance matrix."""
+    """The moments of every fold that has rows.
+
+    Each group of the aggregation yields one strip of one row of a covariance matrix, which keeps the generated
+    code small however many features there are.
+    """
     columns = [quoted(name) for name in (*data.features, "label")]
+    size = len(columns)
+    strips = ", ".join(f"struct({row}, {first})" for row in range(size) for first in range(0, size, STRIP_WIDTH))
+    covariances = (f"covar_pop(cells[row], get(cells, first + {step}))" for step in range(min(size, STRIP_WIDTH)))
     figures = (
         "count(*) AS n",
-        "avg(_value) AS mean",
-        f"array({', '.join(f'covar_pop(_value, {other})' for other in columns)}) AS covariance",
-        "min(_value) AS low",
-        "max(_value) AS high",
+        "avg(cells[row]) AS mean",
+        f"array_compact(array({', '.join(covariances)})) AS strip",
+        "min(cells[row]) AS low",
+        "max(cells[row]) AS high",
+    )
+    found = (
+        data.with_folds(folds)
+        .selectExpr("fold", f"array({', '.join(columns)}) AS cells")
+        .selectExpr("*", f"inline(array({strips})) AS (row, first)")
+        .groupBy("fold", "row", "first")
+        .agg(*map(F.expr, figures))
     )
-    cells = data.with_folds(folds).selectExpr("*", f"posexplode(array({', '.join(columns)})) AS (_column, _value)")
-    found = sorted(cells.groupBy("fold", "_column").agg(*map(F.expr, figures)).collect())
-    by_fold = (found[first : first + len(columns)] for first in range(0, len(found), len(columns)))
-    return {
-        rows[0].fold: Moments(rows[0].n, *(np.array([row[name] for row in rows]) for name in Moments._fields[1:]))
-        for rows in by_fold
-    }
+
+    def assemble(parts: Sequence[Row]) -> Moments:
+        mean, low, high = np.transpose([(part.mean, part.low, part.high) for part in parts if part.first == 0])
+        return Moments(parts[0].n, mean, np.concatenate([part.strip for part in parts]).reshape(size, size), low, high)
+
+    return {fold: assemble(list(parts)) for fold, parts in groupby(sorted(found.collect()), lambda part: part.fold)}
 
 
 class Solution(NamedTuple):

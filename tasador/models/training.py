@@ -19,6 +19,7 @@ from tasador.market import FEATURES, KEY, LABEL, SEED
 from tasador.models.model_set import ModelSet
 
 Setting = Mapping[str, Any]
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Fit(NamedTuple):
 
     name: str
     setting: Setting = {}
-    held_out: int | None = None
+    held_out: int = NO_FOLD
 
 
 Learner = Callable[[TrainingSet, Sequence[Fit], int], ModelSet]

@@ -67,27 +67,27 @@ class _Trees(NamedTuple):
         return totals
 
 
-def _parts(rows: DataFrame, models: int, part_size: int) -> Column:
-    """For a row's model, into how many parts that model's share of ``rows`` must be cut."""
-    counts = dict(rows.groupBy(MODEL_INDEX).count().collect())
-    return F.lit([max(math.ceil(counts.get(index, 0) / part_size), 1) for index in range(models)])[F.col(MODEL_INDEX)]
+def _sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(MODEL_INDEX).count().collect())
 
 
 class TreeScorer:
     """Scores nodes whose ``position`` counts the features from 1, position 0 being a constant 0."""
 
     def __init__(self, nodes: DataFrame, models: int):
-        self.nodes, self.models = nodes, models
-        held = nodes.limit(BROADCAST_NODES + 1).toArrow()
-        self.is_empty = not held.num_rows
-        few = 0 < held.num_rows <= BROADCAST_NODES
-        self.shared = nodes.sparkSession.sparkContext.broadcast(tuple(_Trees.of(held))) if few else None
+        self.nodes, self.models, self.sizes = nodes, models, _sizes(nodes)
+        few = 0 < sum(self.sizes.values()) <= BROADCAST_NODES
+        self.shared = nodes.sparkSession.sparkContext.broadcast(tuple(_Trees.of(nodes.toArrow()))) if few else None
 
     def add_sums(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        if self.is_empty:
+        if not self.sizes:
             return rows.withColumn(TREE_SUM, F.lit(0.0))
         return self._by_broadcast(rows, features) if self.shared else self._by_blocks(rows, features)
 
+    def _parts(self, sizes: dict[int, int], part_size: int) -> Column:
+        """Into how many parts the rows or nodes of a row's model must be cut."""
+        return F.lit([math.ceil(sizes.get(index, 1) / part_size) for index in range(self.models)])[F.col(MODEL_INDEX)]
+
     def _by_broadcast(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         shared = self.shared
 
@@ -112,8 +112,8 @@ class TreeScorer:
             return copied.groupBy(MODEL_INDEX, "_block", "_chunk")
 
         rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        blocks = ("_block", _parts(rows, self.models, BLOCK_ROWS))
-        chunks = ("_chunk", _parts(self.nodes, self.models, CHUNK_NODES))
+        blocks = ("_block", self._parts(_sizes(rows), BLOCK_ROWS))
+        chunks = ("_chunk", self._parts(self.sizes, CHUNK_NODES))
         sums = (
             dealt(rows.select("_row", MODEL_INDEX, *map(quoted, features)), "_row", into=blocks, copies=chunks)
             .cogroup(dealt(self.nodes, "tree", into=chunks, copies=blocks))

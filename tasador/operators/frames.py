@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 
 from tasador.functions.literals import quoted
 from tasador.functions.numbers import finite
+from tasador.storage import size_of
 
 NUMERIC, CATEGORICAL, OTHER = "numeric", "categorical", "other"
+# About the smallest part of a Parquet file that a task can read on its own.
+SPLIT_BYTES = 64 * 2**20
 
 
 def role_of(data_type: DataType) -> str:
@@ -107,14 +111,15 @@ def local_table(spark: SparkSession, records: Iterable[Sequence | Mapping], sche
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan with no more splits than there are cores over all cores, ahead of costly work per row.
+    """Deal a scan of a few small files, which would leave most cores idle, over all cores ahead of costly work.
 
-    Larger inputs and streams are returned as they are, so this never shuffles a big table.
+    Any other input is returned as it is, so this never shuffles a big table.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *keys)
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 0 < 2 * len(files) < cores and 2 * sum(1 + size_of(spark, unquote(own)) // SPLIT_BYTES for own in files) < cores:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def pinned(few_rows: DataFrame) -> DataFrame:

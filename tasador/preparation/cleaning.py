@@ -31,9 +31,10 @@ def missing_in_row(rows: DataFrame, columns: Sequence[str]) -> Column:
 def count_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
     """The number of rows, and of null, NaN or infinite values in each column, from one scan."""
     columns = rows.columns if columns is None else columns
-    counts = (f"count_if({test})" for test in _missing_sql(rows, columns))
-    total, *missing = rows.selectExpr("count(*)", *counts).collect()[0]
-    return total, dict(zip(columns, missing))
+    flags = ", ".join([*_missing_sql(rows, columns), "true"])
+    cells = rows.selectExpr(f"array({flags}) AS flags").selectExpr("posexplode(flags) AS (position, flag)")
+    counts = dict(cells.where("flag").groupBy("position").count().collect())
+    return counts.get(len(columns), 0), {name: counts.get(position, 0) for position, name in enumerate(columns)}
 
 
 def labelled(rows: DataFrame, label: str = LABEL) -> DataFrame:

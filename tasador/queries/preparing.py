@@ -27,7 +27,7 @@ from tasador.market import (
     STRATUM,
     UNIT_PRICE,
 )
-from tasador.operators.frames import conform, stack_text
+from tasador.operators.frames import conform
 from tasador.plans import matrix, prepare
 from tasador.preparation import cleaning, encoding, features, imputing, outliers, validity
 from tasador.preparation.landmarks import nearest_landmarks
@@ -37,6 +37,8 @@ from tasador.sources.tables import Tables
 from tasador.steps import Stage, find_step, fit_steps, load_steps, save_steps
 from tasador.storage import scratch_folder
 
+_CELL = "struct<col_name: string, raw_text: string, parsed: double>"
+
 
 def _listings(spark: SparkSession, sf_dir: str, rules: Sequence[validity.Rule] = ()) -> DataFrame:
     return Tables(spark, sf_dir).listings().where(validity.passes(rules))
@@ -151,9 +153,9 @@ def convert_numeric_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     conversion = cleaning.NumericTextDetector(exclude=[market.ADDRESS]).fit(tables.feed())
     report(spark, {"converted_columns": conversion.columns})
-    cells = stack_text(tables.captures(*conversion.columns), conversion.columns, keep=[CAPTURE])
-    texts = cells.selectExpr(CAPTURE, "col_name", "category AS raw_text", "category AS parsed")
-    return cleaning.ParseDecimals(["parsed"], conversion.salvage).transform(texts)
+    captures = tables.captures(*conversion.columns).selectExpr("*", "struct(*) AS raw")
+    cells = (F.struct(F.lit(name), F.col("raw")[name], quoted(name)).cast(_CELL) for name in conversion.columns)
+    return conversion.transform(captures).select(CAPTURE, F.inline(F.array(*cells).cast(f"array<{_CELL}>")))
 
 
 def age_band_years(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, file: str) -> int:
+    system, location = _locate(spark, file)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -75,13 +81,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-                folder = _make_disposable(spark, f"file://{tempfile.mkdtemp(prefix='tasador-')}")
-            context.setCheckpointDir(folder)
+        folder, in_use = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
+        if in_use and urlparse(folder).path.rstrip("/") in in_use:
+            return in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            folder = _make_disposable(spark, f"file://{tempfile.mkdtemp(prefix='tasador-')}")
+        context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -47,8 +47,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_parquet_exports_are_typed_too(spark, table, tmp_path):
     rows = table("codigo string, precio_venta double, area string", ("7", math.nan, "61,5"), ("x", 1.0, "1"))
     rows.write.parquet(str(tmp_path / "in"))
+    table("codigo string", "8").write.mode("append").parquet(str(tmp_path / "in"))
     parsed = exports.read_exports(spark, str(tmp_path / "in")).select("status", "codigo", "precio_venta", "area")
-    assert sorted(map(tuple, parsed.collect())) == [("bad_key", None, None, None), ("ok", 7, None, 61.5)]
+    assert sorted(map(tuple, parsed.collect())) == [
+        ("bad_header", None, None, None),
+        ("bad_key", None, None, None),
+        ("ok", 7, None, 61.5),
+    ]
 
 
 def test_unusable_input_is_an_error(spark, table, tmp_path):

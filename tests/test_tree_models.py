@@ -51,7 +51,7 @@ def best_gain(rows: pd.DataFrame, target: np.ndarray) -> float:
 
 
 def test_boosted_leaves_fit_the_residuals_of_all_earlier_trees(data, train, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
     deep, stumps = {"trees": 7, "depth": 3, "rate": 0.5, "l2": 0}, {"trees": 5, "depth": 1, "rate": 0.5, "l2": 0}
     models = boosting.fit_boosted(data, [Fit("deep", deep), Fit("stumps", stumps)])
     for name, nodes in models.nodes.toPandas().groupby("model"):
@@ -93,18 +93,12 @@ def test_smaller_forests_are_cut_from_a_larger_one(data, train):
     small = {"trees": 3, "depth": 2}
     together = forest.fit_forest(data, [Fit("small", small), Fit("large", {"trees": 60})])
     alone = forest.fit_forest(data, [Fit("small", small)])
-    assert_same_table(together.only(["small"]).nodes.select("tree", "node", "node_value").toArrow(),
-                      alone.nodes.select("tree", "node", "node_value").toArrow())
+    assert_same_table(together.only(["small"]).nodes.toArrow(), alone.nodes.toArrow())
     # Fully grown trees give every distinct position a leaf, so the forest approaches the mean label there.
     local_means = train.groupby(["a", "b"]).y.transform("mean")
     np.testing.assert_allclose(predict(together.only(["large"]), data.rows), local_means, atol=0.03)
 
 
-def test_cut_forests_have_leaves_where_they_end(data):
-    together = forest.fit_forest(data, [Fit("small", {"trees": 2, "depth": 2}), Fit("large", {"trees": 2})])
-    assert together.only(["small"]).nodes.where("node >= 4 AND coalesce(gain, threshold) IS NOT NULL").isEmpty()
-
-
 def test_no_split_is_made_below_the_leaf_size_or_without_gain(data):
     assert forest.fit_forest(data, [Fit("roots", {"trees": 3, "leaf_size": 1_000})]).nodes.count() == 3
     constant = TrainingSet(data.rows.selectExpr("*", "7D AS same"), FEATURES, "same")
