@@ -171,7 +171,8 @@ class ModelSet(Step):
             parts.append(TREE_SUM)
         in_pesos = F.when(F.col("_log_target"), to_price("prediction")).otherwise(F.col("prediction"))
         return (
-            rows.withColumn("prediction", F.expr(" + ".join(parts)))
+            # Exploding one value keeps the optimizer from copying the whole sum into every later filter.
+            rows.withColumn("prediction", F.expr(f"explode(array({' + '.join(parts)}))"))
             .withColumn("prediction", finite("prediction"))
             .withColumn("predicted_price", in_pesos)
             .drop(MODEL_INDEX, TREE_SUM, "_log_target", "_intercept", "_weights", "_fills")

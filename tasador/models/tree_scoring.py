@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
@@ -23,7 +23,7 @@ TREE_SUM = "_tree_sum"
 
 BROADCAST_NODES = 1_000_000
 CHUNK_NODES = 500_000
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 250_000
 WALKS_AT_ONCE = 65_536
 
 
@@ -84,9 +84,9 @@ class TreeScorer:
             return rows.withColumn(TREE_SUM, F.lit(0.0))
         return self._by_broadcast(rows, features) if self.shared else self._by_blocks(rows, features)
 
-    def _parts(self, sizes: dict[int, int], part_size: int) -> Column:
-        """Into how many parts the rows or nodes of a row's model must be cut."""
-        return F.lit([math.ceil(sizes.get(index, 1) / part_size) for index in range(self.models)])[F.col(MODEL_INDEX)]
+    def _parts(self, sizes: dict[int, int], part_size: int) -> list[int]:
+        """Per model, into how many parts its rows or nodes must be cut."""
+        return [math.ceil(sizes.get(index, 1) / part_size) for index in range(self.models)]
 
     def _by_broadcast(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         shared = self.shared
@@ -106,17 +106,21 @@ class TreeScorer:
                 sums = _Trees.of(chunk).sums(block.column(MODEL_INDEX).to_numpy(), columns)
             return pa.table({"_row": block.column("_row"), TREE_SUM: sums})
 
-        def dealt(table: DataFrame, by: str, into: tuple[str, Column], copies: tuple[str, Column]):
-            own = table.withColumn(into[0], F.pmod(F.hash(by), into[1]))
-            copied = own.withColumn(copies[0], F.explode(F.sequence(F.lit(0), copies[1] - 1)))
-            return copied.groupBy(MODEL_INDEX, "_block", "_chunk")
-
         rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        blocks = ("_block", self._parts(_sizes(rows), BLOCK_ROWS))
-        chunks = ("_chunk", self._parts(self.sizes, CHUNK_NODES))
+        parts = {"_block": self._parts(_sizes(rows), BLOCK_ROWS), "_chunk": self._parts(self.sizes, CHUNK_NODES)}
+        own_parts = {name: F.lit(counts)[F.col(MODEL_INDEX)] for name, counts in parts.items()}
+
+        def dealt(table: DataFrame, by: str, cut_into: str, copied_to: str) -> GroupedData:
+            return (
+                table.withColumn(cut_into, F.pmod(F.hash(by), own_parts[cut_into]))
+                .withColumn(copied_to, F.explode(F.sequence(F.lit(0), own_parts[copied_to] - 1)))
+                .repartition(int(np.dot(*parts.values())), MODEL_INDEX, *parts)
+                .groupBy(MODEL_INDEX, *parts)
+            )
+
         sums = (
-            dealt(rows.select("_row", MODEL_INDEX, *map(quoted, features)), "_row", into=blocks, copies=chunks)
-            .cogroup(dealt(self.nodes, "tree", into=chunks, copies=blocks))
+            dealt(rows.select("_row", MODEL_INDEX, *map(quoted, features)), "_row", "_block", "_chunk")
+            .cogroup(dealt(self.nodes, "tree", "_chunk", "_block"))
             .applyInArrow(partial_sums, f"_row bigint, {TREE_SUM} double")
             .groupBy("_row")
             .agg(F.sum(TREE_SUM).alias(TREE_SUM))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import number, quoted
-from tasador.operators.frames import stack_numbers
+from tasador.operators.frames import spread, stack_numbers
 from tasador.operators.joins import Lookup
 from tasador.operators.ordering import ranked
 
@@ -30,6 +30,8 @@ MIN_BRACKETED = 2_000
 MAX_CANDIDATES = 500_000
 # Tasks are combined so that at most this many partial sketches are merged per group.
 MAX_SKETCHES = 20_000
+# Sketching this many columns costs more than dealing a small input over all cores first.
+MANY_COLUMNS = 6
 
 
 def _position(percent: float, n: int) -> tuple[int, float]:
@@ -121,7 +123,8 @@ def distributions(
     """
     result = {name: Distribution() for name in columns}
     unresolved = []
-    for sketch in _sketch(stack_numbers(rows, columns), ["col_name"], percents, *figures).collect():
+    sketched = spread(rows) if len(columns) >= MANY_COLUMNS else rows
+    for sketch in _sketch(stack_numbers(sketched, columns), ["col_name"], percents, *figures).collect():
         found = result[sketch.col_name]
         found.n = sketch.n
         found.figures = {k: v for k, v in sketch.asDict().items() if k not in ("col_name", "n", "_edges")}

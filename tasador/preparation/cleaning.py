@@ -12,6 +12,7 @@ from tasador.functions.literals import quoted
 from tasador.functions.numbers import is_finite, parse_decimal, salvage_decimal
 from tasador.market import LABEL
 from tasador.operators.frames import nullify_non_finite, numeric_columns, text_columns
+from tasador.session import WIDE_TABLES, preferring
 from tasador.steps import Learner, Step
 
 
@@ -33,7 +34,8 @@ def count_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> tupl
     columns = rows.columns if columns is None else columns
     flags = ", ".join([*_missing_sql(rows, columns), "true"])
     cells = rows.selectExpr(f"array({flags}) AS flags").selectExpr("posexplode(flags) AS (position, flag)")
-    counts = dict(cells.where("flag").groupBy("position").count().collect())
+    with preferring(rows.sparkSession, WIDE_TABLES):
+        counts = dict(cells.where("flag").groupBy("position").count().collect())
     return counts.get(len(columns), 0), {name: counts.get(position, 0) for position, name in enumerate(columns)}
 
 

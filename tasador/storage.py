@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasador.session import WIDE_TABLES, preferring
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_lock = threading.Lock()
@@ -105,7 +107,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, WIDE_TABLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tasador import storage
 from tasador.operators.frames import union_all
+from tasador.session import WIDE_TABLES, preferring
 from tasador.sources.batches import AppendTable, KeyedTable
 
 MAX_PARTITIONS = 1_000_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,19 +32,6 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session has chosen a state store."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the tables that its rows go to, each under the SQL condition that picks them.
@@ -71,7 +62,7 @@ class StreamJob:
         """Look for new rows at an interval such as ``1 minute``; without one, process what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self._write).trigger(**trigger)
-        with _state_on_disk(self.rows.sparkSession):
+        with preferring(self.rows.sparkSession, STATE_ON_DISK | WIDE_TABLES):
             return writer.option("checkpointLocation", f"{self.output}/progress").start()
 
     def read(self) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -17,31 +18,31 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_same, left, right))
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-8)
-    return left == right
-
-
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _in_order(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
+    assert actual.is_null().equals(expected.is_null()), f"{name} has nulls in other rows"
+    if pa.types.is_list(actual.type):
+        assert actual.value_lengths().equals(expected.value_lengths()), f"{name} has lists of other lengths"
+        return _assert_same_values(name, actual.flatten(), expected.flatten())
+    assert actual.type == expected.type, f"{name} is {actual.type}, not {expected.type}"
+    if pa.types.is_floating(actual.type):
+        np.testing.assert_allclose(np.array(actual), np.array(expected), rtol=1e-8, atol=1e-8, err_msg=name)
+    elif not actual.equals(expected):
+        row = pc.index(pc.equal(actual, expected), False).as_py()
+        raise AssertionError(f"{name} is {actual[row]}, not {expected[row]}, in sorted row {row}")
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point rounding."""
     assert actual.column_names == expected.column_names
-    for ours, theirs in zip(actual.schema, expected.schema):
-        own, other = (getattr(field.type, "value_type", field.type) for field in (ours, theirs))
-        assert own == other, f"{ours.name} is {ours.type}, not {theirs.type}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        if ours != theirs:
-            differences = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name])}
-            assert not differences, f"{differences} in {ours}"
+    for name, ours, theirs in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
+        _assert_same_values(name, ours.combine_chunks(), theirs.combine_chunks())
 
 
 def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
