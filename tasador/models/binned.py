@@ -3,6 +3,9 @@
 Tasks add up weights and labels per node and bin; only these sums, whose size does not depend on the number of
 rows, leave the executors. Rows are held as an RDD of NumPy blocks: a learner makes hundreds of passes, and a
 DataFrame would be planned and converted row by row in each.
+
+Sums are complex numbers, with the weight of the rows as the real part and their weighted labels as the imaginary
+part. That halves the scattered writes, which are most of the cost of training.
 """
 
 from __future__ import annotations
@@ -19,18 +22,16 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tasador.market import KEY
-from tasador.models.training import NotEnoughRows, TrainingSet
+from tasador.models.training import NotEnoughRows, TrainingSet, tasks_for
 from tasador.operators.frames import stack_numbers
 from tasador.session import run_together
 
 MAX_BINS = 64
-# The number of (row, tree) pairs that makes a task worth starting, and the most that one should take in a pass.
-MIN_TASK_WORK, MAX_TASK_WORK = 60_000, 50_000_000
 MIN_TASK_ROWS = 20_000
 FAN_IN = 32
 MODULE_OBJECTS = 20_000
-# Gains below this share of a node's own sum of squares are rounding noise.
-MIN_GAIN = 1e-12
+# Differences below this share of a node's sum of squares are rounding noise.
+ROUNDING = 1e-10
 
 # Some thousand rows by column: their bin ``codes``, ``label``, ``fold`` and ``lot``, a seeded hash of the key.
 Block = dict[str, np.ndarray]
@@ -46,7 +47,7 @@ def draws(lots: np.ndarray, streams: np.ndarray) -> np.ndarray:
 
 
 class Splits(NamedTuple):
-    """Per node: the bin to split after, its gain, and (weight, label sum) of the whole node and of its left side."""
+    """Per node: the bin to split after, its gain, and the sums of the whole node and of its left side."""
 
     bin: np.ndarray
     gain: np.ndarray
@@ -90,29 +91,44 @@ class Bins(NamedTuple):
     def histogram(
         self, nodes: int, node: np.ndarray, codes: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None
     ) -> np.ndarray:
-        """The sums of weights and of weighted labels, each per node and bin."""
-        width, size = codes.shape[1], len(self.feature)
-        cells = (codes + (node * size)[:, None]).ravel()
-        weights = np.bincount(cells, None if weight is None else weight.astype(float).repeat(width), nodes * size)
-        weighted = label.astype(float) if weight is None else label.astype(float) * weight
-        return np.stack([weights, np.bincount(cells, weighted.repeat(width), nodes * size)]).reshape(2, nodes, size)
-
-    def best_splits(self, histogram: np.ndarray, leaf_size: np.ndarray | int = 1, l2: np.ndarray | int = 0) -> Splits:
-        """For each node, the split that removes the most squared error and leaves ``leaf_size`` on both sides."""
-        leaf_size, damping = np.reshape(leaf_size, (-1, 1)), np.reshape(l2, (-1, 1)) + np.finfo(float).tiny
+        """The sums per node and bin."""
+        pairs = np.empty(len(label), complex)
+        pairs.real, pairs.imag = (1, label) if weight is None else (weight, label.astype(float) * weight)
+        sums, first_bin = np.zeros(nodes * len(self.feature), complex), node * len(self.feature)
+        for own_codes in codes.T:
+            np.add.at(sums, first_bin + own_codes, pairs)
+        return sums.reshape(nodes, -1)
+
+    def best_splits(self, histogram: np.ndarray, leaf_size: np.ndarray | int = 1, l2: float = 0) -> Splits:
+        """For each node, the first split that removes the most squared error and leaves ``leaf_size`` on each side."""
+        nodes, size = histogram.shape
 
         def explained(sums: np.ndarray) -> np.ndarray:
-            return np.square(sums[1]) / (sums[0] + damping)
-
-        left = histogram.cumsum(axis=2)
-        whole = left[:, :, [np.count_nonzero(self.feature == 0) - 1]]
-        left -= whole * self.feature
-        right = whole - left
-        merit = np.where(np.minimum(left[0], right[0]) >= leaf_size, explained(left) + explained(right), 0.0)
-        node, best = np.arange(len(merit)), merit.argmax(axis=1)
-        gain = merit[node, best] - explained(whole)[:, 0]
-        best = np.where(gain > MIN_GAIN * merit[node, best], best, self.no_split)
-        return Splits(best, gain, whole[:, :, 0].T, left[:, node, best].T)
+            return np.square(sums.imag) / np.maximum(sums.real + l2, 1)
+
+        # Only occupied bins are tried. The bins of every feature add up to the whole node, which tells how much
+        # of one running sum over all of them belongs to earlier features and nodes.
+        cell = np.flatnonzero(histogram.real > 0)
+        node = cell // size
+        own_bin = cell - node * size
+        running = np.cumsum(np.append(0, histogram.take(cell)))
+        first_cells = np.arange(nodes) * size
+        before = running[np.searchsorted(cell, first_cells)]
+        whole = running[np.searchsorted(cell, first_cells + np.count_nonzero(self.feature == 0))] - before
+        own_whole = whole.take(node)
+        left = running[1:] - before.take(node) - own_whole * self.feature.take(own_bin)
+        right = own_whole - left
+
+        allowed = np.minimum(left.real, right.real) >= np.broadcast_to(leaf_size, nodes).take(node)
+        merit, highest = allowed * (explained(left) + explained(right)), np.zeros(nodes)
+        np.maximum.at(highest, node, merit)
+        gain = highest - explained(whole)
+        needed = np.where(gain > ROUNDING * highest, highest * (1 - ROUNDING), np.inf)
+        winners = np.flatnonzero(merit >= needed.take(node))
+        winners = winners[np.diff(node[winners], prepend=-1) != 0]
+        best, best_left = np.full(nodes, self.no_split), whole.copy()
+        best[node[winners]], best_left[node[winners]] = own_bin[winners], left[winners]
+        return Splits(best, gain, whole, best_left)
 
     def node_columns(self, split: np.ndarray, gain: np.ndarray) -> dict[str, pa.Array]:
         """The ``feature``, ``threshold`` and ``gain`` of nodes as they are stored: null in leaves."""
@@ -142,8 +158,7 @@ class BinnedRows(NamedTuple):
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum("label"))
         bins, sums = run_together(spark, [lambda: Bins.of(data), totals.collect])
         row_count = sum(count for _, count, _ in sums)
-        busy = min(math.ceil(row_count * trees_per_pass / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
-        tasks = max(busy, math.ceil(row_count * trees_per_pass / MAX_TASK_WORK), 2)
+        tasks = tasks_for(spark, row_count * trees_per_pass)
         teams = int(np.clip(tasks // max(row_count // MIN_TASK_ROWS, 2), 1, max_teams))
         shares = tasks // teams
 

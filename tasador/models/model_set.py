@@ -149,7 +149,7 @@ class ModelSet(Step):
             .join(F.broadcast(fills), ["model", "feature"], "left")
             .withColumn("position", position)
             .selectExpr(
-                *(MODEL_INDEX, "tree", "node", "node_value"),
+                MODEL_INDEX, "tree", "node", "node_value",
                 "int(coalesce(position, 0)) AS position",
                 f"if(position > 0, threshold, {fixed_way}) AS threshold",
             )

@@ -6,11 +6,12 @@ rows about as often as a single fit does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
@@ -20,6 +21,8 @@ from tasador.models.model_set import ModelSet
 
 Setting = Mapping[str, Any]
 NO_FOLD = -1
+# The number of (row, tree) pairs that makes a task worth starting, and the most that one should take in a pass.
+MIN_TASK_WORK, MAX_TASK_WORK = 60_000, 50_000_000
 
 
 @dataclass(frozen=True)
@@ -51,3 +54,9 @@ Learner = Callable[[TrainingSet, Sequence[Fit], int], ModelSet]
 
 class NotEnoughRows(ValueError):
     """There are too few rows to fit a model."""
+
+
+def tasks_for(spark: SparkSession, work: int) -> int:
+    """How many tasks share each pass of a tree learner. There are hundreds of passes, so small ones get few."""
+    busy = min(math.ceil(work / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(work / MAX_TASK_WORK), 2)

@@ -13,7 +13,7 @@ from tasador.functions.numbers import is_finite, parse_decimal, salvage_decimal
 from tasador.market import LABEL
 from tasador.operators.frames import nullify_non_finite, numeric_columns, text_columns
 from tasador.session import WIDE_TABLES, preferring
-from tasador.steps import Learner, Step
+from tasador.steps import Fitter, Step
 
 
 def _missing_sql(rows: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -68,7 +68,7 @@ class DropColumns(Step):
 
 
 @dataclass(eq=False)
-class SparseColumnDropper(Learner):
+class SparseColumnDropper(Fitter):
     """Learn which columns miss strictly more than ``max_share`` of their values."""
 
     max_share: float = 0.5
@@ -94,7 +94,7 @@ class ParseDecimals(Step):
 
 
 @dataclass(eq=False)
-class NumericTextDetector(Learner):
+class NumericTextDetector(Fitter):
     """Learn which text columns hold numbers: those where some value has a comma between two digits.
 
     One address such as ``CL 10,20`` is enough, so free text belongs in ``exclude``.

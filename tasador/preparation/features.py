@@ -16,7 +16,7 @@ from tasador.market import AGE_BAND, AREA, DATASET, DISTRICT, KEY, LABEL, PRICE,
 from tasador.operators.frames import numeric_columns, present, text_columns
 from tasador.operators.joins import Lookup
 from tasador.operators.quantiles import grouped_percentiles, percentiles
-from tasador.steps import Learner, Skip, Step
+from tasador.steps import Fitter, Skip, Step
 
 AGE_YEARS = "antiguedad_num"
 AMENITIES_SCORE = "amenities_score"
@@ -84,7 +84,7 @@ class AgeInYears(Step):
 
 
 @dataclass(eq=False)
-class AgeEstimator(Learner):
+class AgeEstimator(Fitter):
     """Read all known age bands in any case, and learn their median for the listings with another label."""
 
     def _fit(self, rows: DataFrame) -> AgeInYears:
@@ -106,7 +106,7 @@ class Log1p(Step):
 
 
 @dataclass(eq=False)
-class LogShifter(Learner):
+class LogShifter(Fitter):
     """Learn the shifts that bring a negative minimum, or with ``shift_zero`` a zero one too, up to 1."""
 
     columns: Sequence[str]
@@ -139,7 +139,7 @@ class LuxuryFlag(Step):
 
 
 @dataclass(eq=False)
-class LuxuryFlagger(Learner):
+class LuxuryFlagger(Fitter):
     """Learn the exact median price per square metre of every district."""
 
     def _fit(self, rows: DataFrame) -> Step:

@@ -15,7 +15,7 @@ from tasador.operators.frames import numeric_columns, present, stack_text, text_
 from tasador.operators.joins import join_back
 from tasador.operators.neighbours import nearest_neighbours
 from tasador.operators.quantiles import percentiles
-from tasador.steps import Learner, Skip, Step
+from tasador.steps import Fitter, Skip, Step
 
 
 @dataclass(eq=False)
@@ -33,7 +33,7 @@ class Fill(Step):
 
 
 @dataclass(eq=False)
-class MedianImputer(Learner):
+class MedianImputer(Fitter):
     """Learn the exact median of the given columns, or of all numeric ones but the key; ``default`` without values."""
 
     columns: Sequence[str] | None = None
@@ -45,7 +45,7 @@ class MedianImputer(Learner):
 
 
 @dataclass(eq=False)
-class ModeImputer(Learner):
+class ModeImputer(Fitter):
     """Learn the most frequent value of the given columns, or of all text ones; the smallest wins a tie."""
 
     columns: Sequence[str] | None = None
@@ -93,7 +93,7 @@ def _axes(coordinates: Sequence[str]) -> dict[str, Column]:
 
 
 @dataclass(eq=False)
-class NeighbourImputer(Learner):
+class NeighbourImputer(Fitter):
     """Take the rows that have ``column`` as the donors for those that lack it."""
 
     column: str

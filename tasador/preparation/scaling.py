@@ -15,7 +15,7 @@ from tasador.market import KEY
 from tasador.operators.frames import numeric_columns, present, stack_numbers
 from tasador.operators.quantiles import percentiles
 from tasador.preparation.imputing import Fill
-from tasador.steps import Learner, Step
+from tasador.steps import Fitter, Step
 
 SCALED = "scaled_"
 # Columns with one of these in their name are on a scale of their own already.
@@ -39,7 +39,7 @@ def _robust(q1: float | None, median: float | None, q3: float | None) -> tuple[f
 
 
 @dataclass(eq=False)
-class RobustScaler(Learner):
+class RobustScaler(Fitter):
     """Learn each column's exact median and interquartile range. A zero range counts as 1."""
 
     columns: Sequence[str]
@@ -51,7 +51,7 @@ class RobustScaler(Learner):
 
 
 @dataclass(eq=False)
-class FillingRobustScaler(Learner):
+class FillingRobustScaler(Fitter):
     """Scale robustly and leave no gaps, with medians and quartiles from the same passes over the unfilled rows.
 
     Gaps in the ``scaled`` and ``filled`` columns take the median, or 0 without one, and so scale to 0.
@@ -74,7 +74,7 @@ class FillingRobustScaler(Learner):
 
 
 @dataclass(eq=False)
-class StandardScaler(Learner):
+class StandardScaler(Fitter):
     """Learn each column's mean and population standard deviation. A constant column is only centred.
 
     Without ``columns`` it picks the numeric columns that have over two values and are not logs, encodings or flags.

@@ -19,8 +19,8 @@ def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's train and test errors on the log scale and in pesos, also relative to the mean."""
     return metrics.on_both_scales(_scores(spark, sf_dir)).select(
-        *("model", DATASET, "scale", "n", "rmse", "mae", "r2", "mape"),
-        *("residual_std", "max_error", "mean_actual", "rmse_pct", "mae_pct"),
+        "model", DATASET, "scale", "n", "rmse", "mae", "r2", "mape",
+        "residual_std", "max_error", "mean_actual", "rmse_pct", "mae_pct",
     )
 
 
@@ -33,8 +33,8 @@ def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The models ranked by test fit, with train and cross-validation errors and grades for fit and overfitting."""
     tables = Tables(spark, sf_dir)
     return publish_leaderboard(tables.predictions(), tables.fold_predictions(), scratch_folder(spark, "board")).select(
-        *("model", "place", "train_r2", "test_r2", "train_rmse", "test_rmse", "test_mae", "test_mape"),
-        *("cv_rmse_mean", "cv_rmse_std", "overfit_gap", "overfit", "grade"),
+        "model", "place", "train_r2", "test_r2", "train_rmse", "test_rmse", "test_mae", "test_mape",
+        "cv_rmse_mean", "cv_rmse_std", "overfit_gap", "overfit", "grade",
     )
 
 
@@ -56,8 +56,8 @@ def select_model_composite(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     summary = selection.model_summary(tables.predictions(), tables.fold_predictions()).where("overfit_gap IS NOT NULL")
     return selection.choose(summary, "composite").selectExpr(
-        *("model", "train_r2", "test_r2", "overfit_gap", "cv_r2_mean", "cv_r2_std"),
-        *(f"{selection.STABILITY} AS stability", "score", "is_best"),
+        "model", "train_r2", "test_r2", "overfit_gap", "cv_r2_mean", "cv_r2_std",
+        f"{selection.STABILITY} AS stability", "score", "is_best",
     )
 
 

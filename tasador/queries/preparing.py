@@ -89,8 +89,8 @@ def log1p_shifted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepare_basic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plausible listings with their essential features and every gap filled."""
     return prepare.prepare_basic(_listings(spark, sf_dir)).table.select(
-        *(KEY, PRICE, market.RENT, AREA, FEE, *ROOMS, STRATUM, *market.STATED_DISTANCES, DISTRICT, BARRIO, AGE_BAND),
-        *("antiguedad_num", UNIT_PRICE, "amenities_score", "estrato_localidad"),
+        KEY, PRICE, market.RENT, AREA, FEE, *ROOMS, STRATUM, *market.STATED_DISTANCES, DISTRICT, BARRIO, AGE_BAND,
+        "antiguedad_num", UNIT_PRICE, "amenities_score", "estrato_localidad",
     )
 
 
@@ -108,8 +108,8 @@ def prepare_standardised(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepare_whole_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listings trimmed, logged, capped, encoded and robustly scaled with statistics from the whole table."""
     return prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared")).table.select(
-        *(KEY, PRICE, AREA, FEE, *_prefixed("log", PRICE, AREA, FEE), UNIT_PRICE, *ROOMS, AGE_BAND),
-        *("localidad_encoded", "barrio_grouped", "barrio_freq_encoded"),
+        KEY, PRICE, AREA, FEE, *_prefixed("log", PRICE, AREA, FEE), UNIT_PRICE, *ROOMS, AGE_BAND,
+        "localidad_encoded", "barrio_grouped", "barrio_freq_encoded",
         *_prefixed("scaled", AREA, FEE, "parqueaderos", UNIT_PRICE, "localidad_encoded"),
     )
 
@@ -124,8 +124,8 @@ def prepare_pre_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepare_split_aware(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Model-ready train and test listings, with every statistic learned on train alone."""
     return prepare.prepare_split_aware(_listings(spark, sf_dir), scratch_folder(spark, "prepared")).table.select(
-        *(KEY, DATASET, LABEL, AREA, UNIT_PRICE, FEE, "banos", "parqueaderos"),
-        *("localidad_encoded", "barrio_freq_encoded"),
+        KEY, DATASET, LABEL, AREA, UNIT_PRICE, FEE, "banos", "parqueaderos",
+        "localidad_encoded", "barrio_freq_encoded",
         *_prefixed("scaled", AREA, FEE, "banos", "parqueaderos", "localidad_encoded"),
     )
 

@@ -54,8 +54,8 @@ def price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moments and exact percentiles of the numeric columns, with flags for skew, dispersion and outliers."""
     return numbers.describe(_listings(spark, sf_dir), PROFILED_NUMBERS).select(
-        *("col_name", "n", "mean", "std", "min_value", *(f"p{p}" for p in numbers.PERCENTS), "max_value"),
-        *("skewness", "kurtosis", "cv", "iqr", "high_skew", "high_cv", "many_outliers"),
+        "col_name", "n", "mean", "std", "min_value", *(f"p{p}" for p in numbers.PERCENTS), "max_value",
+        "skewness", "kurtosis", "cv", "iqr", "high_skew", "high_cv", "many_outliers",
     )
 
 

@@ -116,8 +116,8 @@ def tune_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     prepared = matrix.filled(_rows(spark, sf_dir))
     schema = "depth int, rate double, row_share double, mean_mse double, is_best boolean, test_rmse double"
     return local_table(spark, _tuned(prepared, presets.small_boosted_grid(100), folds=2), schema).selectExpr(
-        *("depth AS max_depth", "rate AS learning_rate", "row_share AS subsample"),
-        *(f"{prepared.rows.where(is_train()).count()}L AS n_train", "mean_mse", "is_best", "test_rmse"),
+        "depth AS max_depth", "rate AS learning_rate", "row_share AS subsample",
+        f"{prepared.rows.where(is_train()).count()}L AS n_train", "mean_mse", "is_best", "test_rmse",
     )
 
 
@@ -157,16 +157,16 @@ def _saved_suite(spark: SparkSession, sf_dir: str, name: str) -> TrainedSuite:
 def train_fast_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four tuned and cross-validated regressors with their overfitting; the best test fit wins."""
     return train_suite(_rows(spark, sf_dir), presets.preset("fast")).summary.selectExpr(
-        *("model", "params", *_SIZES, "cv_rmse_mean AS cv_rmse", "train_r2", "test_r2", "test_rmse", "test_mape"),
-        *("overfit_gap", "overfit", "is_best"),
+        "model", "params", *_SIZES, "cv_rmse_mean AS cv_rmse", "train_r2", "test_r2", "test_rmse", "test_mape",
+        "overfit_gap", "overfit", "is_best",
     )
 
 
 def train_unified_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five tuned and saved regressors; the best test fit less a penalty for overfitting wins."""
     return _saved_suite(spark, sf_dir, "unified").summary.selectExpr(
-        *("model", "params", *_SIZES, "cv_rmse_mean AS cv_rmse", "cv_r2_mean AS cv_r2"),
-        *("train_r2", "test_r2", "test_rmse", "test_mae", "score", "is_best"),
+        "model", "params", *_SIZES, "cv_rmse_mean AS cv_rmse", "cv_r2_mean AS cv_r2",
+        "train_r2", "test_r2", "test_rmse", "test_mae", "score", "is_best",
     )
 
 

@@ -85,7 +85,7 @@ def dated_signals(
         .withColumn("threshold", F.lit(float(threshold)))
         .withColumns(verdict("gap_fraction", "threshold"))
         .selectExpr(
-            *("model", KEY, SEEN_AT, "actual", "predicted", "gap_fraction", "threshold", "signal", "confidence"),
+            "model", KEY, SEEN_AT, "actual", "predicted", "gap_fraction", "threshold", "signal", "confidence",
             *(f"{quoted(name)} AS {quoted(f'feature_{name}')}" for name in shown),
         )
     )

@@ -29,7 +29,7 @@ class UnreadableModel(OSError):
 
 
 @dataclass(eq=False)
-class Learner(Estimator):
+class Fitter(Estimator):
     """Base of the steps that must be fitted before they can be applied."""
 
     def __post_init__(self) -> None:
@@ -71,7 +71,7 @@ class Step(Transformer):
 
 @dataclass(eq=False)
 class Skip(Step):
-    """What a learner yields when the columns that it needs are absent."""
+    """What fitting yields when the columns that it needs are absent."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows

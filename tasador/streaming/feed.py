@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +23,20 @@ SIGNALS = f"""model string, {CAPTURE} bigint, {KEY} bigint, {PRICE} double, pred
               signal string, confidence string"""
 
 
+def once_each(feed: DataFrame) -> DataFrame:
+    """Each capture's first delivery. Copies are thinned before the shuffle, so a flood of them meets no single task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column(CAPTURE), return_index=True)[1])
+
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates([CAPTURE])
+
+
 def validate(feed: DataFrame, output: str) -> StreamJob:
     """Append valid captures, typed, to ``accepted``, and the others to ``quarantine`` with the rule they failed."""
     judged = (
-        typed_captures(feed.dropDuplicates([CAPTURE]))
+        typed_captures(once_each(feed))
         .withColumn("reason", first_failure([Rule(KEY), *STRICT]))
         .withColumn("status", F.expr(f"if(reason IS NULL, '{ACCEPTED}', '{REJECTED}')"))
         .withColumn(UNIT_PRICE, F.expr(f"if(reason IS NULL, try_divide({PRICE}, {AREA}), NULL)"))
@@ -43,16 +57,15 @@ def price_signals(feed: DataFrame, output: str, models: ModelSet, threshold: flo
 
     priced = feed.where(passes(PRICED)).select(CAPTURE, KEY, PRICE, *present(feed, models.features))
     table = AppendTable(feed.sparkSession, f"{output}/signals", SIGNALS)
-    return StreamJob(priced.dropDuplicates([CAPTURE]), "append", output, {"true": table}, signal)
+    return StreamJob(once_each(priced), "append", output, {"true": table}, signal)
 
 
 def district_prices(feed: DataFrame, output: str) -> StreamJob:
     """Keep price statistics per day seen and district in ``prices``; a late capture corrects its day."""
     keys = ["day", DISTRICT]
+    usable = feed.where(passes(PRICED) & F.isnotnull(SEEN_AT) & F.isnotnull(DISTRICT))
     daily = (
-        feed.where(passes(PRICED) & F.isnotnull(SEEN_AT) & F.isnotnull(DISTRICT))
-        .selectExpr(CAPTURE, f"date({SEEN_AT}) AS day", DISTRICT, PRICE, AREA)
-        .dropDuplicates([CAPTURE])
+        once_each(usable.selectExpr(CAPTURE, f"date({SEEN_AT}) AS day", DISTRICT, PRICE, AREA))
         .groupBy(keys)
         .agg(
             F.count("*").alias("n"),

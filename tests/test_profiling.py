@@ -16,10 +16,10 @@ from tests.compare import column
 def test_description_of_a_small_column(table):
     described = numbers.describe(table("x double", 1, 2, 2, 3, 4, 7, 9, 40, None, math.nan), ["x"]).first().asDict()
     expected = {
-        **{"n": 8, "p1": 1.07, "p25": 2, "p50": 3.5, "p75": 7.5, "p99": 37.83},
-        **{"std": 13.016473, "skewness": 2.593160, "kurtosis": 6.955637},
-        **{"lower_fence": -6.25, "upper_fence": 15.75, "whisker_low": 1, "whisker_high": 9},
-        **{"outliers": 1, "outlier_pct": 10, "z_outliers": 0},
+        "n": 8, "p1": 1.07, "p25": 2, "p50": 3.5, "p75": 7.5, "p99": 37.83,
+        "std": 13.016473, "skewness": 2.593160, "kurtosis": 6.955637,
+        "lower_fence": -6.25, "upper_fence": 15.75, "whisker_low": 1, "whisker_high": 9,
+        "outliers": 1, "outlier_pct": 10, "z_outliers": 0,
     }
     assert {name: described[name] for name in expected} == pytest.approx(expected)
 

@@ -16,9 +16,9 @@ def test_thresholds_are_strict_and_a_missing_gap_is_a_hold(table):
     pairs = [(100, predicted) for predicted in (105, 106, 110, 111, 95, 94, 90, 89, None)] + [(0, 50)]
     signals = rules.with_signals(table("actual double, predicted double", *pairs))
     assert [f"{row.signal} {row.confidence}" for row in signals.collect()] == [
-        *("MANTENER BAJA", "COMPRA MEDIA", "COMPRA MEDIA", "COMPRA ALTA"),
-        *("MANTENER BAJA", "VENTA MEDIA", "VENTA MEDIA", "VENTA ALTA"),
-        *("MANTENER BAJA", "MANTENER BAJA"),
+        "MANTENER BAJA", "COMPRA MEDIA", "COMPRA MEDIA", "COMPRA ALTA",
+        "MANTENER BAJA", "VENTA MEDIA", "VENTA MEDIA", "VENTA ALTA",
+        "MANTENER BAJA", "MANTENER BAJA",
     ]
     assert column(rules.opportunities(signals, "ALTA"), "predicted") == [111, 89]
 
@@ -43,9 +43,9 @@ def test_opportunity_reports(spark, table, model, rows, tmp_path):
     assert column(buys, "codigo") == ["2", "3", "1"] and column(sells, "codigo") == ["5", "4"]
     assert column(buys, "direccion") == [address, None, None]
     expected = {
-        **{"model": "per_metre", "analysed": "6", "buys": "3", "sells": "2"},
-        **{"investment": "$300,000", "potential_gain": "$78,000", "mean_gain_pct": "+26.0%"},
-        **{"total_overprice": "$67,000", "mean_overprice_pct": "33.5%"},
+        "model": "per_metre", "analysed": "6", "buys": "3", "sells": "2",
+        "investment": "$300,000", "potential_gain": "$78,000", "mean_gain_pct": "+26.0%",
+        "total_overprice": "$67,000", "mean_overprice_pct": "33.5%",
     }
     assert summary.select(*expected).first().asDict() == expected
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tasador.models import binned, boosting, forest, mllib, tree_scoring
+from tasador.models import binned, boosting, forest, mllib, training, tree_scoring
 from tasador.models.model_set import ModelSet
 from tasador.models.training import Fit, TrainingSet
 from tasador.sources.tables import Tables
@@ -74,7 +74,7 @@ def test_boosted_leaves_fit_the_residuals_of_all_earlier_trees(data, train, monk
 def test_a_fit_ignores_its_held_out_labels_its_companions_and_the_layout(data, monkeypatch, learner, setting):
     alone = learner(data, [Fit("own", setting, held_out=1)], 3)
     spoiled = data.with_folds(3).selectExpr("codigo", *FEATURES, "if(fold = 1, -1e6, label) AS y")
-    monkeypatch.setattr(binned, "MAX_TASK_WORK", 2_000)
+    monkeypatch.setattr(training, "MAX_TASK_WORK", 2_000)
     monkeypatch.setattr(binned, "FAN_IN", 2)
     fits = [Fit("other", {"trees": 2, "depth": 3}, held_out=0), Fit("own", setting, held_out=1)]
     together = learner(TrainingSet(spoiled.repartition(5), FEATURES, "y"), fits, 3)
