@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from tasador.functions.splits import draw
 from tasador.market import KEY
 from tasador.models.training import NotEnoughRows, TrainingSet, tasks_for
 from tasador.operators.frames import stack_numbers
-from tasador.session import run_together
 
 MAX_BINS = 64
+BIN_SAMPLE = 10_000
 MIN_TASK_ROWS = 20_000
 FAN_IN = 32
 MODULE_OBJECTS = 20_000
@@ -63,9 +64,13 @@ class Bins(NamedTuple):
     threshold: np.ndarray
 
     @classmethod
-    def of(cls, data: TrainingSet) -> Bins:
-        quantiles = F.percentile_approx("value", [step / MAX_BINS for step in range(MAX_BINS)], 16 * MAX_BINS)
-        found = dict(stack_numbers(data.rows, data.features).groupBy("col_name").agg(quantiles).collect())
+    def of(cls, data: TrainingSet, row_count: int) -> Bins:
+        """Cut at the quantiles of a sample. It is drawn by key, so the same rows always give the same bins."""
+        sample = data.rows.where(draw(KEY, data.seed, "bins") * row_count < BIN_SAMPLE)
+        picks = f"transform(sequence(0, {MAX_BINS - 1}), step -> sorted[int(step * size(sorted) div {MAX_BINS})])"
+        values = stack_numbers(sample, data.features).groupBy("col_name")
+        ordered = values.agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+        found = dict(ordered.selectExpr("col_name", picks).collect())
         cuts = [np.unique([*found.get(name, []), np.inf]) for name in data.features]
         return cls(data.features, np.arange(len(cuts)).repeat([len(own) for own in cuts]), np.concatenate(cuts))
 
@@ -155,9 +160,9 @@ class BinnedRows(NamedTuple):
     @classmethod
     def of(cls, data: TrainingSet, folds: int, trees_per_pass: int, max_teams: int = 1) -> BinnedRows:
         spark, rows = data.rows.sparkSession, data.with_folds(folds)
-        totals = rows.groupBy("fold").agg(F.count("*"), F.sum("label"))
-        bins, sums = run_together(spark, [lambda: Bins.of(data), totals.collect])
+        sums = rows.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
         row_count = sum(count for _, count, _ in sums)
+        bins = Bins.of(data, row_count)
         tasks = tasks_for(spark, row_count * trees_per_pass)
         teams = int(np.clip(tasks // max(row_count // MIN_TASK_ROWS, 2), 1, max_teams))
         shares = tasks // teams

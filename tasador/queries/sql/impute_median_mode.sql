@@ -13,7 +13,8 @@ modes AS (
         QUALIFY row_number() OVER (PARTITION BY col_name ORDER BY count(*) DESC, category) = 1
     )
 )
-SELECT capture_id, coalesce(c.area, m.area, 0) AS area, coalesce(c.administracion, m.administracion, 0) AS administracion,
+SELECT capture_id, coalesce(c.area, m.area, 0) AS area,
+       coalesce(c.administracion, m.administracion, 0) AS administracion,
        coalesce(c.habitaciones, m.habitaciones, 0) AS habitaciones, coalesce(c.banos, m.banos, 0) AS banos,
        coalesce(c.parqueaderos, m.parqueaderos, 0) AS parqueaderos, coalesce(c.estrato, m.estrato, 0) AS estrato,
        coalesce(c.localidad, mode_of['localidad'], 'DESCONOCIDO') AS localidad,

@@ -20,10 +20,13 @@ limited AS (
     SELECT codigo, precio_m2, localidad, antiguedad,
            precio_venta + if(min(precio_venta) OVER () <= 0, 1 - min(precio_venta) OVER (), 0) AS precio_venta, area,
            administracion + if(min(administracion) OVER () <= 0, 1 - min(administracion) OVER (), 0) AS administracion,
-           if(habitaciones IS NULL, NULL, least(habitaciones, quantile_cont(habitaciones, 0.99) OVER ())) AS habitaciones,
+           if(habitaciones IS NULL, NULL, least(habitaciones, quantile_cont(habitaciones, 0.99) OVER ()))
+               AS habitaciones,
            if(banos IS NULL, NULL, least(banos, quantile_cont(banos, 0.99) OVER ())) AS banos,
-           if(parqueaderos IS NULL, NULL, least(parqueaderos, quantile_cont(parqueaderos, 0.99) OVER ())) AS parqueaderos,
-           if(100 * count(*) OVER (PARTITION BY named_barrio) > count(*) OVER (), named_barrio, 'Otros') AS barrio_grouped
+           if(parqueaderos IS NULL, NULL, least(parqueaderos, quantile_cont(parqueaderos, 0.99) OVER ()))
+               AS parqueaderos,
+           if(100 * count(*) OVER (PARTITION BY named_barrio) > count(*) OVER (), named_barrio, 'Otros')
+               AS barrio_grouped
     FROM trimmed
 ),
 encoded AS (
@@ -37,7 +40,8 @@ ${robustly_scaled}
 SELECT codigo, precio_venta, area, administracion, ln(1 + precio_venta) AS log_precio_venta, ln(1 + area) AS log_area,
        ln(1 + administracion) AS log_administracion, precio_m2, habitaciones, banos, parqueaderos,
        coalesce(antiguedad, (SELECT antiguedad FROM kept WHERE antiguedad IS NOT NULL
-                             GROUP BY antiguedad ORDER BY count(*) DESC, antiguedad LIMIT 1), 'Desconocido') AS antiguedad,
+                             GROUP BY antiguedad ORDER BY count(*) DESC, antiguedad LIMIT 1),
+                'Desconocido') AS antiguedad,
        localidad_encoded, barrio_grouped, barrio_freq_encoded, z['area'] AS scaled_area,
        z['administracion'] AS scaled_administracion, z['parqueaderos'] AS scaled_parqueaderos,
        z['precio_m2'] AS scaled_precio_m2, z['localidad_encoded'] AS scaled_localidad_encoded

@@ -2,7 +2,8 @@ ${clean_listings},
 neighbour_fees AS (
     SELECT gap.codigo, list_avg(min_by(donor.administracion, (
                (gap.estrato - donor.estrato) ** 2 + (gap.area - donor.area) ** 2 + (gap.latitud - donor.latitud) ** 2
-               + (gap.longitud - donor.longitud) ** 2 + (gap.precio_m2 - donor.precio_m2) ** 2, donor.codigo), 5)) AS fee
+               + (gap.longitud - donor.longitud) ** 2 + (gap.precio_m2 - donor.precio_m2) ** 2,
+               donor.codigo), 5)) AS fee
     FROM valid gap, valid donor
     WHERE gap.administracion IS NULL AND donor.administracion IS NOT NULL AND donor.dataset = 'train'
     GROUP BY gap.codigo

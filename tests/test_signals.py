@@ -36,6 +36,7 @@ def rows(table):
 
 
 def test_opportunity_reports(spark, table, model, rows, tmp_path):
+    # A made-up address with every character that CSV has to protect.
     address = ' CL 10 # 4-15,20 "Ñ"\n🏠'
     listings = table("codigo int, direccion string", (2, address))
     screen.find_opportunities(rows, listings, model, str(tmp_path), run_id="r")

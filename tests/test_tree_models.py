@@ -81,6 +81,22 @@ def test_a_fit_ignores_its_held_out_labels_its_companions_and_the_layout(data, m
     np.testing.assert_allclose(predict(together.only(["own"]), data.rows), predict(alone, data.rows), atol=1e-6)
 
 
+def test_boosting_recovers_from_losing_its_cached_rows(spark, data, monkeypatch):
+    fits = [Fit("boosted", {"trees": 8, "depth": 2, "row_share": 0.7})]
+    undisturbed = boosting.fit_boosted(data, fits)
+
+    def after_losing_all_blocks(blocks, measure):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            if "PythonRDD" in cached.toString():
+                cached.unpersist(True)
+        return binned.sum_histograms(blocks, measure)
+
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "sum_histograms", after_losing_all_blocks)
+    recovered = boosting.fit_boosted(data, fits)
+    np.testing.assert_allclose(predict(recovered, data.rows), predict(undisturbed, data.rows), atol=1e-6)
+
+
 def test_a_forest_is_the_same_wherever_its_nodes_are_split(data, monkeypatch):
     in_tasks = forest.fit_forest(data, [Fit("forest", {"trees": 5})])
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 120)
