@@ -13,6 +13,7 @@ from tasador import market, storage
 from tasador.models.model_set import ModelSet
 from tasador.models.presets import SUITES, preset
 from tasador.plans import flow, ingest, prepare, profile, screen, train
+from tasador.queries import all_queries
 from tasador.session import build_session
 from tasador.signals.rules import THRESHOLD
 from tasador.sources import schemas
@@ -114,6 +115,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job(rows, args.output, *needs).start(args.every).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables."""
+    result = all_queries()[args.kind](spark, args.folder)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 OPTIONS = {
     "--allow-price": {"action": "store_true", "help": "list the price per square metre among the features"},
     "--dates": {"help": "a table with each listing's fecha (default: one day per row from 2023-01-01)"},
@@ -125,6 +135,7 @@ OPTIONS = {
     "--min-confidence": {"choices": market.CONFIDENCE_LEVELS, "default": market.MEDIUM},
     "--mode": {"help": "; ".join(f"{name}: {', '.join(modes)}" for name, modes in SUITES.items())},
     "--model": {"help": "the folder of a saved model or of model tables"},
+    "--output": {"help": "write the whole result here as Parquet (default: show its first rows)"},
     "--price-blind": {"action": "store_true", "help": "keep a test listing's own price out of its preparation"},
     "--run-id": {"help": "the name of this run's folder (default: the time)"},
     "--seed": {"type": int, "default": market.SEED},
@@ -162,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_signal, in_and_out, ("--model", "--dates", "--threshold", "--run-id"))
     add(_run, in_and_out, ("--seed", "--threshold"))
     add(_stream, in_and_out, ("--model", "--every", "--files-per-batch"), STREAMS)
+    add(_query, ("folder",), ("--output",), all_queries())
     return parser
 
 

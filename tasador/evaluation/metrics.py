@@ -53,6 +53,7 @@ def measures(*names: str) -> list[Column]:
 
 
 def measure(scores: DataFrame, keys: Sequence[str], scale: str, *names: str) -> DataFrame:
+    """The named ``MEASURES`` of each group of scores, on one scale."""
     return with_errors(scores, scale).groupBy(*keys).agg(*measures(*names))
 
 

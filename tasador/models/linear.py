@@ -77,6 +77,8 @@ def fold_moments(data: TrainingSet, folds: int = 1) -> dict[int, Moments]:
 
 
 class Solution(NamedTuple):
+    """The coefficients of a linear fit, and the value that they minimise."""
+
     intercept: float
     weights: list[float]
     objective: float

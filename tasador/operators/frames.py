@@ -21,6 +21,7 @@ SPLIT_BYTES = 64 * 2**20
 
 
 def role_of(data_type: DataType) -> str:
+    """Numbers are numeric and strings categorical, whatever they hold; dates and the like are neither."""
     if isinstance(data_type, NumericType):
         return NUMERIC
     return CATEGORICAL if isinstance(data_type, StringType) else OTHER
@@ -42,6 +43,7 @@ def text_columns(rows: DataFrame, among: Iterable[str] | None = None, without: S
 
 
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are columns of ``rows``."""
     columns = set(rows.columns)
     return [name for name in names if name in columns]
 

@@ -40,6 +40,7 @@ def count_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> tupl
 
 
 def labelled(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """The rows with a finite label."""
     return rows.where(is_finite(label))
 
 
@@ -55,12 +56,16 @@ def mostly_complete(rows: DataFrame, features: Sequence[str], label: str = LABEL
 
 @dataclass(eq=False)
 class NullifyNonFinite(Step):
+    """Replace NaN and infinities with null in every floating-point column."""
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return nullify_non_finite(rows)
 
 
 @dataclass(eq=False)
 class DropColumns(Step):
+    """Drop these columns where they exist."""
+
     columns: Sequence[str]
 
     def _transform(self, rows: DataFrame) -> DataFrame:

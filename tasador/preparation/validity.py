@@ -50,6 +50,7 @@ def _all_sql(rules: Sequence[Rule]) -> str:
 
 
 def passes(rules: Sequence[Rule]) -> Column:
+    """Whether a row meets all of the rules. A missing value fails its rule."""
     return F.expr(_all_sql(rules))
 
 

@@ -9,11 +9,26 @@ Where a query's result can be stated exactly, ``sql/<name>.sql`` states it a sec
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tasador.queries import evaluating, loading, preparing, profiling, screening, training
+
 _SQL = files(__name__) / "sql"
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    return {
+        name: query
+        for module in (loading, profiling, preparing, training, evaluating, screening)
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_names() -> list[str]:
     """The names of the queries that have an SQL statement."""
     return sorted(entry.name.removesuffix(".sql") for entry in _SQL.iterdir() if entry.is_file())

@@ -55,6 +55,7 @@ def is_opportunity(min_confidence: str = MEDIUM) -> Column:
 
 
 def opportunities(signals: DataFrame, min_confidence: str = MEDIUM) -> DataFrame:
+    """The signals worth acting on."""
     return signals.where(is_opportunity(min_confidence))
 
 

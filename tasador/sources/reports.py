@@ -48,4 +48,5 @@ def report(spark: SparkSession, summary: Mapping[str, Any], folder: str | None =
 
 
 def read_summary(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """Read what :func:`report` kept in a folder."""
     return json.loads(storage.read_text(spark, f"{folder}/summary.json"))

@@ -37,6 +37,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size_of(spark: SparkSession, file: str) -> int:
+    """A file's length in bytes."""
     system, location = _locate(spark, file)
     return system.getFileStatus(location).getLen()
 
@@ -61,6 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -87,6 +88,12 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.scratch_folder(spark, "test")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+
+
 def test_a_keyed_table_survives_replays_and_compaction(spark, table, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], compact_every=3)
     batches = [[(1, "a"), (2, "b")], [(1, None, False)], [(2, "b", True)], [(3, "c")], [(1, "", True)]]

@@ -115,6 +115,13 @@ def test_smaller_forests_are_cut_from_a_larger_one(data, train):
     np.testing.assert_allclose(predict(together.only(["large"]), data.rows), local_means, atol=0.03)
 
 
+def test_shorter_ensembles_are_cut_from_a_longer_one(data):
+    short = Fit("short", {"trees": 2, "depth": 2})
+    together = boosting.fit_boosted(data, [short, Fit("long", {"trees": 4, "depth": 2})])
+    assert_same_table(together.only(["short"]).nodes.toArrow(), boosting.fit_boosted(data, [short]).nodes.toArrow())
+    assert together.only(["long"]).nodes.select("tree").distinct().count() == 4
+
+
 def test_no_split_is_made_below_the_leaf_size_or_without_gain(data):
     assert forest.fit_forest(data, [Fit("roots", {"trees": 3, "leaf_size": 1_000})]).nodes.count() == 3
     constant = TrainingSet(data.rows.selectExpr("*", "7D AS same"), FEATURES, "same")
