@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from tasador import storage
+from tasador.market import STATED_DISTANCES
+from tasador.operators.frames import nullify_non_finite
 from tasador.plans.ingest import ListingStore, ingest_files
 from tasador.sources import exports
 from tasador.sources.batches import KeyedTable
@@ -57,6 +59,12 @@ def test_parquet_exports_are_typed_too(spark, table, tmp_path):
     ]
 
 
+def test_a_full_parquet_export_is_ingested_whole(spark, small, tmp_path):
+    ingest_files(spark, small.path("listings"), str(tmp_path))
+    ingested = spark.read.parquet(f"{tmp_path}/listings").drop(*STATED_DISTANCES)
+    assert_same_table(ingested.toArrow(), nullify_non_finite(small.listings()).drop(*STATED_DISTANCES).toArrow())
+
+
 def test_unusable_input_is_an_error(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         exports.read_listings(spark, str(tmp_path / "absent"))
