@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_preference_lock = threading.Lock()
+_preference_users: Counter[tuple[str, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session built elsewhere."""
@@ -38,15 +43,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use these performance settings for a while, except those that the session has chosen itself."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, settings[name])
+    """Use these performance settings for a while, except those that the session has chosen itself.
+
+    Threads share a session, so a setting stays until the last block that prefers it has ended.
+    """
+    session, held = spark._jsparkSession.sessionUUID(), []
     try:
+        with _preference_lock:
+            for name, value in settings.items():
+                if not _preference_users[session, name]:
+                    if spark.conf.get(name, None) is not None:
+                        continue
+                    spark.conf.set(name, value)
+                _preference_users[session, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in unchosen:
-            spark.conf.unset(name)
+        with _preference_lock:
+            for name in held:
+                _preference_users[session, name] -= 1
+                if not _preference_users[session, name]:
+                    del _preference_users[session, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
