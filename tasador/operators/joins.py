@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tasador.functions.literals import quoted
 from tasador.storage import checkpoint
@@ -16,18 +16,27 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 
 
-def _bytes_sql(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"16L + coalesce(8 * array_size({quoted(field.name)}), 0)"
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        if isinstance(data_type.elementType, NumericType):
+            return f"16L + coalesce(8L * array_size({value}), 0)"
+        element = _bytes_sql("_element", data_type.elementType)
+        return f"16L + coalesce(aggregate({value}, 0L, (_total, _element) -> _total + {element}), 0)"
     return "16L"
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    return F.expr(" + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of scalars and numeric arrays against the broadcast limit."""
-    size = table.selectExpr(f"sum({' + '.join(map(_bytes_sql, table.schema))})").collect()[0][0]
-    return (size or 0) <= BROADCAST_BYTES
+    """Measure a stored table against the broadcast limit."""
+    return (table.select(F.sum(row_bytes(table))).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
