@@ -1,0 +1,95 @@
+"""Trees that MLlib has grown: scoring them in the JVM, and turning them into the table that models are stored as."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tasador.functions.literals import quoted
+from tasador.models.tree_scoring import TREE_SUM
+from tasador.storage import scratch_folder, staged
+
+VECTOR = "_feature_vector"
+
+
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features, whatever their names, as one MLlib ``VECTOR``."""
+    plain = {f"_feature_{index}": F.col(quoted(name)) for index, name in enumerate(features)}
+    return VectorAssembler(inputCols=list(plain), outputCol=VECTOR).transform(rows.withColumns(plain)).drop(*plain)
+
+
+def _numbered(tree: pa.Table) -> pa.Table:
+    """Add each ``node``'s number by its path from the root. MLlib numbers a parent before its children."""
+    tree = tree.sort_by("id")
+    numbers = [1] * tree.num_rows
+    for parent, (left, right) in enumerate(zip(tree["leftChild"].to_pylist(), tree["rightChild"].to_pylist())):
+        if left >= 0:
+            numbers[left], numbers[right] = 2 * numbers[parent], 2 * numbers[parent] + 1
+    return tree.append_column("node", pa.array(np.array(numbers, np.int64)))
+
+
+class Ensemble:
+    """The first trees of some MLlib models, as many as there are ``weights``, as one weighted sum.
+
+    ``scales`` says how many times the real error each tree's training labels were, so that gains can be put right.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        models: Sequence[GBTRegressionModel | RandomForestRegressionModel],
+        weights: Sequence[float],
+        scales: Sequence[float],
+    ):
+        gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+        java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weights))
+        java_weights = gateway.new_array(gateway.jvm.double, len(weights))
+        trees = (tree for model in models for tree in model._java_obj.trees())
+        for index, (weight, tree) in enumerate(zip(weights, trees)):
+            java_trees[index], java_weights[index] = tree, float(weight)
+        self.model = GBTRegressionModel(regression.GBTRegressionModel(models[0].uid, java_trees, java_weights))
+        self.spark, self.weights, self.scales = spark, list(map(float, weights)), list(map(float, scales))
+        self._nodes, self._lock = None, threading.Lock()
+
+    def nodes(self, features: Sequence[str]) -> DataFrame:
+        """One row per node, from MLlib's saved Parquet. A split's ``gain`` is the squared error that it removed."""
+        with self._lock:
+            if self._nodes is None:
+                self._nodes = staged(self._saved_nodes(features))
+            return self._nodes
+
+    def _saved_nodes(self, features: Sequence[str]) -> DataFrame:
+        folder = f"{scratch_folder(self.spark, 'trees')}/model"
+        self.model.save(folder)
+        is_split, tree = F.col("leftChild") >= 0, F.col("treeID")
+        rows_seen, scale = F.col("impurityStats")[0], F.lit(self.scales)[tree]
+        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(
+            "id",
+            "leftChild",
+            "rightChild",
+            tree.cast("long").alias("tree"),
+            F.when(is_split, F.lit(list(features))[F.col("split.featureIndex")]).alias("feature"),
+            F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+            (F.col("prediction") * F.lit(self.weights)[tree]).alias("node_value"),
+            F.when(is_split, F.col("gain") * rows_seen / scale**2).alias("gain"),
+        )
+        numbered = saved.groupBy("tree").applyInArrow(_numbered, f"{saved.schema.toNullable().toDDL()}, node bigint")
+        return numbered.select("tree", "node", "feature", "threshold", "node_value", "gain")
+
+
+def add_tree_sums(rows: DataFrame, ensembles: Mapping[str, Ensemble], features: Sequence[str]) -> DataFrame:
+    """Add to each row's ``TREE_SUM`` the ensemble that its ``model`` names, if any. This is a plain projection."""
+    rows, own_sum, columns = with_vector(rows, features), F.when(F.lit(False), 0.0), [VECTOR]
+    for name, ensemble in ensembles.items():
+        model, column = ensemble.model, f"_ensemble_{len(columns)}"
+        rows = model.transform(rows, {model.featuresCol: VECTOR, model.predictionCol: column})
+        own_sum, columns = own_sum.when(F.col("model") == name, F.col(column)), [*columns, column]
+    # Spark moves each ensemble into its branch, so that a row walks only its own model's trees.
+    return rows.withColumn(TREE_SUM, F.col(TREE_SUM) + own_sum.otherwise(0.0)).drop(*columns)

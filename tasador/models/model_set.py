@@ -8,7 +8,7 @@ to 2n + 1 otherwise, for as long as that node exists.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import Any, NamedTuple
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tasador.functions.literals import quoted
 from tasador.functions.numbers import finite, to_price
 from tasador.market import FEATURES
+from tasador.models.ensembles import Ensemble, add_tree_sums
 from tasador.models.tree_scoring import MODEL_INDEX, TREE_SUM, TreeScorer
 from tasador.operators.frames import local_table, require, union_all
 from tasador.session import run_together
@@ -30,7 +31,6 @@ from tasador.sources.tables import Tables
 from tasador.steps import Step, UnreadableModel
 
 LINEAR, FOREST, BOOSTED = "linear", "forest", "boosted"
-MAX_TERMS = 1_000_000
 TABLES = {"saved_models": schemas.SAVED_MODELS, "model_terms": schemas.MODEL_TERMS, "model_nodes": schemas.MODEL_NODES}
 
 
@@ -46,23 +46,28 @@ class PriceModel(NamedTuple):
     deployed: bool = False
 
 
-def _bounded(table: DataFrame) -> list[Row]:
-    rows = table.limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"A model set holds at most {MAX_TERMS} models and terms.")
+def _bounded(table: DataFrame, max_terms: int) -> list[Row]:
+    rows = table.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"There are over {max_terms} models or terms; raise max_terms to load them.")
     return rows
 
 
 @dataclass(eq=False)
 class ModelSet(Step):
-    """Models over the same features. As a step, it gives every row one result per model; see :meth:`score`."""
+    """Models over the same features. As a step, it gives every row one result per model; see :meth:`score`.
+
+    The trees of a stored model are rows of ``nodes``. Those of a newly trained one are still with MLlib, in
+    ``ensembles``, and become rows only when the model is saved.
+    """
 
     features: Sequence[str]
     models: Sequence[PriceModel]
     nodes: DataFrame | None = None
+    ensembles: Mapping[str, Ensemble] = field(default_factory=dict)
 
     @classmethod
-    def read(cls, tables: Tables, features: Sequence[str] = FEATURES) -> ModelSet:
+    def read(cls, tables: Tables, features: Sequence[str] = FEATURES, max_terms: int = 1_000_000) -> ModelSet:
         """Load the ``saved_models``, ``model_terms`` and ``model_nodes`` tables of a folder."""
 
         def checked(name: str) -> DataFrame:
@@ -70,7 +75,7 @@ class ModelSet(Step):
 
         try:
             saved, terms, nodes = run_together(tables.spark, [partial(checked, name) for name in TABLES])
-            saved, terms = run_together(tables.spark, [partial(_bounded, saved), partial(_bounded, terms)])
+            saved, terms = run_together(tables.spark, [partial(_bounded, own, max_terms) for own in (saved, terms)])
         except (PySparkException, Py4JJavaError, ValueError) as error:
             raise UnreadableModel(f"Cannot read the models in {tables.folder}: {error}") from error
 
@@ -84,7 +89,8 @@ class ModelSet(Step):
     def merged(cls, sets: Sequence[ModelSet]) -> ModelSet:
         nodes = [own.nodes for own in sets if own.nodes is not None]
         models = [model for own in sets for model in own.models]
-        return cls(sets[0].features, models, union_all(nodes) if nodes else None)
+        ensembles = {name: ensemble for own in sets for name, ensemble in own.ensembles.items()}
+        return cls(sets[0].features, models, union_all(nodes) if nodes else None, ensembles)
 
     def as_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three tables that :meth:`read` loads, by name."""
@@ -95,10 +101,13 @@ class ModelSet(Step):
             for model in self.models
             for feature in dict.fromkeys([*self.features, *model.weights])
         ]
+        stored = local_table(spark, [], schemas.MODEL_NODES) if self.nodes is None else self.nodes
+        grown = run_together(spark, [partial(own.nodes, self.features) for own in self.ensembles.values()])
+        named = (nodes.withColumn("model", F.lit(name)) for name, nodes in zip(self.ensembles, grown))
         return {
             "saved_models": local_table(spark, saved, schemas.SAVED_MODELS),
             "model_terms": local_table(spark, terms, schemas.MODEL_TERMS),
-            "model_nodes": local_table(spark, [], schemas.MODEL_NODES) if self.nodes is None else self.nodes,
+            "model_nodes": union_all([stored, *named]),
         }
 
     def save_state(self, spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -115,11 +124,12 @@ class ModelSet(Step):
         return [model.name for model in self.models]
 
     def with_models(self, models: Iterable[PriceModel]) -> ModelSet:
-        return ModelSet(self.features, list(models), self.nodes)
+        return ModelSet(self.features, list(models), self.nodes, self.ensembles)
 
     def only(self, names: Collection[str]) -> ModelSet:
         nodes = None if self.nodes is None else self.nodes.where(F.col("model").isin(list(names)))
-        return ModelSet(self.features, [model for model in self.models if model.name in names], nodes)
+        ensembles = {name: own for name, own in self.ensembles.items() if name in names}
+        return ModelSet(self.features, [model for model in self.models if model.name in names], nodes, ensembles)
 
     def deployed(self) -> ModelSet:
         return self.only([model.name for model in self.models if model.deployed])
@@ -165,10 +175,10 @@ class ModelSet(Step):
         absent = {name: F.lit(None) for name in self.features if name not in pairs.columns}
         filled = {name: F.coalesce(finite(name), F.expr(f"_fills[{i}]")) for i, name in enumerate(self.features)}
         rows = pairs.withColumns(absent).join(self._catalogue(pairs.sparkSession), "model").withColumns(filled)
-        parts = ["_intercept", *(f"_weights[{i}] * {quoted(name)}" for i, name in enumerate(self.features))]
-        if self.nodes is not None:
-            rows = self._trees.add_sums(rows, self.features)
-            parts.append(TREE_SUM)
+        parts = ["_intercept", *(f"_weights[{i}] * {quoted(name)}" for i, name in enumerate(self.features)), TREE_SUM]
+        rows = rows.withColumn(TREE_SUM, F.lit(0.0)) if self.nodes is None else self._trees.add_sums(rows, self.features)
+        if self.ensembles:
+            rows = add_tree_sums(rows, self.ensembles, self.features)
         in_pesos = F.when(F.col("_log_target"), to_price("prediction")).otherwise(F.col("prediction"))
         return (
             # Exploding one value keeps the optimizer from copying the whole sum into every later filter.

@@ -1,17 +1,16 @@
 """What all learners share.
 
-A learner fits many models in one call, one per setting and held-out fold, so that a whole grid search reads the
-rows about as often as a single fit does.
+A learner fits many models in one call, one per setting and held-out fold, so that the fits of a grid search can
+share their work and run side by side.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
@@ -21,18 +20,21 @@ from tasador.models.model_set import ModelSet
 
 Setting = Mapping[str, Any]
 NO_FOLD = -1
-# The number of (row, tree) pairs that makes a task worth starting, and the most that one should take in a pass.
-MIN_TASK_WORK, MAX_TASK_WORK = 60_000, 50_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Keyed rows whose features and label are all finite."""
+    """Keyed rows whose features and label are all finite.
+
+    Trees are trained on ``partitions`` partitions, by default one per 100,000 rows. Like the seed, that number
+    decides which rows a tree samples; the size of the cluster never does.
+    """
 
     rows: DataFrame
     features: Sequence[str] = FEATURES
     label: str = LABEL
     seed: int = SEED
+    partitions: int | None = None
 
     def with_folds(self, folds: int) -> DataFrame:
         """The key, the features as doubles, ``label`` and ``fold``."""
@@ -54,9 +56,3 @@ Learner = Callable[[TrainingSet, Sequence[Fit], int], ModelSet]
 
 class NotEnoughRows(ValueError):
     """There are too few rows to fit a model."""
-
-
-def tasks_for(spark: SparkSession, work: int) -> int:
-    """How many tasks share each pass of a tree learner. There are hundreds of passes, so small ones get few."""
-    busy = min(math.ceil(work / MIN_TASK_WORK), spark.sparkContext.defaultParallelism)
-    return max(busy, math.ceil(work / MAX_TASK_WORK), 2)

@@ -1,4 +1,4 @@
-"""Adding up the trees of a node table for many rows.
+"""Adding up the trees of a stored node table for many rows. Training never comes here; MLlib scores its own trees.
 
 Few nodes are broadcast, and scoring needs no shuffle. Otherwise blocks of rows meet chunks of trees in a cogroup,
 so neither side has to fit in one place.

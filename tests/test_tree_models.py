@@ -1,14 +1,22 @@
-"""The tree learners against what can be recomputed row by row, and against MLlib."""
+"""The tree learners against what can be recomputed row by row."""
 
 from __future__ import annotations
 
+import json
+import subprocess
+import sys
+from dataclasses import replace
+from itertools import product
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tasador.models import binned, boosting, forest, mllib, training, tree_scoring
+from tasador.models import boosting, forest, mllib, search, tree_scoring
 from tasador.models.model_set import ModelSet
 from tasador.models.training import Fit, TrainingSet
+from tasador.session import build_session
 from tasador.sources.tables import Tables
 from tasador.steps import UnreadableModel, load_steps, save_steps
 from tests.compare import assert_same_table
@@ -50,87 +58,125 @@ def best_gain(rows: pd.DataFrame, target: np.ndarray) -> float:
     return max(len(target) * target.var() - sum(len(own) * own.var() for own in (target[s], target[~s])) for s in sides)
 
 
-def test_boosted_leaves_fit_the_residuals_of_all_earlier_trees(data, train, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
-    deep, stumps = {"trees": 7, "depth": 3, "rate": 0.5, "l2": 0}, {"trees": 5, "depth": 1, "rate": 0.5, "l2": 0}
+def nodes_of(spark, models: ModelSet):
+    return models.as_tables(spark)["model_nodes"]
+
+
+def removed_by_root(tree: pd.DataFrame, rows: pd.DataFrame, target: pd.Series) -> float:
+    root = tree.set_index("node").loc[1]
+    return len(target) * target.groupby(rows[root.feature] > root.threshold).transform("mean").var(ddof=0)
+
+
+def test_every_boosted_tree_fits_the_residuals_of_all_earlier_ones(spark, data, train):
+    deep, stumps = {"trees": 7, "depth": 3, "rate": 0.5}, {"trees": 5, "depth": 1, "rate": 0.5}
     models = boosting.fit_boosted(data, [Fit("deep", deep), Fit("stumps", stumps)])
-    for name, nodes in models.nodes.toPandas().groupby("model"):
-        residual = train.y - train.y.mean()
+    for name, nodes in nodes_of(spark, models).toPandas().groupby("model"):
+        residual = train.y.copy()
         assert nodes.tree.nunique() == {"deep": 7, "stumps": 5}[name]
         for number, tree in nodes.groupby("tree"):
-            if name == "stumps" or number == 0:
-                assert tree.set_index("node").gain[1] == pytest.approx(best_gain(train, residual.to_numpy()), rel=1e-5)
+            root_gain = tree.set_index("node").gain[1]
+            assert root_gain == pytest.approx(best_gain(train, residual.to_numpy()), rel=1e-6)
+            assert root_gain == pytest.approx(removed_by_root(tree, train, residual), rel=1e-6)
             at = leaves(tree, train)
+            leaf_means = residual.groupby(at).transform("mean")
+            assert tree.gain.sum() == pytest.approx(len(train) * leaf_means.var(ddof=0), rel=1e-6)
             step = tree.set_index("node").node_value[at].to_numpy()
-            np.testing.assert_allclose(step, 0.5 * residual.groupby(at).transform("mean"), atol=1e-6)
+            np.testing.assert_allclose(step, (0.5 if number else 1) * leaf_means, atol=1e-6)
             residual -= step
         np.testing.assert_allclose(predict(models.only([name]), data.rows), train.y - residual)
 
 
+def test_two_trees_of_depth_three_explain_six_binary_features(spark):
+    rows = pd.DataFrame(list(product([0.0, 1.0], repeat=6)), columns=list("abcdef"))
+    rows = rows.assign(y=rows @ [32, 16, 8, 4, 2, 1], codigo=range(64))
+    data = TrainingSet(spark.createDataFrame(rows), list("abcdef"), "y")
+    model = boosting.fit_boosted(data, [Fit("exact", {"trees": 2, "depth": 3, "rate": 1})])
+    np.testing.assert_allclose(predict(model, data.rows), rows.y, atol=1e-12)
+
+
 @pytest.mark.parametrize(
     ("learner", "setting"),
     [(boosting.fit_boosted, {"trees": 4, "depth": 2, "row_share": 0.5}), (forest.fit_forest, {"trees": 4})],
 )
-def test_a_fit_ignores_its_held_out_labels_its_companions_and_the_layout(data, monkeypatch, learner, setting):
-    alone = learner(data, [Fit("own", setting, held_out=1)], 3)
+def test_a_fit_ignores_its_held_out_labels_its_companions_and_the_layout(data, learner, setting):
+    alone = learner(replace(data, partitions=3), [Fit("own", setting, held_out=1)], 3)
     spoiled = data.with_folds(3).selectExpr("codigo", *FEATURES, "if(fold = 1, -1e6, label) AS y")
-    monkeypatch.setattr(training, "MAX_TASK_WORK", 2_000)
-    monkeypatch.setattr(binned, "FAN_IN", 2)
     fits = [Fit("other", {"trees": 2, "depth": 3}, held_out=0), Fit("own", setting, held_out=1)]
-    together = learner(TrainingSet(spoiled.repartition(5), FEATURES, "y"), fits, 3)
+    together = learner(TrainingSet(spoiled.repartition(5), FEATURES, "y", partitions=3), fits, 3)
     np.testing.assert_allclose(predict(together.only(["own"]), data.rows), predict(alone, data.rows), atol=1e-6)
 
 
-def test_boosting_recovers_from_losing_its_cached_rows(spark, data, monkeypatch):
-    fits = [Fit("boosted", {"trees": 8, "depth": 2, "row_share": 0.7})]
-    undisturbed = boosting.fit_boosted(data, fits)
-
-    def after_losing_all_blocks(blocks, measure):
-        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-            if "PythonRDD" in cached.toString():
-                cached.unpersist(True)
-        return binned.sum_histograms(blocks, measure)
-
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
-    monkeypatch.setattr(boosting, "sum_histograms", after_losing_all_blocks)
-    recovered = boosting.fit_boosted(data, fits)
-    np.testing.assert_allclose(predict(recovered, data.rows), predict(undisturbed, data.rows), atol=1e-6)
+def predictions_on(cores: int) -> list[list[float]]:
+    spark = build_session(f"local[{cores}]")
+    data = TrainingSet(spark.createDataFrame(sample(1, 400)), FEATURES, "y", partitions=3)
+    models = (
+        forest.fit_forest(data, [Fit("own", {"trees": 3, "depth": 3})]),
+        boosting.fit_boosted(data, [Fit("own", {"trees": 2, "depth": 2, "row_share": 0.5})]),
+        mllib.fit_regressor(replace(data, partitions=None), mllib.random_forest(3, 3)).model,
+    )
+    found = [predict(model, data.rows).tolist() for model in models]
+    spark.stop()
+    return found
 
 
-def test_a_forest_is_the_same_wherever_its_nodes_are_split(data, monkeypatch):
-    in_tasks = forest.fit_forest(data, [Fit("forest", {"trees": 5})])
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", 120)
-    monkeypatch.setattr(forest, "NODES_PER_PASS", 16)
-    by_passes = forest.fit_forest(data, [Fit("forest", {"trees": 5})])
-    np.testing.assert_allclose(predict(by_passes, data.rows), predict(in_tasks, data.rows), atol=1e-6)
+def test_predictions_are_equal_on_two_and_four_cores():
+    # A process has one Spark context at a time, so these sessions need their own.
+    script = "from tests.test_tree_models import predictions_on; print([predictions_on(2), predictions_on(4)])"
+    run = subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    np.testing.assert_allclose(*json.loads(run.stdout.splitlines()[-1]), atol=1e-9)
 
 
-def test_smaller_forests_are_cut_from_a_larger_one(data, train):
-    small = {"trees": 3, "depth": 2}
-    together = forest.fit_forest(data, [Fit("small", small), Fit("large", {"trees": 60})])
-    alone = forest.fit_forest(data, [Fit("small", small)])
-    assert_same_table(together.only(["small"]).nodes.toArrow(), alone.nodes.toArrow())
+def test_boosting_recovers_from_losing_its_cached_rows(spark, data, pool):
+    fits = [Fit("boosted", {"trees": 12, "depth": 2, "row_share": 0.7})]
+    undisturbed = boosting.fit_boosted(data, fits)
+    context = spark.sparkContext._jsc
+    before, blocks, losses = set(context.getPersistentRDDs()), context.sc().env().blockManager().master(), 0
+    disturbed = pool.submit(boosting.fit_boosted, data, fits)
+    while not disturbed.done():
+        for cached in set(context.getPersistentRDDs()) - before:
+            blocks.removeRdd(cached, True)
+            losses += 1
+    assert losses
+    np.testing.assert_allclose(predict(disturbed.result(), data.rows), predict(undisturbed, data.rows), atol=1e-6)
+
+
+def test_smaller_forests_share_the_trees_of_a_larger_one(spark, data, train):
+    together = forest.fit_forest(data, [Fit("small", {"trees": 25}), Fit("large", {"trees": 60})])
+    small, large = (nodes_of(spark, together.only([name])).drop("model", "node_value") for name in ("small", "large"))
+    assert_same_table(small.toArrow(), large.where("tree < 25").toArrow())
+    assert large.where("node = 1").select("gain").distinct().count() == 60
     # Fully grown trees give every distinct position a leaf, so the forest approaches the mean label there.
     local_means = train.groupby(["a", "b"]).y.transform("mean")
     np.testing.assert_allclose(predict(together.only(["large"]), data.rows), local_means, atol=0.03)
 
 
-def test_shorter_ensembles_are_cut_from_a_longer_one(data):
+def test_shorter_ensembles_are_cut_from_a_longer_one(spark, data):
     short = Fit("short", {"trees": 2, "depth": 2})
     together = boosting.fit_boosted(data, [short, Fit("long", {"trees": 4, "depth": 2})])
-    assert_same_table(together.only(["short"]).nodes.toArrow(), boosting.fit_boosted(data, [short]).nodes.toArrow())
-    assert together.only(["long"]).nodes.select("tree").distinct().count() == 4
+    alone = boosting.fit_boosted(data, [short])
+    assert_same_table(nodes_of(spark, together.only(["short"])).toArrow(), nodes_of(spark, alone).toArrow())
+    assert nodes_of(spark, together.only(["long"])).select("tree").distinct().count() == 4
 
 
-def test_no_split_is_made_below_the_leaf_size_or_without_gain(data):
-    assert forest.fit_forest(data, [Fit("roots", {"trees": 3, "leaf_size": 1_000})]).nodes.count() == 3
+def test_no_split_is_made_below_the_leaf_size_or_without_gain(spark, data):
+    for rule in ({"leaf_size": 1_000}, {"split_size": 2_000}):
+        assert nodes_of(spark, forest.fit_forest(data, [Fit("roots", {"trees": 3, **rule})])).count() == 3
     constant = TrainingSet(data.rows.selectExpr("*", "7D AS same"), FEATURES, "same")
     for learner in (forest.fit_forest, boosting.fit_boosted):
         model = learner(constant, [Fit("flat", {"trees": 2, "depth": 2})])
-        assert model.nodes.count() == 2 and set(predict(model, data.rows)) == {7.0}
+        assert nodes_of(spark, model).count() == 2 and set(predict(model, data.rows)) == {7.0}
+
+
+def test_a_search_scores_its_trees_without_a_shuffle_or_python_however_large(data, monkeypatch, capsys):
+    monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", 1)
+    fitted = forest.fit_forest(data, search.fold_fits({"forest": {"trees": 2, "depth": 3}}, 2), 2)
+    search.held_out_predictions(data, fitted, ["forest"], 2).explain("formatted")
+    fitted.transform(data.rows).explain("formatted")
+    plans = capsys.readouterr().out
+    assert not any(word in plans for word in (") Exchange", "EvalPython", "InArrow"))
 
 
-def test_held_out_accuracy_matches_mllib(spark, data):
+def test_learners_are_as_accurate_as_a_single_mllib_fit(spark, data):
     test = sample(2, 1_000)
     rivals = [
         (forest.fit_forest, {"trees": 20, "depth": 6}, mllib.random_forest),
