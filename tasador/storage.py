@@ -5,6 +5,7 @@ Nothing here overwrites or removes a caller's path. Outputs are written once, to
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -57,6 +58,50 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, from one listing."""
+    system, location = _locate(spark, f"{without_globs(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def without_globs(path: str) -> str:
+    """A path that Spark's readers take literally, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def parquet_schema(spark: SparkSession, file: str) -> str:
+    """The columns and types in a Parquet file's footer, as text. Fails if the file is not Parquet."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().getFields().toString()
+    finally:
+        reader.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+class OwnFolders:
+    """The folders that their holder has made in this run, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def discard(self, spark: SparkSession, path: str) -> None:
+        """Remove the folder if it is one of these, and otherwise leave it."""
+        if path in self._paths:
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+            self._paths.remove(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file; fail if it exists."""
     system, location = _locate(spark, path)
