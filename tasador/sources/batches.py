@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasador import storage
 from tasador.operators.frames import conform, local_table
 from tasador.operators.ordering import latest
 
-BATCH = "batch"
+BATCH, PART = "batch", "part"
+SNAPSHOTS, CHANGES = "snapshots", "changes"
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,18 @@ class AppendTable:
         return self.read_batches(self.batches()).drop(BATCH)
 
 
+def key_ranges(key: str, width: int = 2**24, parts: int = 1_024) -> str:
+    """A :class:`KeyedTable` part for each range of an integer key. Ranges wrap around, so any keys make few parts."""
+    return f"pmod({key} DIV {width}, {parts})"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, kept as a snapshot plus later changes, so that an upsert writes only what changed.
+    """One row per key, kept in parts that are each a snapshot plus later changes, so that costs follow the change.
 
-    Changes are folded into a new snapshot every ``compact_every`` batches. Older snapshots and changes are no
-    longer read after that, and are left to the owner's retention policy.
+    ``part`` is an SQL expression of the keys that stays the same for the table's life. A batch writes only its
+    changes, and a part gets a new snapshot once ``compact_every`` batches have touched it. What the snapshot before
+    that had replaced is then removed, if this object wrote it; readers thus have one snapshot's time to finish.
     """
 
     spark: SparkSession
@@ -54,33 +64,79 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_every: int = 20
-
-    @property
-    def _snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/snapshots", self.schema)
-
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/changes", f"{self.schema}, removed boolean")
+    part: str = "0"
+    _written: storage.OwnFolders = field(default_factory=storage.OwnFolders, init=False, repr=False)
+
+    def _path(self, kind: str, batch: int, part: int) -> str:
+        return f"{self.folder}/{kind}/{BATCH}={batch}/{PART}={part}"
+
+    def _batches(self, kind: str) -> dict[int, list[int]]:
+        """For each part, the batches in which it has a snapshot, or changes, in order."""
+        paths, found = storage.matching(self.spark, f"{self.folder}/{kind}", f"{BATCH}=*/{PART}=*"), defaultdict(list)
+        for batch, part in sorted(tuple(map(int, re.findall(r"=(-?\d+)", path)[-2:])) for path in paths):
+            found[part].append(batch)
+        return found
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.expr(f"coalesce(bigint({self.part}), 0)"))
+
+    def _publish(self, kind: str, rows: DataFrame, batch: int, even_if_empty: Collection[int] = ()) -> list[int]:
+        """Write a batch unless it is there already, and return the parts that this wrote."""
+        parts = []
+
+        def write(path: str) -> None:
+            self._with_part(rows).write.partitionBy(PART).parquet(path)
+            for part in even_if_empty:
+                storage.make_folder(self.spark, f"{path}/{PART}={part}")
+            parts.extend(int(name.removeprefix(f"{PART}=")) for name in storage.list_names(self.spark, path))
+
+        storage.publish_once(self.spark, f"{self.folder}/{kind}", f"{BATCH}={batch}", write)
+        for part in parts:
+            self._written.add(self._path(kind, batch, part))
+        return parts
+
+    def _read(self, kind: str, schema: str, pieces: Collection[tuple[int, int]]) -> DataFrame:
+        schema = f"{schema}, {BATCH} bigint, {PART} bigint"
+        if not pieces:
+            return local_table(self.spark, [], schema).drop(PART)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
+        return reader.parquet(*(self._path(kind, *piece) for piece in pieces)).drop(PART)
 
     def last_batch(self) -> int | None:
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        names = (name for kind in (SNAPSHOTS, CHANGES) for name in storage.list_names(self.spark, f"{self.folder}/{kind}"))
+        return max((int(name.removeprefix(f"{BATCH}=")) for name in names), default=None)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows`` as batch 0, unless it has been started."""
         if self.last_batch() is None:
-            self._snapshots.write(rows, 0)
+            self._publish(SNAPSHOTS, conform(rows, self.schema), 0)
 
     def write(self, changes: DataFrame, batch: int) -> None:
-        """Insert or replace rows by key, or remove those whose ``removed`` column is true."""
-        self._changes.write(changes, batch)
-        if batch - max(self._snapshots.batches(), default=0) >= self.compact_every:
-            self._snapshots.write(self.read(), self.last_batch())
-
-    def read(self) -> DataFrame:
-        newest = self._snapshots.batches()[-1:]
-        pending = [batch for batch in self._changes.batches() if not newest or batch > newest[0]]
-        changes = self._changes.read_batches(pending)
-        untouched = self._snapshots.read_batches(newest).join(changes.select(*self.keys), list(self.keys), "left_anti")
-        current = latest(changes, self.keys, [BATCH]) if len(pending) > 1 else changes
-        return current.where("removed IS NOT TRUE").drop("removed").unionByName(untouched).drop(BATCH)
+        """Insert or replace rows by key, or remove those whose ``removed`` column is true. Numbers must rise."""
+        touched = self._publish(CHANGES, conform(changes, f"{self.schema}, removed boolean"), batch)
+        stored = {kind: self._batches(kind) for kind in (SNAPSHOTS, CHANGES)}
+        newest = {part: max(stored[SNAPSHOTS][part], default=-1) for part in touched}
+        due = [part for part in touched if sum(own > newest[part] for own in stored[CHANGES][part]) >= self.compact_every]
+        if due:
+            self._publish(SNAPSHOTS, self.read(due), batch, even_if_empty=due)
+        for part in due:
+            expired = [(SNAPSHOTS, own) for own in stored[SNAPSHOTS][part] if own < newest[part]]
+            expired += [(CHANGES, own) for own in stored[CHANGES][part] if own <= newest[part]]
+            for kind, own in expired:
+                self._written.discard(self.spark, self._path(kind, own, part))
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that would hold the keys of these rows."""
+        return [row[PART] for row in self._with_part(rows).select(PART).distinct().collect()]
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all."""
+        snapshots, changed = self._batches(SNAPSHOTS), self._batches(CHANGES)
+        newest = {part: max(snapshots[part], default=-1) for part in ({*snapshots, *changed} if parts is None else parts)}
+        pending = [(batch, part) for part in newest for batch in changed[part] if batch > newest[part]]
+        changes = self._read(CHANGES, f"{self.schema}, removed boolean", pending)
+        earlier = self._read(SNAPSHOTS, self.schema, [(batch, part) for part, batch in newest.items() if batch >= 0])
+        untouched = earlier.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        current = latest(changes, self.keys, [BATCH]) if len({batch for batch, _ in pending}) > 1 else changes
+        current = current.where("removed IS NOT TRUE").select(earlier.columns)
+        return current.unionByName(untouched).drop(BATCH)

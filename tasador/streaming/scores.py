@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tasador.evaluation.metrics import LOG, measure
 from tasador.market import DATASET, KEY, SEEN_AT
 from tasador.signals.rules import THRESHOLD, current_signals, is_opportunity
-from tasador.sources.batches import KeyedTable
+from tasador.sources.batches import KeyedTable, key_ranges
 from tasador.streaming.runner import StreamJob
 
 OPPORTUNITIES = f"""model string, {KEY} bigint, score_id bigint, {SEEN_AT} timestamp_ntz, actual double,
@@ -18,7 +18,8 @@ OPPORTUNITIES = f"""model string, {KEY} bigint, score_id bigint, {SEEN_AT} times
 def open_opportunities(scores: DataFrame, output: str, threshold: float = THRESHOLD) -> StreamJob:
     """Keep each model's current buys and sells in ``opportunities``, removing those whose latest score is a hold."""
     changes = current_signals(scores, threshold).withColumn("removed", ~is_opportunity())
-    table = KeyedTable(scores.sparkSession, f"{output}/opportunities", OPPORTUNITIES, ["model", KEY])
+    folder = f"{output}/opportunities"
+    table = KeyedTable(scores.sparkSession, folder, OPPORTUNITIES, ["model", KEY], part=key_ranges(KEY))
     return StreamJob(changes, "update", output, {"true": table})
 
 

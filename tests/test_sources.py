@@ -4,6 +4,8 @@ import math
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tasador import storage
@@ -11,7 +13,7 @@ from tasador.market import STATED_DISTANCES
 from tasador.operators.frames import nullify_non_finite
 from tasador.plans.ingest import ListingStore, ingest_files
 from tasador.sources import exports
-from tasador.sources.batches import KeyedTable
+from tasador.sources.batches import KeyedTable, key_ranges
 from tasador.sources.reports import read_summary
 from tests.compare import assert_same_table, column
 
@@ -59,6 +61,20 @@ def test_parquet_exports_are_typed_too(spark, table, tmp_path):
     ]
 
 
+def test_exports_of_different_types_and_formats_share_a_folder(spark, tmp_path):
+    exported = {
+        "numbers.parquet": {"codigo": [1], "precio_venta": [5.0], "area": [6.0], "latitud": [4.5]},
+        "text [old].parquet": {"codigo": [2], "precio_venta": [5.0], "area": [6.0], "latitud": ["4,6"]},
+        "unpriced.parquet": {"codigo": [3], "precio_venta": pa.nulls(1, pa.float64()), "area": [6]},
+    }
+    for name, columns in exported.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+    (tmp_path / "more.csv").write_text("codigo,precio_venta,area,latitud\n4,5,6,4.7\n")
+    parsed = exports.read_exports(spark, str(tmp_path)).select("codigo", "status", "precio_venta", "latitud")
+    expected = [(1, "ok", 5.0, 4.5), (2, "ok", 5.0, 4.6), (3, "ok", None, None), (4, "ok", 5.0, 4.7)]
+    assert sorted(map(tuple, parsed.collect())) == expected
+
+
 def test_a_full_parquet_export_is_ingested_whole(spark, small, tmp_path):
     ingest_files(spark, small.path("listings"), str(tmp_path))
     ingested = spark.read.parquet(f"{tmp_path}/listings").drop(*STATED_DISTANCES)
@@ -111,7 +127,37 @@ def test_a_keyed_table_survives_replays_and_compaction(spark, table, tmp_path):
         keyed.write(table("k int, v string, removed boolean", *changes), number)
         keyed.write(table("k int, v string", (9, "replayed")), number)
         assert dict(keyed.read().collect()) == state
-    assert storage.list_names(spark, str(tmp_path / "snapshots")) == ["batch=3"]
+    assert storage.list_names(spark, str(tmp_path / "snapshots")) == ["batch=2"]
+
+
+def test_small_merges_and_their_compaction_leave_other_parts_alone(spark, table, tmp_path):
+    store = ListingStore(spark, str(tmp_path), key_ranges("codigo", width=10), compact_every=2)
+    store.seed(table("codigo bigint, area double", *((key, 1.0) for key in range(30))))
+    others = {path: path.read_bytes() for path in tmp_path.glob("listings/snapshots/batch=0/part=[02]/*.parquet")}
+    # The other parts are corrupted on purpose, so that a merge fails if it reads them.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    for capture in range(1, 5):
+        store.merge(table("capture_id long, codigo long, area double, fecha timestamp_ntz", (capture, 15, 10.0 * capture)))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert dict(store.listings.read().select("codigo", "area").collect()) == dict.fromkeys(range(30), 1.0) | {15: 40.0}
+    assert sorted("/".join(path.parts[-3:]) for path in tmp_path.glob("listings/*/batch=*/part=*")) == [
+        "changes/batch=3/part=1",
+        "changes/batch=4/part=1",
+        "snapshots/batch=0/part=0",
+        "snapshots/batch=0/part=2",
+        "snapshots/batch=2/part=1",
+        "snapshots/batch=4/part=1",
+    ]
+
+
+def test_an_emptied_part_stays_empty_and_earlier_runs_keep_their_files(spark, table, tmp_path):
+    for batch, removed in enumerate([False, False, True]):
+        keyed = KeyedTable(spark, str(tmp_path), "k int", ["k"], compact_every=1)
+        keyed.write(table("k int, removed boolean", (1, removed)), batch)
+    assert keyed.read().isEmpty() and len(list(tmp_path.glob("*/batch=*/part=0"))) == 6
 
 
 def test_merging_ignores_batching_order_and_reruns(spark, awkward, tmp_path):
