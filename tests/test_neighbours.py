@@ -45,10 +45,19 @@ def cloud(seed: int, n: int) -> np.ndarray:
     return points
 
 
-@pytest.mark.parametrize("few_donors", [False, True])
-def test_join_is_exact_across_cells_and_lanes(table, monkeypatch, few_donors):
+@pytest.mark.parametrize(("few_donors", "max_cells"), [(False, 1_000), (False, 2), (True, 1_000)])
+def test_join_is_exact_across_cells_lanes_and_slabs(table, monkeypatch, capsys, few_donors, max_cells):
     for name, value in {"CELL_DONORS": 100, "CELL_QUERIES": 40, "MIN_SAMPLE": 200, "SAMPLES_PER_CELL": 8}.items():
         monkeypatch.setattr(neighbours, name, value)
+    monkeypatch.setattr(neighbours, "MAX_CELLS", max_cells)
+    index = neighbours._Search.index
+
+    def index_if_bounded(search, donors, leaf_size):
+        if not few_donors and donors.num_rows > 250:
+            raise MemoryError(f"A task holds {donors.num_rows} donors.")
+        return index(search, donors, leaf_size)
+
+    monkeypatch.setattr(neighbours._Search, "index", index_if_bounded)
 
     def frame(key, points):
         rows = ((index, *(None if np.isnan(v) else v for v in point)) for index, point in enumerate(points))
@@ -58,6 +67,8 @@ def test_join_is_exact_across_cells_and_lanes(table, monkeypatch, few_donors):
     found = neighbours.nearest_neighbours(frame("id", queries), frame("donor", donors), "xyz", "donor", 5, few_donors)
     expected = {index: own for index, own in enumerate(brute_force(queries, donors, 5)) if own}
     assert {row.id: [near.donor for near in row.neighbours] for row in found.collect()} == expected
+    found.select("*").explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange") == (0 if few_donors else 3)
 
 
 @pytest.mark.parametrize("few_donors", [False, True])
