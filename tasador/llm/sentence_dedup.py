@@ -43,11 +43,11 @@ class SpanRule:
     """Which runs of sentences are compared.
 
     A span is ``sentences`` consecutive sentences, and as many more as it takes to reach ``min_words``, since a few
-    very short sentences recur by chance. Fewer sentences also form a span if they hold ``long_words`` words.
+    short sentences recur in unrelated texts. Fewer sentences also form a span if they hold ``long_words`` words.
     """
 
     sentences: int = 3
-    min_words: int = 12
+    min_words: int = 20
     long_words: int = 25
 
     def bounds(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -111,7 +111,7 @@ def sentences(text: str | None) -> list[str]:
     return list(filter(None, found))
 
 
-def repeated_sentences(docs: Texts, count: int = 3, min_words: int = 12, long_words: int = 25) -> dict[int, str]:
+def repeated_sentences(docs: Texts, count: int = 3, min_words: int = 20, long_words: int = 25) -> dict[int, str]:
     seen, found = set(), {}
     for doc in sorted(docs):
         pieces, removed = sentences(docs[doc]), set()

@@ -19,7 +19,8 @@ def test_sentences_end_at_marks_and_line_ends_and_lose_nothing(text):
 
 
 def test_later_spans_go_and_chance_repeats_stay(documents):
-    three, long = "The first one is here. So is the second. And then the third.", "word " * 24 + "end."
+    three = "The first one is here. So is the second. And then the third one brings them up to twenty words."
+    long = "word " * 24 + "end."
     texts = {
         1: f"{three} Yes. No. Well. {long}",
         2: f"New start. {three.replace('. ', '.  ')} New end.",
