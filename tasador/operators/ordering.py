@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tasador.functions.literals import quoted
 from tasador.operators.joins import join_back
@@ -13,6 +14,8 @@ from tasador.storage import checkpoint
 
 BLOCK = "_block"
 POSITION = "_position"
+BLOCKS_PER_PARTITION = 4
+_SUM_IN_BLOCK = "_sum_in_block"
 
 Order = Sequence[Column | str]
 
@@ -33,6 +36,29 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Order, summed: str | Non
     return number_blocks(checkpoint(blocks), keys, summed)
 
 
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: str) -> DataFrame:
+    """:func:`ranked` with one shuffle instead of two, for an ascending order and rows that are cheap to read twice."""
+    in_block = Window.partitionBy(BLOCK, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    blocks = rows.withColumn(BLOCK, _block_of(rows, [*keys, *order]))
+    blocks = blocks.withColumns({POSITION: F.row_number().over(in_block), _SUM_IN_BLOCK: F.sum(summed).over(in_block)})
+    return number_blocks(checkpoint(blocks), keys, summed)
+
+
+def _block_of(rows: DataFrame, sort: Sequence[str]) -> Column:
+    """How many of some sampled rows sort before a row. Unlike a range partition, this can partition a window."""
+    own = F.struct(*sort)
+    count = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(own.alias("bound")).orderBy(F.xxhash64("bound")).limit(count)
+    bound_type = sample.schema["bound"].dataType
+    bounds = F.array(*(F.struct(*map(F.lit, row.bound)).cast(bound_type) for row in sample.collect()))
+    bounds = F.sort_array(bounds.cast(ArrayType(bound_type)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) < own, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(count.bit_length()))]), F.lit(0), advance)
+
+
 def number_blocks(blocks: DataFrame, keys: Sequence[str], summed: str | None = None) -> DataFrame:
     """:func:`ranked` for rows already in order, by ``BLOCK`` and then by consecutive ``POSITION`` values."""
     block = [*keys, BLOCK]
@@ -53,9 +79,10 @@ def number_blocks(blocks: DataFrame, keys: Sequence[str], summed: str | None = N
     result = join_back(blocks, blocks.groupBy(block).agg(*totals).select(*block, *offsets), block)
     if summed:
         so_far = Window.partitionBy(block).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-        result = result.withColumn("running_sum", F.col("_sum_offset") + F.sum(summed).over(so_far))
+        in_block = F.col(_SUM_IN_BLOCK) if _SUM_IN_BLOCK in blocks.columns else F.sum(summed).over(so_far)
+        result = result.withColumn("running_sum", F.col("_sum_offset") + in_block)
     result = result.withColumn("place", F.expr(f"_place_offset + {POSITION}"))
-    return result.drop(BLOCK, POSITION, "_place_offset", "_sum_offset")
+    return result.drop(BLOCK, POSITION, _SUM_IN_BLOCK, "_place_offset", "_sum_offset")
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

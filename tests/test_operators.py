@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tasador.operators import joins, quantiles
 from tasador.operators.frames import conform
-from tasador.operators.ordering import latest, ranked, top
+from tasador.operators.ordering import latest, ranked, running_sums, top
 from tasador.operators.shapes import box_stats, histogram
-from tests.compare import column
+from tasador.session import preferring
+from tests.compare import assert_same_table, column
 
 PERCENTS = (0, 1, 25, 50, 62.5, 99, 100)
 
@@ -128,3 +129,22 @@ def test_conform_adds_drops_and_reorders_columns(table):
     aligned = conform(table("extra int, b int", (1, 2)), "a double, b double, `c.d` string", absent_number=0)
     assert aligned.dtypes == [("a", "double"), ("b", "double"), ("c.d", "string")]
     assert tuple(aligned.first()) == (0.0, 2.0, None)
+
+
+def test_running_sums_equal_those_of_one_window_per_group(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, NULL, string(id % 7)) AS group", "double(hash(id) % 9) AS value")
+    over = "OVER (PARTITION BY group ORDER BY value, id)"
+    expected = rows.selectExpr("id", f"bigint(row_number() {over}) AS place", f"sum(value) {over} AS running_sum")
+    found = running_sums(rows, ["group"], ["value", "id"], "value")
+    assert_same_table(found.select(expected.columns).toArrow(), expected.toArrow())
+    assert running_sums(rows.limit(0), ["group"], ["value", "id"], "value").isEmpty()
+
+
+def test_a_preferred_setting_lasts_until_its_last_user_is_done(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = (preferring(spark, {name: "1000000"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name, None) == "1000000"
+    assert spark.conf.get(name, None) is None
