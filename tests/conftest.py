@@ -14,6 +14,10 @@ from tasador.sources.tables import Tables
 from tests.awkward import write_awkward_copy
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--full-grids", action="store_true", help="also run the tree searches at full size, which is slow")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {

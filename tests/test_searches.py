@@ -1,0 +1,52 @@
+"""The queries that search tree grids, with all their settings and folds but a hundredth of the trees."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from tasador.market import FEATURES
+from tasador.models import presets
+from tasador.models.search import Candidate
+from tasador.queries import training
+from tests.test_linear_models import labelled, matrix
+from tests.test_model_accuracy import SEARCHES, TUNED_SUITES, linear_r2_in_pesos
+
+
+def shortened(candidate: Candidate) -> Candidate:
+    def learner(data, fits, folds):
+        fewer = [fit._replace(setting={**fit.setting, "trees": math.ceil(fit.setting["trees"] / 100)}) for fit in fits]
+        return candidate.learner(data, fewer, folds)
+
+    return candidate._replace(learner=learner) if "trees" in candidate.defaults else candidate
+
+
+@pytest.fixture(scope="module")
+def results(spark, small, pool):
+    preset, grid = presets.preset, presets.small_boosted_grid
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(presets, "preset", lambda name: replace(preset(name), candidates=[*map(shortened, preset(name).candidates)]))
+        patch.setattr(presets, "small_boosted_grid", lambda trees: shortened(grid(trees)))
+        return dict(zip(SEARCHES, pool.map(lambda query: query(spark, small.folder).toPandas(), SEARCHES)))
+
+
+def test_the_boosting_search_refits_its_lowest_error(results):
+    found = results[training.tune_boosted_trees]
+    assert len(found.drop_duplicates(["max_depth", "learning_rate", "subsample"])) == found.mean_mse.count() == 12
+    assert found.index[found.is_best].tolist() == found.test_rmse.dropna().index.tolist() == [found.mean_mse.idxmin()]
+
+
+@pytest.mark.parametrize(("query", "models", "max_gaps", "merit"), TUNED_SUITES)
+def test_tuned_suites_choose_by_their_rule(results, small, query, models, max_gaps, merit):
+    rows = matrix(small.folder)
+    kept = rows[rows[list(FEATURES)].isna().sum(axis=1) <= max_gaps]
+    found = results[query].set_index("model")
+    assert found.index.tolist() == models.split() and found.notna().all(axis=None)
+    assert set(zip(found.n_train, found.n_test)) == {(len(labelled(kept, "train")), len(labelled(kept, "test")))}
+    assert found.test_r2["linear"] == pytest.approx(linear_r2_in_pesos(kept))
+    assert "row_share" in found.params["boosted"]
+    assert found.index[found.is_best].tolist() == [merit(found).idxmax()]
+    np.testing.assert_allclose(found.get("score", found.test_r2), merit(found))
