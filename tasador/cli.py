@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +32,9 @@ PREPARATIONS = {
     "whole-table": (prepare.prepare_whole_table, ("trim",)),
     "pre-split": (prepare.prepare_pre_split, ()),
     "split": (prepare.split_listings, ("test_share", "seed")),
-    "split-aware": (prepare.prepare_split_aware, ("test_share", "seed", "price_blind", "allow_price")),
+    "split-aware": (prepare.prepare_split_aware, ("test_share", "seed", "price_blind", "allow_price", "landmarks")),
 }
+SUITE_OPTIONS = ("cv_folds", "tuning_folds", "partitions")
 # Each streaming job, and the schema of its input.
 STREAMS = {
     "validate": (feed.validate, schemas.FEED),
@@ -66,7 +68,8 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Prepare listings for modelling, and keep the fitted steps."""
     job, options = PREPARATIONS[args.kind]
-    job(read_listings(spark, args.source), args.output, **{name: getattr(args, name) for name in options})
+    given = vars(args) | {"landmarks": args.landmarks and spark.read.parquet(args.landmarks)}
+    job(read_listings(spark, args.source), args.output, **{name: given[name] for name in options})
 
 
 def _apply(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +82,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     source, features = args.source, market.FEATURES
     if storage.exists(spark, f"{source}/summary.json"):
         source, features = f"{source}/table", read_summary(spark, source)["features"]
-    rows, suite = spark.read.parquet(source), preset(args.kind, args.mode)
+    chosen = {name: value for name in SUITE_OPTIONS if (value := getattr(args, name)) is not None}
+    rows, suite = spark.read.parquet(source), replace(preset(args.kind, args.mode), **chosen)
     train.train_and_save(rows, suite, args.output, args.features or features, args.seed, args.run_id)
 
 
@@ -124,18 +128,27 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _fold_count(text: str) -> int:
+    if (folds := int(text)) < 0 or folds == 1:
+        raise argparse.ArgumentTypeError("the number of folds is 0, or 2 or more")
+    return folds
+
+
 OPTIONS = {
     "--allow-price": {"action": "store_true", "help": "list the price per square metre among the features"},
+    "--cv-folds": {"type": _fold_count, "help": "folds for cross-validation, 0 for none (default: the suite's)"},
     "--dates": {"help": "a table with each listing's fecha (default: one day per row from 2023-01-01)"},
     "--every": {"help": "look for new files at this interval, like '1 minute' (default: catch up and stop)"},
     "--export": {"help": "also write the merged listings here as one Parquet table"},
     "--features": {"nargs": "+", "help": "the columns to learn from"},
     "--files-per-batch": {"type": int},
     "--folds": {"help": "a table of cross-validation predictions"},
+    "--landmarks": {"help": "a table of points of interest, to add the distance to the nearest of each kind"},
     "--min-confidence": {"choices": market.CONFIDENCE_LEVELS, "default": market.MEDIUM},
     "--mode": {"help": "; ".join(f"{name}: {', '.join(modes)}" for name, modes in SUITES.items())},
     "--model": {"help": "the folder of a saved model or of model tables"},
     "--output": {"help": "write the whole result here as Parquet (default: show its first rows)"},
+    "--partitions": {"type": int, "help": "partitions that trees are trained on (default: one per 100,000 rows)"},
     "--price-blind": {"action": "store_true", "help": "keep a test listing's own price out of its preparation"},
     "--run-id": {"help": "the name of this run's folder (default: the time)"},
     "--seed": {"type": int, "default": market.SEED},
@@ -143,6 +156,7 @@ OPTIONS = {
     "--test-share": {"type": float, "default": market.TEST_SHARE},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the gap that makes a signal, as a fraction"},
     "--trim": {"action": argparse.BooleanOptionalAction, "default": True},
+    "--tuning-folds": {"type": _fold_count, "help": "folds for the grid search, 0 for none (default: the suite's)"},
 }
 
 
@@ -165,9 +179,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, in_and_out)
     add(_upsert, ("captures", "store"), ("--start-from", "--export"))
     add(_profile, in_and_out, kinds=REPORTS)
-    add(_prepare, in_and_out, ("--test-share", "--seed", "--trim", "--price-blind", "--allow-price"), PREPARATIONS)
+    feature_options = ("--price-blind", "--allow-price", "--landmarks")
+    add(_prepare, in_and_out, ("--test-share", "--seed", "--trim", *feature_options), PREPARATIONS)
     add(_apply, ("saved", *in_and_out))
-    add(_train, in_and_out, ("--mode", "--seed", "--features", "--run-id"), SUITES)
+    suite_options = ("--mode", "--cv-folds", "--tuning-folds", "--partitions")
+    add(_train, in_and_out, (*suite_options, "--seed", "--features", "--run-id"), SUITES)
     add(_evaluate, in_and_out, ("--folds", "--run-id"))
     add(_screen, ("source", "listings", "output"), ("--model", "--threshold", "--min-confidence", "--run-id"))
     add(_signal, in_and_out, ("--model", "--dates", "--threshold", "--run-id"))

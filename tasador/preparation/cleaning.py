@@ -38,6 +38,12 @@ def count_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> tupl
     return total, dict(zip(columns, missing))
 
 
+def gaps(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An aggregate: a map from each of ``columns`` that has null, NaN or infinite values to their number."""
+    counts = F.expr(f"array({', '.join(f'count_if({test})' for test in _missing_sql(rows, columns))})")
+    return F.map_filter(F.map_from_arrays(F.lit(list(columns)), counts), lambda _, count: count > 0)
+
+
 def labelled(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows with a finite label."""
     return rows.where(is_finite(label))

@@ -66,6 +66,10 @@ class KeepValid(Step):
     rules: Sequence[Rule]
     skip_absent: bool = False
 
+    def without(self, column: str) -> KeepValid:
+        """The same filter without its rules on one column."""
+        return KeepValid([rule for rule in self.rules if Rule(*rule).column != column], self.skip_absent)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         rules = [Rule(*rule) for rule in self.rules]
         if self.skip_absent:

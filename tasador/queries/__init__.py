@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,15 @@ _SQL = files(__name__) / "sql"
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query by name: the public functions of this package's modules."""
+    """Every query of this package by name."""
+    return public_queries(loading, profiling, preparing, training, evaluating, screening)
+
+
+def public_queries(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: query
-        for module in (loading, profiling, preparing, training, evaluating, screening)
+        for module in modules
         for name, query in vars(module).items()
         if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
     }

@@ -114,6 +114,20 @@ def prepare_whole_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def prepare_whole_table_untrimmed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole-table preparation with every valid listing kept, and missing fees taken from the nearest five."""
+    prepared = prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared"), trim=False)
+    return prepared.table.select(
+        KEY, PRICE, AREA, FEE, *_prefixed("log", PRICE, AREA, FEE), *ROOMS, "localidad_encoded", "barrio_freq_encoded",
+        *_prefixed("scaled", AREA, FEE),
+    )
+
+
+def whole_table_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model input of the whole-table preparation: features without the logs, 0 in the gaps, and the log price."""
+    return prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared")).matrix
+
+
 def prepare_pre_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strictly valid listings with the features that need no table statistics."""
     return prepare.prepare_pre_split(_listings(spark, sf_dir)).table.select(

@@ -76,10 +76,9 @@ def test_levels_that_differ_only_in_case_get_flags_of_their_own(table, tmp_path)
     encoded.write.parquet(str(tmp_path / "flags"))
 
 
-def test_one_hot_refuses_free_text(table, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_FLAGS", 2)
+def test_one_hot_refuses_free_text(table):
     with pytest.raises(ValueError, match="frequency encoding"):
-        encoding.OneHotEncoder(["t"]).fit(table("t string", "a", "b", "c"))
+        encoding.OneHotEncoder(["t"], max_flags=2).fit(table("t string", "a", "b", "c"))
 
 
 def test_scalers_only_centre_constant_columns(table):
