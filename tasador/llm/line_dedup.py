@@ -97,7 +97,8 @@ def remove_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
     last, repeated rows get equal results, other columns are ignored, and an empty table gives an empty one.
     """
     rows, spans, text = _without_runs(docs.select("doc_id", "text"), settings)
-    return rows.select(corpus.doc_id(), spans.alias("spans"), corpus.covered(spans).alias("n_removed"), text.alias("text"))
+    n_removed = corpus.covered(spans).alias("n_removed")
+    return rows.select(corpus.doc_id(), spans.alias("spans"), n_removed, text.alias("text"))
 
 
 def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:

@@ -151,7 +151,10 @@ class QualityRules:
             }
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        judged = F.transform(F.split(text, "\n"), lambda own: F.struct(own.alias("line"), self.fault(own).alias("fault")))
+        def judge(line: Column) -> Column:
+            return F.struct(line.alias("line"), self.fault(line).alias("fault"))
+
+        judged = F.transform(F.split(text, "\n"), judge)
         words, lines = bound(_words(text), self._word_figures), bound(judged, self._line_figures)
         return bound(F.struct(words.alias("words"), lines.alias("lines")), decide)
 

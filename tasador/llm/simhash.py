@@ -74,7 +74,9 @@ def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
         sizes = Lookup.of(rows.groupBy("mask", "bits").count().where("count > 1"), ["mask", "bits"])
         rows, fits = settled(sizes.attach(rows).where("count > 1")), F.col("count") <= shard_size
         placed.append(rows.where(fits))
-        fitting, crowded = sizes.table.select(F.sum(F.when(fits, F.col("count"))), F.collect_set(F.when(~fits, F.col("mask")))).first()
+        fitting, crowded = sizes.table.select(
+            F.sum(F.when(fits, F.col("count"))), F.collect_set(F.when(~fits, F.col("mask")))
+        ).first()
         rows, masks, total = rows.where(~fits), set(crowded), total + (fitting or 0)
     shard = F.pmod(F.xxhash64("mask", "bits"), F.lit(max(1, math.ceil(total / shard_size))))
     return union_all(placed).select(shard.alias("shard"), "fingerprint")

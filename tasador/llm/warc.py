@@ -84,7 +84,7 @@ def _write_archives(
         name = f"{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20) as archive:
             written = 0
-            while member and written < file_bytes:
+            while member and written <= file_bytes:
                 written += archive.write(member)
                 member = next(members, None)
         yield pa.record_batch({"name": [name]})
@@ -123,7 +123,7 @@ def write_warc(
     system, path = _locate(folder)
     system.create_dir(f"{path}/_attempts")
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_archives, folder=f"{folder}/_attempts", date=date, file_bytes=max(file_bytes, 1), level=level)
+    write = partial(_write_archives, folder=f"{folder}/_attempts", date=date, file_bytes=file_bytes, level=level)
     for row in rows.mapInArrow(write, "name string").collect():
         system.move(f"{path}/_attempts/{row.name}", f"{path}/{row.name}")
     system.open_output_stream(f"{path}/_SUCCESS").close()

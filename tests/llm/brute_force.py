@@ -126,7 +126,8 @@ def repeated_sentences(docs: Texts, count: int = 3, min_words: int = 20, long_wo
                     break
             removed.update(at for span, end in spans if span in seen for at in range(start, end))
             seen.update(span for span, _ in spans)
-        found[doc] = "".join(piece for at, piece in enumerate(pieces) if at not in removed) if removed else docs[doc] or ""
+        left = "".join(piece for at, piece in enumerate(pieces) if at not in removed)
+        found[doc] = left if removed else docs[doc] or ""
     return found
 
 

@@ -50,7 +50,9 @@ def test_partial_containment_and_the_share_that_contaminates(documents, benchmar
 
 def test_odd_rows_and_odd_items(odd, benchmark):
     texts, rows = odd_texts()
-    items = [(10, PASSAGE), (10, PASSAGE), (9, PASSAGE[:300]), (3, "ONE!"), (None, "mit license"), (4, None), (5, "...")]
+    items = [
+        (10, PASSAGE), (10, PASSAGE), (9, PASSAGE[:300]), (3, "ONE!"), (None, "mit license"), (4, None), (5, "...")
+    ]
     expected = brute_force.contamination(texts, items)
     found = find_contamination(odd, benchmark(items)).select(*COLUMNS)
     assert_rows(found, [(doc, *described(*expected[number])) for doc, number in rows])

@@ -52,7 +52,9 @@ def test_notices_and_tags_give_labels_and_the_strictest_restriction(documents):
 
 
 def test_odd_rows(odd):
-    expected = [(doc, len(brute_force.plain_words(text)), brute_force.notices(text, PHRASES)) for doc, text in odd_rows()]
+    expected = [
+        (doc, len(brute_force.plain_words(text)), brute_force.notices(text, PHRASES)) for doc, text in odd_rows()
+    ]
     assert_rows(scan_licences(odd).selectExpr("doc_id", "n_words", PLACES), expected)
 
 

@@ -20,7 +20,9 @@ def test_each_stage_takes_out_its_own_cases_from_odd_rows(spark, odd, table, fol
         (40, one_line),
         (41, one_line + " More."),
     ]
-    docs = odd.where("NOT doc_id <=> -7").unionByName(table("doc_id int, text string", *planted), allowMissingColumns=True)
+    docs = odd.where("NOT doc_id <=> -7").unionByName(
+        table("doc_id int, text string", *planted), allowMissingColumns=True
+    )
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
 

@@ -39,7 +39,9 @@ def test_components_of_a_long_chain_and_a_hub(table):
 
 
 @pytest.mark.parametrize(("shard_size", "broadcast"), [(60, True), (1024, False)])
-def test_no_link_is_lost_to_crowded_buckets_or_to_trees_too_large_to_broadcast(table, monkeypatch, shard_size, broadcast):
+def test_no_link_is_lost_to_crowded_buckets_or_to_trees_too_large_to_broadcast(
+    table, monkeypatch, shard_size, broadcast
+):
     draw = random.Random(7)
     centre = draw.getrandbits(64)
     crowd = {centre ^ sum(1 << bit for bit in draw.sample(range(24, 64), draw.randint(3, 4))) for _ in range(600)}

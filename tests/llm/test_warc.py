@@ -42,7 +42,8 @@ def test_damage_is_an_error_wherever_the_ranges_fall(size):
 def test_pages_survive_the_round_trip_over_many_files_and_ranges(spark, table, tmp_path):
     pages = {page: "<p>the hot page</p>" if page % 3 == 0 else prose(page % 50, 8) for page in range(90, 0, -1)}
     pages |= {91: "tiny", 92: "tiny", 93: "\r\n\r\nWARC/1.1\r\n\r\n", 94: prose(1, 20_000)}
-    rows, folder = table(PAGES, *((page, "http://example.org/", html) for page, html in pages.items())), tmp_path / "a b"
+    rows = table(PAGES, *((page, "http://example.org/", html) for page, html in pages.items()))
+    folder = tmp_path / "a b"
     write_warc(rows, str(folder), min_revisit_bytes=5, file_bytes=3_000)
     archives = list(folder.glob("*.warc.gz"))
     assert sum(gzip.decompress(path.read_bytes()).count(b"WARC-Record-ID") for path in archives) == len(pages)
