@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,17 +17,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tasador.llm import corpus
-from tasador.llm.arrays import slice_bounds
-from tasador.llm.corpus import KEY, settled, whole_text
+from tasador.llm.arrays import raw_bytes, slice_bounds
+from tasador.llm.corpus import KEY, KEY_SCHEMA, settled, whole_text
 from tasador.operators.joins import row_bytes
+from tasador.session import preferring
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+TOKENS = "doc_id long, ids array<int>"
+
+_BYTES_AT_ONCE = 2**22
 _IDS_AT_ONCE = 2**18
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ONCE)}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,7 +60,8 @@ class Vocabulary:
 
     def pieces(self) -> pa.RecordBatch:
         """The ``piece`` of every ``id``, special tokens included."""
-        ids = self.tokenizer().get_vocab(with_added_tokens=True)
+        parts = json.loads(self.definition)
+        ids = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
         return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": pa.array(ids.keys(), pa.string())})
 
 
@@ -64,6 +70,16 @@ def _words() -> Column:
     return F.split(F.replace(whole_text(), F.lit("\n"), F.lit(" ")), " ")
 
 
+def _with_words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Slices of rows, with their texts cut as by :func:`_words`."""
+    for batch in batches:
+        for first, last in slice_bounds(raw_bytes(batch["text"])[1], _BYTES_AT_ONCE):
+            rows = batch[first:last]
+            yield rows, pc.split_pattern(pc.replace_substring(rows["text"], "\n", " "), " ")
+    # Python workers outlive their tasks, and Arrow would keep what this one has freed.
+    pa.default_memory_pool().release_unused()
+
+
 def _offsets(lists: pa.ListArray) -> np.ndarray:
     offsets = lists.offsets.to_numpy()
     return offsets - offsets[0]
@@ -80,10 +96,9 @@ def _ids_by_position(words: pa.ListArray, rare_ids: pa.ListArray, common: pa.Rec
 
 @dataclass(frozen=True)
 class WordTable:
-    """The ids of every distinct word of a corpus: the ``common`` words, also broadcast, and the ``rare`` ones."""
+    """The ids of every distinct word of a corpus: the ``common`` words in a broadcast, and any ``rare`` ones."""
 
-    common: DataFrame
-    shared: Broadcast
+    common: Broadcast
     rare: DataFrame | None
 
     @classmethod
@@ -115,39 +130,49 @@ class WordTable:
         common, rare = (table.where(f"grade {test} {rare_grade}").drop("grade") for test in (">", "<="))
         columns = common.toArrow()
         shared = pa.record_batch({name: columns[name].combine_chunks() for name in columns.column_names})
-        return cls(common, context.broadcast(shared), rare if rare_grade >= 0 else None)
+        return cls(context.broadcast(shared), rare if rare_grade >= 0 else None)
 
     def _with_rare_ids(self, rows: DataFrame) -> DataFrame:
         if self.rare is None:
             return rows.withColumn("rare_ids", F.lit(None).cast("array<array<int>>"))
-        placed = rows.select(*KEY, F.posexplode(_words()).alias("position", "word"))
+        common = self.common
+
+        def rare_words(batches: Batches) -> Batches:
+            for some, words in _with_words(batches):
+                offsets, flat = _offsets(words), words.flatten()
+                at = np.flatnonzero(~pc.is_in(flat, common.value["word"]).to_numpy(zero_copy_only=False))
+                row = np.searchsorted(offsets, at, "right") - 1
+                keys = {key: some[key].take(row) for key in KEY}
+                yield pa.record_batch({**keys, "position": (at - offsets[row]).astype(np.int32), "word": flat.take(at)})
+
         found = (
-            placed.join(F.broadcast(self.common.select("word")), "word", "left_anti")
+            rows.mapInArrow(rare_words, f"{KEY_SCHEMA}, position int, word string")
             .join(self.rare, "word")
             .groupBy(*KEY)
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
         )
-        return rows.join(found, list(KEY), "left")
+        with preferring(rows.sparkSession, _SMALL_BATCHES):
+            # Its small files say little about this table's size in memory, so it is never to be broadcast.
+            return rows.join(settled(found).hint("merge"), list(KEY), "left")
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, then: Callable[[Batches], Batches] = iter, schema: str = TOKENS) -> DataFrame:
         """``doc_id`` and token ``ids`` of each row of the table's corpus, or of a part of it.
 
         The ids are those that the ``tokenizers`` library gives for the whole text, without added special tokens,
         truncation or padding. Null, empty and blank texts have none. Ids of documents may be null or repeated,
         other columns are ignored, and an empty table gives an empty one.
+
+        ``then`` turns those rows into rows of ``schema`` in the same task, which saves passing the ids to and fro.
         """
-        shared = self.shared
+        common = self.common
 
         def join_ids(batches: Batches) -> Batches:
-            for batch in batches:
-                for first, last in slice_bounds(_offsets(batch["words"]), 4 * _IDS_AT_ONCE):
-                    some = batch[first:last]
-                    ids = _ids_by_position(some["words"], some["rare_ids"], shared.value)
-                    yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
+            for some, words in _with_words(batches):
+                ids = _ids_by_position(words, some["rare_ids"], common.value)
+                yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
 
-        rows = self._with_rare_ids(docs.select(corpus.doc_id(), *corpus.key_columns(), "text"))
-        split = rows.select("doc_id", _words().alias("words"), "rare_ids")
-        return split.mapInArrow(join_ids, "doc_id long, ids array<int>")
+        rows = self._with_rare_ids(docs.select(corpus.doc_id(), *corpus.key_columns(), whole_text().alias("text")))
+        return rows.select("doc_id", "text", "rare_ids").mapInArrow(lambda batches: then(join_ids(batches)), schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, **settings) -> DataFrame:
@@ -155,14 +180,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, **settings) -> DataFrame:
     return WordTable.of(docs, vocabulary, **settings).encode(docs)
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the pieces of the array ``ids`` joined by spaces, as the ``tokenizers`` library does.
-
-    Tasks join their ids to the broadcast table of pieces, which is no larger than the vocabulary file, so order is
-    kept and nothing is shuffled. Null and unknown ids are skipped, and a null array gives an empty text. Other
-    columns pass through, but for an earlier ``decoded``.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """What :func:`decode` does to a task's batches, for jobs that go on working with them in the same task."""
+    shared = spark.sparkContext.broadcast(vocabulary.pieces())
 
     def join_pieces(batches: Batches) -> Batches:
         table = shared.value
@@ -176,5 +196,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 pieces = pa.ListArray.from_arrays(bounds, table["piece"].take(entry.drop_null()))
                 yield batch[first:last].append_column("decoded", pc.binary_join(pieces, " "))
 
+    return join_pieces
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``: the pieces of the array ``ids`` joined by spaces, as the ``tokenizers`` library does.
+
+    Tasks join their ids to the broadcast table of pieces, which is no larger than the vocabulary file, so order is
+    kept and nothing is shuffled. Null and unknown ids are skipped, and a null array gives an empty text. Other
+    columns pass through, but for an earlier ``decoded``.
+    """
     rows = rows.drop("decoded")
-    return rows.mapInArrow(join_pieces, rows.withColumn("decoded", F.lit(None).cast("string")).schema)
+    schema = rows.withColumn("decoded", F.lit(None).cast("string")).schema
+    return rows.mapInArrow(decoder(rows.sparkSession, vocabulary), schema)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, **settings) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    words = WordTable.of(docs, vocabulary, **settings)
+    return words.encode(docs, decoder(docs.sparkSession, vocabulary), f"{TOKENS}, decoded string")

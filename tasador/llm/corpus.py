@@ -27,7 +27,7 @@ from tasador.storage import staged
 KEY = ("doc_order", "text_hash")
 KEY_SCHEMA = "doc_order long, text_hash long"
 
-_LEAN_DISK = {
+_LEAN = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -77,7 +77,7 @@ def indices(count: Column) -> Column:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles that made them."""
-    with preferring(rows.sparkSession, _LEAN_DISK):
+    with preferring(rows.sparkSession, _LEAN):
         return staged(rows)
 
 

@@ -5,6 +5,10 @@ Where a result would be as large as the corpus and can be stated exactly, the qu
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from tasador.sources.tables import Tables
 from tasador.storage import scratch_folder
 
 # Joining rare words back shuffles about three times the corpus; in this many waves, less than the corpus at once.
-ENCODING_WAVES = 4
+ENCODING_WAVES = 3
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -102,18 +106,29 @@ def deduplicated_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_sentences(_table(spark, sf_dir))
 
 
+def _digested(tokens: pa.RecordBatch) -> pa.RecordBatch:
+    def sha256(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
+
+    spelt_out = pc.binary_join(tokens["ids"].cast(pa.list_(pa.string())), " ")
+    return pa.record_batch(
+        {
+            "doc_id": tokens["doc_id"],
+            "n_tokens": tokens["ids"].value_lengths().cast(pa.int64()),
+            "ids_sha256": sha256(spelt_out),
+            "decoded_sha256": sha256(tokens["decoded"]),
+        }
+    )
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     docs, vocabulary = _table(spark, sf_dir), bpe.Vocabulary.load()
-    words = bpe.WordTable.of(docs, vocabulary)
+    words, decode = bpe.WordTable.of(docs, vocabulary), bpe.decoder(spark, vocabulary)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
     def digests(some: DataFrame) -> DataFrame:
-        return bpe.decode(words.encode(some), vocabulary).select(
-            "doc_id",
-            _count("ids").alias("n_tokens"),
-            F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-        )
+        return words.encode(some, lambda batches: map(_digested, decode(batches)), schema)
 
     return digests(docs) if words.rare is None else corpus.in_waves(docs, digests, ENCODING_WAVES)
 
