@@ -121,23 +121,29 @@ def _candidates(postings: DataFrame, tokens: DataFrame, rule: _Containment) -> D
     start, size = F.col("position") - F.col("offset"), F.size("window")
     long_enough = F.col("n_words") >= size
     room_on_both_sides = start.between(0, F.col("n_words") - size)
+    # As one string, a window takes a third of the room that its array does.
+    place = F.struct(start.alias("start"), F.array_join("window", " ").alias("phrase"))
     return (
         postings.join(join_side(prefixes), "shingle")
         .where(long_enough & room_on_both_sides)
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct(start.alias("start"), "window")).alias("places"))
+        .agg(F.collect_set(place).alias("places"))
     )
 
 
 def _verified(docs: DataFrame, candidates: DataFrame, rule: _Containment) -> DataFrame:
     """One row per true occurrence of a window. Only documents with candidates are split into words here."""
     suspects, found = corpus.with_findings(docs.select("doc_id", "text"), candidates, "inner")
-    occurrences = bound(
-        _words(whole_text()),
-        lambda words: F.filter(found["places"], lambda place: rule.holds(words, place["start"], place["window"])),
-    )
-    located = suspects.select(*(found[key].alias(key) for key in KEY), F.inline(occurrences))
-    return located.withColumn("end", F.col("start") + F.size("window"))
+
+    def confirmed(words: Column) -> Column:
+        def holds(place: Column) -> Column:
+            return bound(F.split(place["phrase"], " "), lambda window: rule.holds(words, place["start"], window))
+
+        return F.filter(found["places"], holds)
+
+    occurrences = F.inline(bound(_words(whole_text()), confirmed))
+    located = suspects.select(*(found[key].alias(key) for key in KEY), occurrences)
+    return located.withColumn("end", F.col("start") + F.size(F.split("phrase", " ")))
 
 
 def find_contamination(
@@ -180,7 +186,8 @@ def find_contamination(
     postings = scanned.select(*KEY, "n_words", F.inline("shingles"))
     occurrences = settled(_verified(docs, _candidates(postings, tokens, rule), rule))
 
-    items = occurrences.join(windows, "window").groupBy(*KEY).agg(F.collect_set("item_id").alias("item_ids"))
+    phrases = windows.select("item_id", F.array_join("window", " ").alias("phrase"))
+    items = occurrences.join(phrases, "phrase").groupBy(*KEY).agg(F.collect_set("item_id").alias("item_ids"))
     hits = corpus.merged_ranges(occurrences).join(items, list(KEY))
     spans = corpus.spans_of(*corpus.edges_of(F.struct("starts", "ends")))
     n_hit = corpus.covered(spans)
