@@ -48,8 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, token ``ids`` and what they are ``decoded`` to."""
-    vocabulary = bpe.Vocabulary.load()
-    tokens = bpe.decode(bpe.encode(spread(docs), vocabulary), vocabulary)
+    tokens = bpe.round_trip(spread(docs), bpe.Vocabulary.load())
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
