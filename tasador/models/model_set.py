@@ -176,7 +176,10 @@ class ModelSet(Step):
         filled = {name: F.coalesce(finite(name), F.expr(f"_fills[{i}]")) for i, name in enumerate(self.features)}
         rows = pairs.withColumns(absent).join(self._catalogue(pairs.sparkSession), "model").withColumns(filled)
         parts = ["_intercept", *(f"_weights[{i}] * {quoted(name)}" for i, name in enumerate(self.features)), TREE_SUM]
-        rows = rows.withColumn(TREE_SUM, F.lit(0.0)) if self.nodes is None else self._trees.add_sums(rows, self.features)
+        if self.nodes is None:
+            rows = rows.withColumn(TREE_SUM, F.lit(0.0))
+        else:
+            rows = self._trees.add_sums(rows, self.features)
         if self.ensembles:
             rows = add_tree_sums(rows, self.ensembles, self.features)
         in_pesos = F.when(F.col("_log_target"), to_price("prediction")).otherwise(F.col("prediction"))

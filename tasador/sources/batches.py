@@ -67,6 +67,10 @@ class KeyedTable:
     part: str = "0"
     _written: storage.OwnFolders = field(default_factory=storage.OwnFolders, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        if storage.matching(self.spark, self.folder, f"*/{BATCH}={{0,1}}/*.parquet"):
+            raise ValueError(f"The keyed table in {self.folder} is not in parts; export it and seed a new one.")
+
     def _path(self, kind: str, batch: int, part: int) -> str:
         return f"{self.folder}/{kind}/{BATCH}={batch}/{PART}={part}"
 
@@ -103,8 +107,8 @@ class KeyedTable:
         return reader.parquet(*(self._path(kind, *piece) for piece in pieces)).drop(PART)
 
     def last_batch(self) -> int | None:
-        names = (name for kind in (SNAPSHOTS, CHANGES) for name in storage.list_names(self.spark, f"{self.folder}/{kind}"))
-        return max((int(name.removeprefix(f"{BATCH}=")) for name in names), default=None)
+        paths = storage.matching(self.spark, self.folder, f"{{{SNAPSHOTS},{CHANGES}}}/{BATCH}=*")
+        return max((int(path.rpartition("=")[2]) for path in paths), default=None)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows`` as batch 0, unless it has been started."""
@@ -116,7 +120,8 @@ class KeyedTable:
         touched = self._publish(CHANGES, conform(changes, f"{self.schema}, removed boolean"), batch)
         stored = {kind: self._batches(kind) for kind in (SNAPSHOTS, CHANGES)}
         newest = {part: max(stored[SNAPSHOTS][part], default=-1) for part in touched}
-        due = [part for part in touched if sum(own > newest[part] for own in stored[CHANGES][part]) >= self.compact_every]
+        pending = {part: sum(own > newest[part] for own in stored[CHANGES][part]) for part in touched}
+        due = [part for part in touched if pending[part] >= self.compact_every]
         if due:
             self._publish(SNAPSHOTS, self.read(due), batch, even_if_empty=due)
         for part in due:
@@ -132,7 +137,8 @@ class KeyedTable:
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of some parts, or of all."""
         snapshots, changed = self._batches(SNAPSHOTS), self._batches(CHANGES)
-        newest = {part: max(snapshots[part], default=-1) for part in ({*snapshots, *changed} if parts is None else parts)}
+        parts = {*snapshots, *changed} if parts is None else parts
+        newest = {part: max(snapshots[part], default=-1) for part in parts}
         pending = [(batch, part) for part in newest for batch in changed[part] if batch > newest[part]]
         changes = self._read(CHANGES, f"{self.schema}, removed boolean", pending)
         earlier = self._read(SNAPSHOTS, self.schema, [(batch, part) for part, batch in newest.items() if batch >= 0])

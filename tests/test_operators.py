@@ -132,7 +132,9 @@ def test_conform_adds_drops_and_reorders_columns(table):
 
 
 def test_running_sums_equal_those_of_one_window_per_group(spark):
-    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, NULL, string(id % 7)) AS group", "double(hash(id) % 9) AS value")
+    rows = spark.range(3_000).selectExpr(
+        "id", "if(id % 3 = 0, NULL, string(id % 7)) AS group", "double(hash(id) % 9) AS value"
+    )
     over = "OVER (PARTITION BY group ORDER BY value, id)"
     expected = rows.selectExpr("id", f"bigint(row_number() {over}) AS place", f"sum(value) {over} AS running_sum")
     found = running_sums(rows, ["group"], ["value", "id"], "value")

@@ -46,9 +46,13 @@ def test_the_portfolio_is_written_in_readable_form(signals, tmp_path):
 
 
 def test_cleaning_a_matrix_keeps_its_counts_and_fitted_steps(spark, table, tmp_path):
-    rows = table(MATRIX, (1, "train", 1.0, 9.0), (2, "train", 5.0, 9.0), (3, "test", math.nan, 9.0), (4, "train", 7.0, None))
+    rows = table(
+        MATRIX, (1, "train", 1.0, 9.0), (2, "train", 5.0, 9.0), (3, "test", math.nan, 9.0), (4, "train", 7.0, None)
+    )
     matrix.clean_matrix(rows, str(tmp_path), ["x"])
-    assert read_summary(spark, str(tmp_path)) == {"rows_read": 4, "rows_dropped": 1, "missing_values": {LABEL: 1, "x": 1}}
+    assert read_summary(spark, str(tmp_path)) == {
+        "rows_read": 4, "rows_dropped": 1, "missing_values": {LABEL: 1, "x": 1}
+    }
     new = load_steps(spark, f"{tmp_path}/fitted").transform(table("codigo bigint, x double", (1, None), (2, 7.0)))
     assert column(new, "scaled_x", "codigo") == [0, 2]
 
@@ -109,8 +113,12 @@ def test_landmark_distances_can_be_features_of_a_saved_preparation(spark, small,
 
 def test_a_home_is_worth_the_same_with_and_without_an_asking_price(spark, small, tmp_path):
     listings, valid = small.listings(), preparing.filter_valid_strict(spark, small.folder)
-    withheld = listings.selectExpr("* EXCEPT (precio_venta)", "if(hash(codigo) % 5 = 0, NULL, precio_venta) AS precio_venta")
-    found = value_unpriced(withheld, str(tmp_path), Suite([presets.ridge()])).select("codigo", "predicted_price").toPandas()
+    withheld = listings.selectExpr(
+        "* EXCEPT (precio_venta)", "if(hash(codigo) % 5 = 0, NULL, precio_venta) AS precio_venta"
+    )
+    found = value_unpriced(
+        withheld, str(tmp_path), Suite([presets.ridge()])
+    ).select("codigo", "predicted_price").toPandas()
     priced = load_steps(spark, f"{tmp_path}/valuer").transform(valid.where("hash(codigo) % 5 = 0"))
     priced = priced.select("codigo", "precio_venta", "predicted_price").toPandas()
     np.testing.assert_allclose(found.set_index("codigo").predicted_price[priced.codigo], priced.predicted_price)

@@ -25,7 +25,9 @@ def run(spark, small, tmp_path):
     def query_rows(query, **tables) -> list[tuple]:
         for name, rows in tables.items():
             numbered = [{"codigo": n, "score_id": n, "landmark_id": n, **row} for n, row in enumerate(rows, start=1)]
-            pq.write_table(pa.Table.from_pylist(numbered, pq.read_schema(small.path(name))), tmp_path / f"{name}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(numbered, pq.read_schema(small.path(name))), tmp_path / f"{name}.parquet"
+            )
         return [tuple(row) for row in query(spark, str(tmp_path)).collect()]
 
     return query_rows
@@ -53,7 +55,8 @@ def test_landmark_distances_equal_a_haversine_over_all_pairs(spark, awkward):
     north, east = np.radians(homes[["latitud", "longitud"]].to_numpy().T[:, :, None])
     for kind, own in landmarks.groupby("kind"):
         its_north, its_east = np.radians(own[["latitud", "longitud"]].to_numpy().T)
-        half = np.sin((north - its_north) / 2) ** 2 + np.cos(north) * np.cos(its_north) * np.sin((east - its_east) / 2) ** 2
+        half = np.sin((north - its_north) / 2) ** 2
+        half += np.cos(north) * np.cos(its_north) * np.sin((east - its_east) / 2) ** 2
         metres, nearest = 2 * 6_371_000 * np.arcsin(np.sqrt(half)), found.loc[kind].loc[homes.codigo]
         np.testing.assert_allclose(nearest.distance_m, metres.min(axis=1), atol=1e-6)
         assert nearest.landmark_id.tolist() == own.landmark_id.iloc[metres.argmin(axis=1)].tolist()
@@ -79,14 +82,16 @@ def test_issues_and_advice_start_strictly_above_their_thresholds(table):
     assert advice == {(profile[0], action) for profile, actions in cases.items() for action in actions}
 
 
-@pytest.mark.parametrize(("issues", "score", "grade"), [(6, 7, "ALTA"), (7, 6.5, "MEDIA"), (10, 5, "MEDIA"), (21, 0, "BAJA")])
+@pytest.mark.parametrize(
+    ("issues", "score", "grade"), [(6, 7, "ALTA"), (7, 6.5, "MEDIA"), (10, 5, "MEDIA"), (21, 0, "BAJA")]
+)
 def test_each_issue_costs_half_a_point(table, issues, score, grade):
     assessed = quality.assess(table(PROFILE, *[("c", "categorical", 0, None, None, 51)] * issues)).first()
     assert (assessed.issues, assessed.quality_score, assessed.grade) == (["many_levels"], score, grade)
 
 
 def sixteen_listings() -> list[dict]:
-    """One price in 16 stands out, which is a skewness of 4. Two areas do, evenly. Five fees and nine rents are absent."""
+    """One price stands out, for a skewness of 4, and two areas do, evenly. Five fees and nine rents are absent."""
     varied = rows_of(
         precio_venta=[100.0] * 15 + [900.0],
         area=[50.0] * 14 + [10.0, 90.0],
@@ -94,7 +99,8 @@ def sixteen_listings() -> list[dict]:
         precio_arriendo=[1.0] * 7 + [None] * 9,
         barrio=[str(number) for number in range(16)],
     )
-    same = {"habitaciones": 2.0, "banos": 1.0, "parqueaderos": 1.0, "localidad": "L", "antiguedad": "A", "tipo_propiedad": "T"}
+    same = dict.fromkeys(("habitaciones", "banos", "parqueaderos"), 1.0)
+    same |= dict.fromkeys(("localidad", "antiguedad", "tipo_propiedad"), "same")
     return [VALID | same | row for row in varied]
 
 
@@ -146,7 +152,9 @@ def test_the_funnel_keeps_its_bounds(run):
 
 
 def test_matrix_diagnostics(run):
-    found = run(profiling.matrix_diagnostics, feature_rows=rows_of(area=[None, NAN, INF, -INF, 2.0], banos=[1, 1, 1, 1, -3.0]))
+    found = run(
+        profiling.matrix_diagnostics, feature_rows=rows_of(area=[None, NAN, INF, -INF, 2.0], banos=[1, 1, 1, 1, -3.0])
+    )
     expected = [
         ("area", "feature", 5, 1, 1, 2, 2, 2, True),
         ("banos", "feature", 5, 0, 0, 0, -3, 1, False),
@@ -158,7 +166,9 @@ def test_matrix_diagnostics(run):
 def test_the_tenth_category_is_decided_by_code_point(run):
     barrios = ["z", "z", "", "a", "a ", "B", "c", "d", "e", "f", "g", "á", "h", None, None, None]
     leaders = enumerate(["z", "", "B", "a", "a ", "c", "d", "e", "f", "g"], start=1)
-    expected = [("barrio", name, place, barrios.count(name), barrios.count(name) * 6.25, 12, 3) for place, name in leaders]
+    expected = [
+        ("barrio", name, place, barrios.count(name), barrios.count(name) * 6.25, 12, 3) for place, name in leaders
+    ]
     assert_same(run(profiling.top_categories, listings=rows_of(barrio=barrios)), expected)
 
 
@@ -166,7 +176,8 @@ def test_fifteen_levels_are_all_priced_but_sixteen_are_not(run):
     singles = [{"localidad": f"L{n:02}", "barrio": f"B{n:02}", "precio_venta": 1.0} for n in range(13)]
     more = rows_of(localidad="AAAAZ", barrio="aabbz", precio_venta=[0.0, 2.0, 10.0, NAN, None])
     found = run(profiling.price_by_category, listings=singles + more)
-    assert [row[1] for row in sorted(found, key=lambda row: row[2]) if row[0] == "barrio"] == ["b", "B00", "B01", "B02", "B03"]
+    barrios = [row[1] for row in sorted(found, key=lambda row: row[2]) if row[0] == "barrio"]
+    assert barrios == ["b", "B00", "B01", "B02", "B03"]
     expected = [("localidad", f"L{n:02}", n + 2, 1, 1, 1, None, 1, 1) for n in range(13)]
     expected += [("localidad", "A", 1, 3, 4, 2, math.sqrt(28), 0, 10), ("localidad", "Z", 15, 0, *[None] * 5)]
     assert_same([row for row in found if row[0] == "localidad"], expected)
@@ -178,7 +189,9 @@ def test_each_trim_learns_from_the_train_rows_that_the_last_one_left(run):
     price[:10] = 0
     train = np.array([hashlib.md5(f"42:split:{key}".encode()).hexdigest() >= "33333334" for key in range(1, 301)])
     left = price > 0
-    expected = [("raw", train.sum(), (~train).sum(), None, None), ("valid", left[train].sum(), left[~train].sum(), None, None)]
+    expected = [
+        ("raw", train.sum(), (~train).sum(), None, None), ("valid", left[train].sum(), left[~train].sum(), None, None)
+    ]
     for stage, values in {"area": area, "administracion": fee, "precio_m2": price / area}.items():
         low, high = np.percentile(values[left & train], [1, 99])
         left = left & (values >= low) & (values <= high)
@@ -202,9 +215,13 @@ def test_luxury_starts_above_the_median_of_the_exact_district(run):
 
 def test_ten_rows_keep_a_district_and_ten_values_get_flags(run):
     districts = ["Ten"] * 10 + ["Nine"] * 9 + [None]
-    listings = rows_of(localidad=districts, sector=[str(n % 10) for n in range(20)], barrio=[str(n % 11) for n in range(20)])
+    listings = rows_of(
+        localidad=districts, sector=[str(n % 10) for n in range(20)], barrio=[str(n % 11) for n in range(20)]
+    )
     pooled = ["Ten"] * 10 + ["OTROS"] * 9 + [None]
-    expected = [(n + 1, own, [f"localidad_{own}"] * bool(own) + [f"sector_{n % 10}"], 12) for n, own in enumerate(pooled)]
+    expected = [
+        (n + 1, own, [f"localidad_{own}"] * bool(own) + [f"sector_{n % 10}"], 12) for n, own in enumerate(pooled)
+    ]
     assert_same(run(preparing.one_hot_auto, listings=listings), expected)
 
 
@@ -238,7 +255,9 @@ SCORED = {
         score(1, 105.01), score(1, 300, day=1), score(2, 104.99), score(3, 110.01, dataset="train"),
         score(4, 90.01), score(9, 50), score(5, NAN),
     ],
-    "listings": rows_of(localidad=["N", "N", "S", None, "S"], barrio=["x", "x", "X", None, "y"], estrato=[3, 3, 9, None, 1]),
+    "listings": rows_of(
+        localidad=["N", "N", "S", None, "S"], barrio=["x", "x", "X", None, "y"], estrato=[3, 3, 9, None, 1]
+    ),
 }
 
 

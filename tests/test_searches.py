@@ -28,7 +28,9 @@ def shortened(candidate: Candidate) -> Candidate:
 def results(spark, small, pool):
     preset, grid = presets.preset, presets.small_boosted_grid
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(presets, "preset", lambda name: replace(preset(name), candidates=[*map(shortened, preset(name).candidates)]))
+        patch.setattr(
+            presets, "preset", lambda name: replace(preset(name), candidates=[*map(shortened, preset(name).candidates)])
+        )
         patch.setattr(presets, "small_boosted_grid", lambda trees: shortened(grid(trees)))
         return dict(zip(SEARCHES, pool.map(lambda query: query(spark, small.folder).toPandas(), SEARCHES)))
 

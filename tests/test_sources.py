@@ -138,7 +138,9 @@ def test_small_merges_and_their_compaction_leave_other_parts_alone(spark, table,
     for path in others:
         path.write_bytes(b"not Parquet")
     for capture in range(1, 5):
-        store.merge(table("capture_id long, codigo long, area double, fecha timestamp_ntz", (capture, 15, 10.0 * capture)))
+        store.merge(
+            table("capture_id long, codigo long, area double, fecha timestamp_ntz", (capture, 15, 10.0 * capture))
+        )
     for path, content in others.items():
         path.write_bytes(content)
 
@@ -160,6 +162,12 @@ def test_an_emptied_part_stays_empty_and_earlier_runs_keep_their_files(spark, ta
     assert keyed.read().isEmpty() and len(list(tmp_path.glob("*/batch=*/part=0"))) == 6
 
 
+def test_a_keyed_table_without_parts_is_refused_rather_than_read_as_empty(spark, table, tmp_path):
+    table("k int", 1).write.parquet(f"{tmp_path}/snapshots/batch=0")
+    with pytest.raises(ValueError, match="not in parts"):
+        KeyedTable(spark, str(tmp_path), "k int", ["k"])
+
+
 def test_merging_ignores_batching_order_and_reruns(spark, awkward, tmp_path):
     at_once, in_parts = (ListingStore(spark, str(tmp_path / name)) for name in ("once", "parts"))
     feed = awkward.feed()
