@@ -82,8 +82,18 @@ def _distinct(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     return stretches.take(np.sort(order[earliest])), stretches.take(np.sort(order[later]))
 
 
+def _chained(copies: pa.RecordBatch) -> pa.RecordBatch:
+    """Stretches as rows without bytes, those that follow on from each other as one."""
+    start, end = copies["start"].to_numpy(), copies["end"].to_numpy()
+    opens = changes(*(copies[key].to_numpy() for key in KEY))
+    opens[1:] |= (start[1:] < start[:-1]) | (start[1:] > end[:-1]) | (end[1:] < end[:-1])
+    first = np.flatnonzero(opens)
+    nothing = {name: pa.nulls(len(first), copies[name].type) for name in ("anchor", "bytes")}
+    return _ranges(copies, first, start[first], end[np.roll(opens, -1)], **nothing)
+
+
 def _cut_stretches(batches: Batches, length: int, width: int) -> Batches:
-    """Regions as stretches. One that repeats another of its batch is a copy already, and goes on without bytes."""
+    """Regions as stretches. Those that repeat another of their batch are copies already, and go on as ranges."""
     slice_bytes = _STRETCHES_AT_ONCE * (length - width + 2) // 2
     for batch in batches:
         for first, last in slice_bounds(raw_bytes(batch["bytes"])[1], slice_bytes):
@@ -96,7 +106,7 @@ def _cut_stretches(batches: Batches, length: int, width: int) -> Batches:
                 _ranges(regions, found.row, base + found.start, base + found.end, anchor=found.anchor, bytes=pieces)
             )
             yield kept
-            yield copies.drop_columns("bytes").append_column("bytes", pa.nulls(len(copies), pa.binary()))
+            yield _chained(copies)
 
 
 def _later_windows(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -151,7 +161,8 @@ def repeated_ranges(docs: DataFrame, length: int = 100, bucket_bytes: int = 2**1
             sizes = contents.groupBy("anchor").agg(F.sum("size").alias("size"))
             crowded = join_side(sizes.where(F.col("size") > bucket_bytes).select("anchor"))
             if not crowded.isEmpty():
-                regions, stretches = (stretches.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
+                regions = stretches.join(crowded, "anchor", "left_semi").select(*KEY, "start", "bytes")
+                stretches = stretches.join(crowded, "anchor", "left_anti")
         buckets = stretches.repartition("anchor").sortWithinPartitions("anchor")
         found.append(buckets.mapInArrow(partial(_sort_buckets, length=length), _RANGES))
         if regions is None:
