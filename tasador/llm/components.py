@@ -36,7 +36,7 @@ def stars(links: DataFrame) -> DataFrame:
     """One link from every node to the least of its component; that node itself has none.
 
     Large-star and small-star steps alternate until nothing is left to do (Kiveris et al. 2014). They never add
-    links, take a logarithmic number of rounds in practice, and never gather a component in one task.
+    links, take a logarithmic number of passes in practice, and never gather a component in one task.
     """
     links = checkpoint(links.distinct())
     while not _are_stars(links):

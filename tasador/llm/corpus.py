@@ -52,6 +52,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"))
 
 
+def in_fixed_batches(docs: DataFrame) -> DataFrame:
+    """:func:`keyed`, for tasks that route rows by what else is in their batch.
+
+    A task that is run again for a lost executor must route them as before, whatever order they arrive in.
+    """
+    return keyed(docs).sortWithinPartitions(*KEY)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -23,7 +23,7 @@ def named(values: DataFrame, name: str) -> DataFrame:
 def _doubled(positions: DataFrame) -> DataFrame:
     """Prefix doubling (Manber and Myers 1993): ``ranks[k]`` orders the suffixes by their first 2**k symbols.
 
-    Each round ranks the distinct pairs of earlier ranks, so a very common prefix is one row in the sort. A sequence
+    Each pass ranks the distinct pairs of earlier ranks, so a very common prefix is one row in the sort. A sequence
     leaves once the ranks cover all of it.
     """
     sequence = Window.partitionBy("stop")

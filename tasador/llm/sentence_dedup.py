@@ -95,7 +95,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Sentence ranges (``KEY``, ``start``, ``end``), possibly overlapping, of the spans that also occur earlier."""
     digest, place = ["high", "low"], F.struct(*KEY, "start", "end", "copied")
     # The aggregate and the join read the same columns, so Spark shuffles the spans once for both.
-    spans = corpus.keyed(docs).mapInArrow(partial(_hash_spans, rule=rule), _SPANS)
+    spans = corpus.in_fixed_batches(docs).mapInArrow(partial(_hash_spans, rule=rule), _SPANS)
     spans = spans.where("high IS NOT NULL AND low IS NOT NULL").repartition(*digest)
     firsts = spans.groupBy(digest).agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
     joined = spans.join(firsts.hint("shuffle_hash"), digest, "left")

@@ -56,11 +56,11 @@ def _list_anchors(batches: Batches, length: int, width: int) -> Batches:
 
 def _suspect_regions(docs: DataFrame, length: int, width: int) -> DataFrame:
     """The parts of documents, with their ``start`` and ``bytes``, that hold every window whose anchor repeats."""
-    listed = corpus.keyed(docs).mapInArrow(
+    listed = corpus.in_fixed_batches(docs).mapInArrow(
         partial(_list_anchors, length=length, width=width), f"{_RANGES}, route long, repeats boolean"
     )
-    shared = listed.withColumn("sharers", F.count("*").over(Window.partitionBy("route"))).where("repeats OR sharers > 1")
-    suspects, found = corpus.with_findings(docs, corpus.merged_ranges(shared), "inner")
+    counted = listed.withColumn("sharers", F.count("*").over(Window.partitionBy("route")))
+    suspects, found = corpus.with_findings(docs, corpus.merged_ranges(counted.where("repeats OR sharers > 1")), "inner")
 
     def regions(data: Column) -> Column:
         return F.zip_with(
@@ -69,11 +69,12 @@ def _suspect_regions(docs: DataFrame, length: int, width: int) -> DataFrame:
             lambda start, end: F.struct(start.alias("start"), F.substring(data, start + 1, end - start).alias("bytes")),
         )
 
-    return suspects.select(*(found[key].alias(key) for key in KEY), F.inline(bound(whole_text().cast("binary"), regions)))
+    own_regions = F.inline(bound(whole_text().cast("binary"), regions))
+    return suspects.select(*(found[key].alias(key) for key in KEY), own_regions)
 
 
 def _distinct(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of each set of identical stretches, which stands for them in the suffix array, and the later ones."""
+    """The earliest of each set of identical stretches, which stands for them in the suffix array, and the rest."""
     content = stretches["bytes"].dictionary_encode().indices.to_numpy()
     place = [stretches[name].to_numpy() for name in ("start", *reversed(KEY))]
     order = np.lexsort([*place, content])
@@ -186,8 +187,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, bucket_bytes: int
 
     def between_spans(data: Column) -> Column:
         firsts, lasts = F.array_prepend(ends, 0), F.array_append(starts, F.length(data))
-        pieces = F.zip_with(firsts, lasts, lambda first, last: F.substring(data, first + 1, last - first).cast("string"))
-        return F.array_join(pieces, "").cast("binary")
+        pieces = F.zip_with(firsts, lasts, lambda first, last: F.substring(data, first + 1, last - first))
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
     return rows.select(
         corpus.doc_id(),
