@@ -70,7 +70,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def own_columns(docs: DataFrame, text: Column | None = None) -> list[Column]:
     """The columns of ``docs`` in their order, with a new text if one is given."""
-    return [text.alias(name) if text is not None and name == "text" else F.col(quoted(name)) for name in docs.columns]
+    replaced = {} if text is None else {"text": text}
+    return [replaced.get(name.lower(), F.col(quoted(name))).alias(name) for name in docs.columns]
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
