@@ -6,16 +6,18 @@ Steps are ordinary ``pyspark.ml`` estimators and transformers, written as datacl
 from __future__ import annotations
 
 import json
+import pkgutil
 from collections.abc import Iterable
 from dataclasses import dataclass, fields
 from functools import partial
+from importlib import import_module
 from typing import Any, ClassVar, NamedTuple, TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tasador import storage
+from tasador import preparation, storage
 from tasador.operators.joins import Lookup
 from tasador.session import run_together
 
@@ -138,10 +140,18 @@ def save_steps(spark: SparkSession, model: Transformer, folder: str) -> str:
     return folder
 
 
+def _import_steps() -> None:
+    """Make the library's own kinds of step known, whatever the caller happens to have imported."""
+    for module in pkgutil.iter_modules(preparation.__path__, f"{preparation.__name__}."):
+        import_module(module.name)
+    import_module("tasador.models.model_set")
+
+
 def load_steps(spark: SparkSession, folder: str) -> PipelineModel:
     """Load what :func:`save_steps` wrote. No training data is needed."""
     if not storage.exists(spark, f"{folder}/{MANIFEST}"):
         raise UnreadableModel(f"No complete model is saved in {folder}: {MANIFEST} is absent.")
+    _import_steps()
 
     def load(index: int, entry: dict[str, Any]) -> Transformer:
         if entry["kind"] == PipelineModel.__name__:

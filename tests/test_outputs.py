@@ -119,9 +119,11 @@ def test_a_home_is_worth_the_same_with_and_without_an_asking_price(spark, small,
     found = value_unpriced(
         withheld, str(tmp_path), Suite([presets.ridge()])
     ).select("codigo", "predicted_price").toPandas()
-    priced = load_steps(spark, f"{tmp_path}/valuer").transform(valid.where("hash(codigo) % 5 = 0"))
-    priced = priced.select("codigo", "precio_venta", "predicted_price").toPandas()
-    np.testing.assert_allclose(found.set_index("codigo").predicted_price[priced.codigo], priced.predicted_price)
+    valuer, homes = load_steps(spark, f"{tmp_path}/valuer"), valid.where("hash(codigo) % 5 = 0")
+    priced = valuer.transform(homes).select("codigo", "precio_venta", "predicted_price").toPandas()
+    without_column = valuer.transform(homes.drop("precio_venta")).select("codigo", "predicted_price").toPandas()
+    for unpriced in (found, without_column):
+        np.testing.assert_allclose(unpriced.set_index("codigo").predicted_price[priced.codigo], priced.predicted_price)
     assert np.median(np.abs(np.log(priced.predicted_price / priced.precio_venta))) < 0.25
 
 
