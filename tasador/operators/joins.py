@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tasador.functions.literals import quoted
-from tasador.storage import checkpoint
+from tasador.storage import observed
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
@@ -39,10 +39,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.select(F.sum(row_bytes(table))).collect()[0][0] or 0) <= BROADCAST_BYTES
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute ``table`` once, and learn in that same pass whether it is within the broadcast limit."""
+    table, (size,) = observed(table, F.sum(row_bytes(table)))
+    return table, (size or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, and mark it for broadcast only if its measured size allows."""
-    table = checkpoint(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    table, small = _measured(table)
+    return F.broadcast(table) if small else table
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,8 +68,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute and measure a table whose size depends on the data."""
-        table = checkpoint(table)
-        return cls(table, keys, fits_broadcast(table))
+        table, small = _measured(table)
+        return cls(table, keys, small)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``.

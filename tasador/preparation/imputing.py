@@ -16,7 +16,7 @@ from tasador.operators.joins import join_back
 from tasador.operators.neighbours import nearest_neighbours
 from tasador.operators.quantiles import percentiles
 from tasador.steps import Fitter, Skip, Step
-from tasador.storage import staged
+from tasador.storage import observed, staged
 
 
 @dataclass(eq=False)
@@ -106,5 +106,6 @@ class NeighbourImputer(Fitter):
         if self.column not in rows.columns or not coordinates:
             return Skip()
         axes = [axis.alias(name) for name, axis in _axes(coordinates).items()]
-        donors = staged(rows.where(is_finite(self.column)).select(KEY, *axes, finite(self.column).alias("value")))
-        return NeighbourFill(self.column, coordinates, self.k, donors, donors.agg(F.avg("value")).collect()[0][0])
+        donors = rows.where(is_finite(self.column)).select(KEY, *axes, finite(self.column).alias("value"))
+        donors, (mean,) = observed(donors, F.avg("value"), store=staged)
+        return NeighbourFill(self.column, coordinates, self.k, donors, mean)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tasador.session import WIDE_TABLES, preferring
 
@@ -170,6 +170,16 @@ def staged(rows: DataFrame) -> DataFrame:
     return stored(rows, f"{scratch_folder(rows.sparkSession, 'staged')}/rows")
 
 
+def observed(
+    rows: DataFrame, *figures: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, list]:
+    """Store ``rows``, and return them with the values of some aggregates, which are taken as the rows are written."""
+    named, watched = {f"figure_{index}": figure for index, figure in enumerate(figures)}, Observation()
+    table = store(rows.observe(watched, *(figure.alias(name) for name, figure in named.items())))
+    found = watched.get
+    return table, [found[name] for name in named]
+
+
 def new_run(spark: SparkSession, folder: str, run_id: str | None = None) -> str:
     """The path for one run's outputs under ``folder``. Generated ids sort by start time."""
     run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tasador import storage
 from tasador.operators import joins, quantiles
 from tasador.operators.frames import conform
 from tasador.operators.ordering import latest, ranked, running_sums, top
@@ -150,3 +151,12 @@ def test_a_preferred_setting_lasts_until_its_last_user_is_done(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name, None) == "1000000"
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.parametrize("store", [storage.checkpoint, storage.staged])
+def test_figures_taken_while_storing_count_every_row_once(spark, store):
+    rows = spark.range(1_000, numPartitions=5).groupBy(F.expr("id % 100 AS key")).count()
+    kept, figures = storage.observed(rows, F.count("*"), F.sum("count"), store=store)
+    assert figures == [100, 1_000] and kept.count() == 100
+    for nothing in (rows.where("count > 10"), rows.limit(0)):
+        assert storage.observed(nothing, F.count("*"), F.sum("count"), store=store)[1] == [0, None]
