@@ -10,12 +10,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tasador.llm import corpus
 from tasador.llm.arrays import changes, raw_bytes, slice_bounds
@@ -23,6 +25,7 @@ from tasador.llm.corpus import KEY, KEY_SCHEMA, whole_text
 
 # A sentence ends with its line, or with a full stop, ! or ? (and closing quotes or brackets) before white space.
 _SENTENCE_END = re.compile(rb"""([.!?\n](?:(?<=\n)\s*|["')\]]*\s+))""")
+_SPACED_WORD = re.compile(rb"\s*\S+\s*")
 
 _SPANS = f"high long, low long, {KEY_SCHEMA}, start long, end long, copied boolean"
 _BYTES_AT_ONCE = 2**23
@@ -38,17 +41,44 @@ def split_sentences(text: bytes) -> list[bytes]:
     return sentences
 
 
+def split_run_on(sentence: bytes, longest: int) -> list[bytes]:
+    """Pieces of at most ``longest`` words: of any so many consecutive words, the first that hashes lowest ends one.
+
+    A cut depends only on the words around it, so a passage is cut alike wherever it stands (Schleimer et al. 2003).
+    """
+    words = _SPACED_WORD.findall(sentence)
+    hashes = np.fromiter(map(xxh3_64_intdigest, sentence.split()), np.uint64)
+    lowest = sliding_window_view(hashes, min(longest, len(words))).argmin(axis=1)
+    cuts = np.union1d(lowest + np.arange(len(lowest)) + 1, [0, len(words)])
+    return [b"".join(words[start:end]) for start, end in pairwise(cuts.tolist())]
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """Which runs of sentences are compared.
 
     A span is ``sentences`` consecutive sentences, and as many more as it takes to reach ``min_words``, since a few
     short sentences recur in unrelated texts. Fewer sentences also form a span if they hold ``long_words`` words.
+
+    Text that runs on for over ``run_on_words`` words without a sentence end, such as a transcript or a list of
+    keywords, would otherwise match only as a whole. It is cut into sentences of at most ``piece_words`` words.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    run_on_words: int = 50
+    piece_words: int = 8
+
+    def split(self, text: bytes) -> list[bytes]:
+        """:func:`split_sentences`, followed by :func:`split_run_on` where a sentence runs on."""
+        limit, found = self.run_on_words, []
+        for sentence in split_sentences(text):
+            if len(sentence) > 2 * limit and len(sentence.split(None, limit)) > limit:
+                found += split_run_on(sentence, self.piece_words)
+            else:
+                found.append(sentence)
+        return found
 
     def bounds(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence and the end of every span, given the number of words in each sentence."""
@@ -62,7 +92,7 @@ class SpanRule:
 def _spans_of(docs: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:
     digests, starts, ends = [], [], []
     for text in docs["text"].cast(pa.large_binary()).to_pylist():
-        words = [sentence.split() for sentence in split_sentences(text)]
+        words = [sentence.split() for sentence in rule.split(text)]
         plain = list(map(b" ".join, words))
         start, end = rule.bounds(list(map(len, words)))
         digests.append(b"".join([xxh3_128_digest(b" ".join(plain[a:b])) for a, b in zip(start.tolist(), end.tolist())]))
@@ -102,9 +132,9 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     return joined.where(F.col("copied") | (place > F.col("first"))).select(*KEY, "start", "end")
 
 
-def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array, rule: SpanRule) -> pa.Array:
     def cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
-        sentences = split_sentences(text)
+        sentences = rule.split(text)
         return b"".join(b"".join(sentences[first:last]) for first, last in zip([0, *ends], [*starts, None]))
 
     rows = zip(texts.cast(pa.large_binary()), starts.to_pylist(), ends.to_pylist())
@@ -125,7 +155,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     rows, found = corpus.with_findings(docs.select("doc_id", "text"), corpus.merged_ranges(repeated_spans(docs, rule)))
     starts, ends = corpus.edges_of(found)
     spans = corpus.spans_of(starts, ends)
-    rewritten = F.arrow_udf(lambda *columns: _without(*columns), "binary")(
+    rewritten = F.arrow_udf(lambda *columns: _without(*columns, rule), "binary")(
         F.when(found.isNotNull(), whole_text()), starts, ends
     )
     text = F.coalesce(rewritten.cast("string"), whole_text())

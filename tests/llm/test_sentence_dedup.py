@@ -32,6 +32,27 @@ def test_later_spans_go_and_chance_repeats_stay(documents):
     assert_rows(found, [*expected, (4, [(1, 2)], 1, "Before. After.")])
 
 
+def test_every_passage_of_over_fifty_words_is_found_in_text_without_sentence_ends(documents):
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}_{number}" for number in range(count))
+
+    texts = {
+        doc: " ".join([words(f"a{doc}", doc % 11), words(f"p{doc // 2}", 51), words(f"z{doc}", 9)])
+        for doc in range(400)
+    }
+    found = remove_repeated_sentences(documents(texts)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        lost = set(texts[row.doc_id].split()) - set(row.text.split())
+        assert all(word.startswith("p") for word in lost)
+        assert len(lost) >= 20 if row.doc_id % 2 else not lost
+
+
+def test_only_sentences_beyond_the_limit_are_divided():
+    rule = SpanRule(run_on_words=3, piece_words=1)
+    assert rule.split(b" a b c. a b c d") == [b" a b c. ", b"a ", b"b ", b"c ", b"d"]
+
+
 def test_removals_equal_brute_force_when_one_span_is_everywhere(documents):
     draw = random.Random(5)
     said = ["Hot one."] * 12 + ["A.", "B!\n", "Five words are long enough.", *(f"Number {n}?" for n in range(12))]
