@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Working arrays are many times the size of their text, so batches are handled in slices of about this size.
 SLICE_BYTES = 2**19
@@ -69,6 +70,48 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
+def _hash_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each byte range's length and of its first and last eight bytes."""
+    lengths, ahead = (ends - starts).astype(np.uint64), eight_bytes(data)
+    spare_bits = 8 * (8 - np.minimum(lengths, 8))
+    head, tail = ahead[starts] >> spare_bits, ahead[np.maximum(ends - 8, starts)] >> spare_bits
+    return mixed(mixed(mixed(head) + tail) + lengths)
+
+
+class WordIndex:
+    """Exact positions in a column of distinct words, for many lookups. Arrow would index it anew for each of them.
+
+    Each hash slot points at one word, and the few words whose slot was taken are searched apart.
+    """
+
+    def __init__(self, words: pa.Array):
+        self.words, self.bits = words, (4 * len(words) + 1).bit_length()
+        slots, numbers = self._slots(words), np.arange(len(words), dtype=np.int32)
+        self.owners = np.zeros(2**self.bits, np.int32)
+        self.owners[slots] = numbers
+        self.displaced = pa.array(numbers[self.owners[slots] != numbers])
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        data, offsets = raw_bytes(words)
+        # An empty last word starts after the last byte.
+        hashes = _hash_ends(np.append(data, np.uint8(0)), offsets[:-1], offsets[1:])
+        return (hashes >> (64 - self.bits)).view(np.int64)
+
+    def _in_own_slot(self, words: pa.Array) -> pa.Array:
+        owner = pa.array(self.owners[self._slots(words)])
+        return pc.if_else(pc.equal(self.words.take(owner), words), owner, -1)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The position of each word, or -1 if it is absent."""
+        if not len(self.words) or not len(words):
+            return np.full(len(words), -1)
+        found = by_slices(words, self._in_own_slot).to_numpy().copy()
+        missed = np.flatnonzero(found < 0)
+        among_displaced = pc.index_in(words.take(missed), self.words.take(self.displaced))
+        found[missed] = self.displaced.take(among_displaced).fill_null(-1).to_numpy()
+        return found
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in order: byte range, row, and a hash that ignores the case of A-Z.
@@ -94,12 +137,9 @@ class Words:
         joined[offsets] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
-        lengths, ahead = (ends - starts).astype(np.uint64), eight_bytes(lowered)
-        spare_bits = 8 * (8 - np.minimum(lengths, 8))
-        head, tail = ahead[starts] >> spare_bits, ahead[np.maximum(ends - 8, starts)] >> spare_bits
         first_of_row = np.searchsorted(starts, offsets)
         rows = np.repeat(np.arange(len(texts)), np.diff(first_of_row))
-        return cls(data, starts, ends, rows, mixed(mixed(mixed(head) + tail) + lengths), first_of_row)
+        return cls(data, starts, ends, rows, _hash_ends(lowered, starts, ends), first_of_row)
 
     @property
     def counts(self) -> np.ndarray:

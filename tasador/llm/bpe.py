@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tasador.llm import corpus
-from tasador.llm.arrays import raw_bytes, slice_bounds
+from tasador.llm.arrays import WordIndex, raw_bytes, slice_bounds
 from tasador.llm.corpus import KEY, KEY_SCHEMA, settled, whole_text
 from tasador.operators.joins import row_bytes
 from tasador.session import preferring
@@ -85,12 +85,11 @@ def _offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
-def _ids_by_position(words: pa.ListArray, rare_ids: pa.ListArray, common: pa.RecordBatch) -> pa.ListArray:
+def _ids_by_position(words: pa.ListArray, rare_ids: pa.ListArray, common: WordIndex, ids: pa.ListArray) -> pa.ListArray:
     """Each text's ids: its words joined to the common ones, with its rare words' ids, in order, in the gaps."""
-    entry = pc.index_in(words.flatten(), common["word"]).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-    rare = rare_ids.flatten().cast(common["ids"].type)
-    entry[entry < 0] = len(common) + np.arange(len(rare))
-    per_word = pa.concat_arrays([common["ids"], rare]).take(entry)
+    entry, rare = common.find(words.flatten()), rare_ids.flatten().cast(ids.type)
+    entry[entry < 0] = len(ids) + np.arange(len(rare))
+    per_word = pa.concat_arrays([ids, rare]).take(entry)
     return pa.ListArray.from_arrays(_offsets(per_word)[_offsets(words)], per_word.flatten())
 
 
@@ -138,9 +137,10 @@ class WordTable:
         common = self.common
 
         def rare_words(batches: Batches) -> Batches:
+            index = WordIndex(common.value["word"])
             for some, words in _with_words(batches):
                 offsets, flat = _offsets(words), words.flatten()
-                at = np.flatnonzero(~pc.is_in(flat, common.value["word"]).to_numpy(zero_copy_only=False))
+                at = np.flatnonzero(index.find(flat) < 0)
                 row = np.searchsorted(offsets, at, "right") - 1
                 keys = {key: some[key].take(row) for key in KEY}
                 yield pa.record_batch({**keys, "position": (at - offsets[row]).astype(np.int32), "word": flat.take(at)})
@@ -167,8 +167,9 @@ class WordTable:
         common = self.common
 
         def join_ids(batches: Batches) -> Batches:
+            index = WordIndex(common.value["word"])
             for some, words in _with_words(batches):
-                ids = _ids_by_position(words, some["rare_ids"], common.value)
+                ids = _ids_by_position(words, some["rare_ids"], index, common.value["ids"])
                 yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
 
         rows = self._with_rare_ids(docs.select(corpus.doc_id(), *corpus.key_columns(), whole_text().alias("text")))
