@@ -44,18 +44,22 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 def _interval_members(positions: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     """Each suffix with the ``interval`` of those that share its first lines, and its ``inner_lcp`` unless it opens it.
 
-    A suffix that starts with a long line is also in the wider interval of all that share just that line.
+    Where a run takes several lines, a suffix that starts with a long one is also in the wider interval of that line.
     """
     suffixes = suffix_array(positions).join(positions, "at").withColumnRenamed("place", "order")
     suffixes = ranked(suffixes.withColumn("opens", F.expr(f"int(lcp < {min_lines})")), [], ["order"], summed="opens")
     own = (*KEY, "line_no", "at")
     of_runs = suffixes.selectExpr(*own, "running_sum AS interval", "if(opens = 0, lcp, NULL) AS inner_lcp")
+    if min_lines == 1:
+        return of_runs
     of_lines = suffixes.where(F.col("chars") >= long_line).selectExpr(*own, "-1 - symbol", "nullif(lcp, 0)")
     return of_runs.union(of_lines)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, long_line: int = 30) -> DataFrame:
-    """Every later copy of a run of ``min_lines`` lines or more, or of one line of ``long_line`` characters or more.
+def repeated_runs(docs: DataFrame, min_lines: int = 1, long_line: int = 30) -> DataFrame:
+    """Every later copy of a run of ``min_lines`` lines or more: by default, of any line, however short or rare.
+
+    With a higher ``min_lines``, a single line still counts if it has ``long_line`` characters or more.
 
     Returns the ``KEY``, the run's ``start`` and ``end`` among the non-blank lines, and the number of its ``copies``,
     the first included. A run is as long as all those copies agree. Runs may overlap.

@@ -82,7 +82,7 @@ def repeated_bytes(docs: Texts, length: int = 100) -> dict[int, tuple[list, byte
     return found
 
 
-def repeated_lines(docs: Texts, min_lines: int = 2, long_line: int = 30) -> dict[int, str | None]:
+def repeated_lines(docs: Texts, min_lines: int = 1, long_line: int = 30) -> dict[int, str | None]:
     seen, found = set(), {}
     for doc in sorted(docs):
         lines = (docs[doc] or "").split("\n")
