@@ -57,44 +57,56 @@ def split_run_on(sentence: bytes, longest: int) -> list[bytes]:
 class SpanRule:
     """Which runs of sentences are compared.
 
-    A span is ``sentences`` consecutive sentences, and as many more as it takes to reach ``min_words``, since a few
-    short sentences recur in unrelated texts. Fewer sentences also form a span if they hold ``long_words`` words.
+    Every run of ``sentences`` consecutive sentences is a span, however short. Fewer sentences also form a span if
+    they hold ``long_words`` words.
 
     Text that runs on for over ``run_on_words`` words without a sentence end, such as a transcript or a list of
-    keywords, would otherwise match only as a whole. It is cut into sentences of at most ``piece_words`` words.
+    keywords, would otherwise match only as a whole. It is cut into pieces of at most ``piece_words`` words, which
+    count as sentences in further spans. A piece may be a single word, so such a span goes on until it has
+    ``min_words``; otherwise common phrases would be cut out of the middle of sentences that are no copies.
     """
 
     sentences: int = 3
-    min_words: int = 20
+    min_words: int = 12
     long_words: int = 25
     run_on_words: int = 50
     piece_words: int = 8
 
     def split(self, text: bytes) -> list[bytes]:
         """:func:`split_sentences`, followed by :func:`split_run_on` where a sentence runs on."""
-        limit, found = self.run_on_words, []
+        return self.split_with_edges(text)[0]
+
+    def split_with_edges(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
+        """:meth:`split`, and the places in it where a whole sentence starts or ends."""
+        limit, found, edges = self.run_on_words, [], [0]
         for sentence in split_sentences(text):
             if len(sentence) > 2 * limit and len(sentence.split(None, limit)) > limit:
                 found += split_run_on(sentence, self.piece_words)
             else:
                 found.append(sentence)
-        return found
+            edges.append(len(found))
+        return found, np.array(edges)
 
-    def bounds(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The first sentence and the end of every span, given the number of words in each sentence."""
+    def bounds(self, words: list[int], edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence and the end of every span, given each sentence's number of words and the ``edges``."""
         before, start = np.cumsum([0, *words]), np.arange(len(words))
         usual = np.maximum(start + self.sentences, np.searchsorted(before, before[:-1] + self.min_words))
+        run_start, run_end = edges[: -self.sentences], edges[self.sentences :]
+        usual[run_start] = np.minimum(usual[run_start], run_end)
+        divided = run_end > usual[run_start]
         long = np.searchsorted(before, before[:-1] + self.long_words)
-        starts, ends = np.concatenate([start, start[long < usual]]), np.concatenate([usual, long[long < usual]])
+        starts = np.concatenate([start, start[long < usual], run_start[divided]])
+        ends = np.concatenate([usual, long[long < usual], run_end[divided]])
         return starts[ends <= len(words)], ends[ends <= len(words)]
 
 
 def _spans_of(docs: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:
     digests, starts, ends = [], [], []
     for text in docs["text"].cast(pa.large_binary()).to_pylist():
-        words = [sentence.split() for sentence in rule.split(text)]
+        sentences, edges = rule.split_with_edges(text)
+        words = [sentence.split() for sentence in sentences]
         plain = list(map(b" ".join, words))
-        start, end = rule.bounds(list(map(len, words)))
+        start, end = rule.bounds(list(map(len, words)), edges)
         digests.append(b"".join([xxh3_128_digest(b" ".join(plain[a:b])) for a, b in zip(start.tolist(), end.tolist())]))
         starts.append(start)
         ends.append(end)

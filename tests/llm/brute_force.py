@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
@@ -124,15 +125,20 @@ def pieces_of(sentence: str, run_on_words: int = 50, longest: int = 8) -> list[s
     return list(filter(None, found))
 
 
-def repeated_sentences(docs: Texts, count: int = 3, min_words: int = 20, long_words: int = 25) -> dict[int, str]:
+def repeated_sentences(docs: Texts, count: int = 3, min_words: int = 12, long_words: int = 25) -> dict[int, str]:
     seen, found = set(), {}
     for doc in sorted(docs):
-        pieces, removed = [piece for sentence in sentences(docs[doc]) for piece in pieces_of(sentence)], set()
+        divided = list(map(pieces_of, sentences(docs[doc])))
+        pieces, removed = [piece for sentence in divided for piece in sentence], set()
+        edges = [0, *accumulate(map(len, divided))]
+        run_ends = dict(zip(edges, edges[count:]))
         for start in range(len(pieces)):
             words, spans = [], []
+            if run_end := run_ends.get(start):
+                spans.append((" ".join(spaced_words("".join(pieces[start:run_end]))), run_end))
             for end in range(start + 1, len(pieces) + 1):
                 before, words = len(words), words + spaced_words(pieces[end - 1])
-                complete = end - start >= count and len(words) >= min_words
+                complete = end == run_end or (end - start >= count and len(words) >= min_words)
                 if complete or before < long_words <= len(words):
                     spans.append((" ".join(words), end))
                 if complete:

@@ -18,9 +18,8 @@ def test_sentences_end_at_marks_and_line_ends_and_lose_nothing(text):
     assert "".join(found) == (text if text.strip() else "")
 
 
-def test_later_spans_go_and_chance_repeats_stay(documents):
-    three = "The first one is here. So is the second. And then the third one brings them up to twenty words."
-    long = "word " * 24 + "end."
+def test_later_spans_go_and_two_short_sentences_stay(documents):
+    three, long = "The first one is here. So is the second. And then the third.", "word " * 24 + "end."
     texts = {
         1: f"{three} Yes. No. Well. {long}",
         2: f"New start. {three.replace('. ', '.  ')} New end.",
@@ -28,8 +27,29 @@ def test_later_spans_go_and_chance_repeats_stay(documents):
         4: f"Before. {long} After.",
     }
     found = remove_repeated_sentences(documents(texts)).select("doc_id", "spans", "n_removed", "text")
-    expected = [(1, [], 0, texts[1]), (2, [(1, 4)], 3, "New start. New end."), (3, [], 0, texts[3])]
-    assert_rows(found, [*expected, (4, [(1, 2)], 1, "Before. After.")])
+    expected = [(1, [], 0, texts[1]), (2, [(1, 4)], 3, "New start. New end.")]
+    expected += [(3, [(0, 3)], 3, "The first one is here. So is the second."), (4, [(1, 2)], 1, "Before. After.")]
+    assert_rows(found, expected)
+
+
+def test_three_sentences_go_however_short_and_wherever_they_stand(documents):
+    run = "Yes. No. Well."
+    texts = {1: f"First. {run}", 2: f"{run} After.", 3: f"Left. {run} Right.", 4: f"Before. {run}", 5: run}
+    found = remove_repeated_sentences(documents(texts)).select("doc_id", "text")
+    assert_rows(found, [(1, texts[1]), (2, "After."), (3, "Left. Right."), (4, "Before. "), (5, "")])
+
+
+def test_three_sentences_go_whole_when_one_of_them_runs_on(documents):
+    runs = [f"Yes. {' '.join(f'w{run}_{number}' for number in range(60))}. No." for run in range(20)]
+    texts = {doc: f"Start {doc}. {runs[doc // 2]} End {doc}." for doc in range(40)}
+    found = remove_repeated_sentences(documents(texts)).select("doc_id", "text")
+    assert_rows(found, [(doc, f"Start {doc}. End {doc}." if doc % 2 else text) for doc, text in texts.items()])
+
+
+def test_a_few_shared_words_inside_run_on_sentences_are_no_span(documents):
+    texts = {1: "one two out of the three four", 2: "five six out of the seven eight"}
+    found = remove_repeated_sentences(documents(texts), SpanRule(run_on_words=3, piece_words=1))
+    assert_rows(found.select("doc_id", "text"), list(texts.items()))
 
 
 def test_every_passage_of_over_fifty_words_is_found_in_text_without_sentence_ends(documents):
