@@ -13,6 +13,7 @@ Odd rows mean the same to every operator:
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z, and no other letter, in lower case. For plain ASCII the far faster ``lower`` does the same."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row of documents."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))

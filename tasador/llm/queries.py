@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm import bpe, corpus
 from tasador.llm.decontamination import find_contamination
+from tasador.llm.divergence import audit_sources
 from tasador.llm.licences import BASE_PHRASES, scan_licences
 from tasador.llm.line_dedup import remove_repeated_lines
 from tasador.llm.quality_classifier import train_quality_classifier
@@ -21,6 +22,7 @@ from tasador.llm.quality_rules import apply_quality_rules
 from tasador.llm.sentence_dedup import remove_repeated_sentences
 from tasador.llm.simhash import find_near_duplicates
 from tasador.llm.suffix_dedup import remove_repeated_bytes
+from tasador.llm.url_filter import ALLOW, BLOCK, page_texts, train_url_classifier
 from tasador.llm.warc import read_warc, write_warc
 from tasador.operators.frames import spread
 from tasador.sources.tables import Tables
@@ -28,6 +30,7 @@ from tasador.storage import scratch_folder
 
 # Joining rare words back shuffles about three times the corpus; in this many waves, less than the corpus at once.
 ENCODING_WAVES = 3
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -136,3 +139,14 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's figures, what the line rules take from it, and whether it is kept."""
     return apply_quality_rules(_table(spark, sf_dir)).withColumn("faults", F.array_join("faults", ",")).drop("text")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by ``URL_RULES`` or else by a classifier trained on the crawl."""
+    pages = _table(spark, sf_dir, "pages")
+    return train_url_classifier(pages, page_texts(pages)).judge(pages, URL_RULES)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in its language, and its ten most overused terms."""
+    return audit_sources(Tables(spark, sf_dir).read("documents"))

@@ -176,3 +176,78 @@ def text_figures(text: str | None) -> tuple:
     symbols = sum((text or "").count(symbol) for symbol in "#*$%&|<>")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def leaf(*fields) -> str:
+    return sha256("".join("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def merkle_tree(leaves: list[str], arity: int = 3) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, built level by level, and for each leaf the siblings to the left and right of its path."""
+    level, span, paths = leaves, 1, [[] for _ in leaves]
+    while len(level) > 1:
+        for number, path in enumerate(paths):
+            own = number // span
+            first = own - own % arity
+            path.append(("".join(level[first:own]), "".join(level[own + 1 : first + arity])))
+        level, span = [sha256("".join(level[at : at + arity])) for at in range(0, len(level), arity)], span * arity
+    return level[0], paths
+
+
+def manifest(rows: list[tuple], arity: int = 3) -> list[tuple]:
+    """For rows that start with id and source: both of those, and the leaf, subroot, root and witness."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, leaf(*row))):
+        by_source[row[1]].append(row)
+    sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [merkle_tree([leaf(*row) for row in by_source[source]], arity) for source in sources]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row[0], source, leaf(*row), subroot, root, path + upper)
+        for source, (subroot, paths), upper in zip(sources, trees, upper_paths)
+        for row, path in zip(by_source[source], paths)
+    ]
+
+
+def address(url: str | None) -> tuple[str, str]:
+    rest = (url or "").partition("://")[2].split("?")[0].split("#")[0]
+    host, slash, path = rest.partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def longest_rule(host: str, path: str, rules) -> str | None:
+    domains = {".".join(host.split(".")[at:]) for at in range(host.count(".") + 1)}
+    fitting = (rule for rule in rules if rule.split("/")[0] in domains and path.startswith(rule[rule.index("/") :]))
+    return max(fitting, key=len, default=None)
+
+
+def divergences(rows: list[tuple], min_documents: int = 10) -> list[tuple]:
+    """The audit of (text, lang, source) rows, with every kept term visited for every pair."""
+    languages, found = defaultdict(lambda: (Counter(), defaultdict(Counter))), []
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        documents, sources = languages[lang or ""]
+        documents.update(set(terms))
+        sources[source or ""].update(terms)
+
+    def shares(counts: Counter, kept: list[str]) -> list[int]:
+        total = sum(counts[term] for term in kept)
+        return [1 + 10**9 * (counts[term] + 2) // (total + 2 * len(kept)) for term in kept]
+
+    def gap(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    for lang, (documents, sources) in languages.items():
+        kept = [term for term, n in documents.items() if n >= min_documents]
+        overall = shares(sum(sources.values(), Counter()), kept)
+        own = {source: shares(counts, kept) for source, counts in sources.items()}
+        for source, counts in sources.items():
+            parts = {
+                "pair": {other: sum(map(gap, own[source], own[other])) for other in own if other != source},
+                "term": {term: gap(p, q) for term, p, q in zip(kept, own[source], overall) if counts[term] and p > q},
+            }
+            for part, values in parts.items():
+                ranking = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))
+                ranking = ranking[:10] if part == "term" else ranking
+                found += [(lang, source, part, *entry, rank) for rank, entry in enumerate(ranking, 1)]
+    return found

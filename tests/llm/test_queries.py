@@ -23,6 +23,8 @@ QUERIES = (
     queries.deduplicated_sentences,
     queries.token_digests,
     queries.rule_verdicts,
+    queries.url_verdicts,
+    queries.source_divergence,
 )
 
 
@@ -94,3 +96,19 @@ def test_verdicts_agree_with_labels_that_the_filters_never_see(result, medium, q
     kept, labels = by_id(result(query), "kept"), by_id(pq.read_table(medium.path("labels")), "quality")
     pairs, totals = Counter((label, kept[doc]) for doc, label in labels.items()), Counter(labels.values())
     assert pairs[1, True] >= good_kept * totals[1] and pairs[0, False] >= 0.95 * totals[0]
+
+
+def test_url_verdicts(result, medium):
+    # In the sample pages, the gambling, pill, adult and spam sites are the hosts with a hyphen.
+    expected = {}
+    for page, url in by_id(pq.read_table(medium.path("pages")), "url").items():
+        host, path = brute_force.address(url)
+        rule = brute_force.longest_rule(host, path, queries.URL_RULES)
+        expected[page] = (host, path, rule, queries.URL_RULES.get(rule, "block" if "-" in host else "allow"))
+    assert by_id(result(queries.url_verdicts), "host", "path", "rule", "verdict") == expected
+
+
+def test_source_divergence(result, medium):
+    rows = zip(*pq.read_table(medium.path("documents"), columns=["text", "lang", "source"]).to_pydict().values())
+    found = zip(*result(queries.source_divergence).to_pydict().values())
+    assert sorted(found) == sorted(brute_force.divergences(list(rows)))
