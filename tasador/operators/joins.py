@@ -14,6 +14,7 @@ from tasador.storage import observed
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
+LANE = "_lane"
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
@@ -91,3 +92,20 @@ class Lookup:
 def join_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the figures of its group: a window aggregate that needs no group to fit in one task."""
     return Lookup.of(figures, keys).attach(rows)
+
+
+def in_lanes(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], lane_rows: int, max_lanes: int = 2**30
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``LANE`` to both sides of a join or cogroup, so that no key brings many over ``lane_rows`` rows together.
+
+    The distinct ``rows`` of a crowded key are dealt over as many lanes as they need, and its entries in ``table``
+    are copied to each of them.
+    """
+    lanes = F.least(F.ceil(F.count("*") / lane_rows), F.lit(max_lanes)).alias("_lanes")
+    crowded = Lookup.of(rows.groupBy(*keys).agg(lanes).where("_lanes > 1"), keys)
+    own_lane, every_lane = "pmod(xxhash64(*), coalesce(_lanes, 1))", "explode(sequence(0, coalesce(_lanes, 1) - 1))"
+    return (
+        crowded.attach(rows).withColumn(LANE, F.expr(own_lane)).drop("_lanes"),
+        crowded.attach(table).withColumn(LANE, F.expr(every_lane)).drop("_lanes"),
+    )

@@ -45,8 +45,16 @@ def cloud(seed: int, n: int) -> np.ndarray:
     return points
 
 
+def join(table, queries: np.ndarray, donors: np.ndarray, few_donors: bool = False):
+    def frame(key, points):
+        rows = ((index, *(None if np.isnan(v) else v for v in point)) for index, point in enumerate(points))
+        return table(f"{key} bigint, x double, y double, z double", *rows)
+
+    return neighbours.nearest_neighbours(frame("id", queries), frame("donor", donors), "xyz", "donor", 5, few_donors)
+
+
 @pytest.mark.parametrize(("few_donors", "max_cells"), [(False, 1_000), (False, 2), (True, 1_000)])
-def test_join_is_exact_across_cells_lanes_and_slabs(table, monkeypatch, capsys, few_donors, max_cells):
+def test_join_is_exact_across_cells_lanes_and_subcells(table, monkeypatch, capsys, few_donors, max_cells):
     for name, value in {"CELL_DONORS": 100, "CELL_QUERIES": 40, "MIN_SAMPLE": 200, "SAMPLES_PER_CELL": 8}.items():
         monkeypatch.setattr(neighbours, name, value)
     monkeypatch.setattr(neighbours, "MAX_CELLS", max_cells)
@@ -59,18 +67,24 @@ def test_join_is_exact_across_cells_lanes_and_slabs(table, monkeypatch, capsys,
 
     monkeypatch.setattr(neighbours._Search, "index", index_if_bounded)
 
-    def frame(key, points):
-        rows = ((index, *(None if np.isnan(v) else v for v in point)) for index, point in enumerate(points))
-        return table(f"{key} bigint, x double, y double, z double", *rows)
-
     donors, queries = cloud(1, 3_000), np.vstack([cloud(2, 300), [[9e9, 0, 0], [np.nan] * 3]])
-    found = neighbours.nearest_neighbours(frame("id", queries), frame("donor", donors), "xyz", "donor", 5, few_donors)
+    found = join(table, queries, donors, few_donors)
     expected = {index: own for index, own in enumerate(brute_force(queries, donors, 5)) if own}
     assert {row.id: [near.donor for near in row.neighbours] for row in found.collect()} == expected
     found.select("*").explain("formatted")
     assert capsys.readouterr().out.count(") Exchange") == (0 if few_donors else 3)
 
 
+def test_visits_per_query_stay_flat_as_the_donors_outgrow_the_map(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_DONORS", 64)
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    monkeypatch.setattr(neighbours, "_answered", lambda visits, *_: visits.count() / 200)
+    random = np.random.default_rng(4)
+    fewer, more = (join(table, random.random((200, 3)), random.random((donors, 3))) for donors in (8_000, 64_000))
+    # The larger table has a thousand subcells and more.
+    assert more < min(1.5 * fewer, 12)
+
+
 @pytest.mark.parametrize("few_donors", [False, True])
 def test_join_with_too_few_donors_or_none(table, few_donors):
     queries, donors = table("id int, x double", (1, 0.0)), table("donor int, x double", (7, 5.0), (8, 1.0))
