@@ -7,8 +7,10 @@ to 2n + 1 otherwise, for as long as that node exists.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import Any, NamedTuple
@@ -22,14 +24,16 @@ from pyspark.sql.types import StructType
 from tasador.functions.literals import quoted
 from tasador.functions.numbers import finite, to_price
 from tasador.market import FEATURES
-from tasador.models.ensembles import Ensemble, add_tree_sums
-from tasador.models.tree_scoring import MODEL_INDEX, TREE_SUM, TreeScorer
+from tasador.models.tree_arrays import MODEL_INDEX
+from tasador.models.tree_scoring import TREE_SUM, TreeScorer
 from tasador.operators.frames import local_table, require, union_all
 from tasador.session import run_together
 from tasador.sources import schemas
 from tasador.sources.tables import Tables
 from tasador.steps import Step, UnreadableModel
 
+log = logging.getLogger(__name__)
+
 LINEAR, FOREST, BOOSTED = "linear", "forest", "boosted"
 TABLES = {"saved_models": schemas.SAVED_MODELS, "model_terms": schemas.MODEL_TERMS, "model_nodes": schemas.MODEL_NODES}
 
@@ -57,14 +61,12 @@ def _bounded(table: DataFrame, max_terms: int) -> list[Row]:
 class ModelSet(Step):
     """Models over the same features. As a step, it gives every row one result per model; see :meth:`score`.
 
-    The trees of a stored model are rows of ``nodes``. Those of a newly trained one are still with MLlib, in
-    ``ensembles``, and become rows only when the model is saved.
+    Their trees are rows of ``nodes``, which may be a table of any size.
     """
 
     features: Sequence[str]
     models: Sequence[PriceModel]
     nodes: DataFrame | None = None
-    ensembles: Mapping[str, Ensemble] = field(default_factory=dict)
 
     @classmethod
     def read(cls, tables: Tables, features: Sequence[str] = FEATURES, max_terms: int = 1_000_000) -> ModelSet:
@@ -85,12 +87,17 @@ class ModelSet(Step):
                 model.weights[term.feature], model.fills[term.feature] = term.weight, term.fill_value
         return cls(features, [models[name] for name in sorted(models)], nodes)
 
+    @classmethod
+    def untrained(cls, name: str, features: Sequence[str]) -> ModelSet:
+        """What stands in for a model that had no rows to learn from: all its scores are null."""
+        log.warning("There are no rows to fit %s on, so it estimates nothing.", name)
+        return cls(features, [PriceModel(name, LINEAR, math.nan, deployed=True)])
+
     @classmethod
     def merged(cls, sets: Sequence[ModelSet]) -> ModelSet:
         nodes = [own.nodes for own in sets if own.nodes is not None]
         models = [model for own in sets for model in own.models]
-        ensembles = {name: ensemble for own in sets for name, ensemble in own.ensembles.items()}
-        return cls(sets[0].features, models, union_all(nodes) if nodes else None, ensembles)
+        return cls(sets[0].features, models, union_all(nodes) if nodes else None)
 
     def as_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three tables that :meth:`read` loads, by name."""
@@ -101,13 +108,10 @@ class ModelSet(Step):
             for model in self.models
             for feature in dict.fromkeys([*self.features, *model.weights])
         ]
-        stored = local_table(spark, [], schemas.MODEL_NODES) if self.nodes is None else self.nodes
-        grown = run_together(spark, [partial(own.nodes, self.features) for own in self.ensembles.values()])
-        named = (nodes.withColumn("model", F.lit(name)) for name, nodes in zip(self.ensembles, grown))
         return {
             "saved_models": local_table(spark, saved, schemas.SAVED_MODELS),
             "model_terms": local_table(spark, terms, schemas.MODEL_TERMS),
-            "model_nodes": union_all([stored, *named]),
+            "model_nodes": local_table(spark, [], schemas.MODEL_NODES) if self.nodes is None else self.nodes,
         }
 
     def save_state(self, spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -124,12 +128,11 @@ class ModelSet(Step):
         return [model.name for model in self.models]
 
     def with_models(self, models: Iterable[PriceModel]) -> ModelSet:
-        return ModelSet(self.features, list(models), self.nodes, self.ensembles)
+        return ModelSet(self.features, list(models), self.nodes)
 
     def only(self, names: Collection[str]) -> ModelSet:
         nodes = None if self.nodes is None else self.nodes.where(F.col("model").isin(list(names)))
-        ensembles = {name: own for name, own in self.ensembles.items() if name in names}
-        return ModelSet(self.features, [model for model in self.models if model.name in names], nodes, ensembles)
+        return ModelSet(self.features, [model for model in self.models if model.name in names], nodes)
 
     def deployed(self) -> ModelSet:
         return self.only([model.name for model in self.models if model.deployed])
@@ -159,12 +162,12 @@ class ModelSet(Step):
             .join(F.broadcast(fills), ["model", "feature"], "left")
             .withColumn("position", position)
             .selectExpr(
-                MODEL_INDEX, "tree", "node", "node_value",
+                MODEL_INDEX, "bigint(tree) AS tree", "bigint(node) AS node", "node_value",
                 "int(coalesce(position, 0)) AS position",
                 f"if(position > 0, threshold, {fixed_way}) AS threshold",
             )
         )
-        return TreeScorer(numbered, len(self.models))
+        return TreeScorer(numbered)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Score each row with the model named in its ``model`` column.
@@ -180,8 +183,6 @@ class ModelSet(Step):
             rows = rows.withColumn(TREE_SUM, F.lit(0.0))
         else:
             rows = self._trees.add_sums(rows, self.features)
-        if self.ensembles:
-            rows = add_tree_sums(rows, self.ensembles, self.features)
         in_pesos = F.when(F.col("_log_target"), to_price("prediction")).otherwise(F.col("prediction"))
         return (
             # Exploding one value keeps the optimizer from copying the whole sum into every later filter.

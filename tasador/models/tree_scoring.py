@@ -1,128 +1,212 @@
-"""Adding up the trees of a stored node table for many rows. Training never comes here; MLlib scores its own trees.
+"""Adding up the trees of a node table for many rows, however large the trees are.
 
-Few nodes are broadcast, and scoring needs no shuffle. Otherwise blocks of rows meet chunks of trees in a cogroup,
-so neither side has to fit in one place.
+Small models are broadcast whole, and scoring them needs no shuffle. Of a large one only the crown is: the top levels
+of its trees. The subtrees below are dealt into buckets. A row walks the crown where it is, and then visits only the
+buckets of the subtrees that it has reached. Subtrees that are still too large are cut again in the same way, so no
+task ever needs a whole tree.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
-from tasador.storage import checkpoint
+from tasador.models.tree_arrays import MODEL_INDEX, Trees, feature_matrix
+from tasador.operators.frames import union_all
+from tasador.operators.joins import LANE, in_lanes
+from tasador.storage import observed, staged
 
-MODEL_INDEX = "_model_index"
 TREE_SUM = "_tree_sum"
 
+# The crown holds every root, and beyond them as many nodes as fit this limit.
 BROADCAST_NODES = 1_000_000
-CHUNK_NODES = 500_000
-BLOCK_ROWS = 250_000
-WALKS_AT_ONCE = 65_536
+MAX_TREES = 1_000_000
+# No subtree has more nodes than this, and a bucket has about as many.
+BUCKET_NODES = 250_000
+# A bucket with more visits than this is copied to several tasks.
+LANE_VISITS = 100_000
+TREES_PER_VISIT = 16
 
+_EXITS = "trees array<bigint>, roots array<bigint>"
 
-class _Trees(NamedTuple):
-    """Nodes as parallel arrays. A node without a left or right child has itself in that place."""
 
-    position: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    children: np.ndarray
-    roots: np.ndarray
-    root_model: np.ndarray
+class _Buckets(NamedTuple):
+    """The buckets of one model, from the ``first``, and about how many ``visits`` a row pays them in all.
+
+    Subtrees are dealt by their tree, and those of trees that outgrow a bucket also by their root.
+    """
+
+    first: int = 0
+    by_tree: int = 1
+    by_root: int = 1
+    visits: int = 0
 
     @classmethod
-    def of(cls, nodes: pa.Table) -> _Trees:
-        nodes = nodes.sort_by([(name, "ascending") for name in (MODEL_INDEX, "tree", "node")])
-        names = (MODEL_INDEX, "tree", "node", "position", "threshold", "node_value")
-        model, tree, node, position, threshold, value = (nodes.column(name).to_numpy() for name in names)
-        # Node numbers are replaced by their rank, so that tree and node together fit in one sortable integer.
-        tree_number = np.cumsum((np.diff(model, prepend=-1) != 0) | (np.diff(tree, prepend=tree[:1]) != 0))
-        numbers, rank = np.unique(np.concatenate([node, node // 2]), return_inverse=True)
-        own, above = tree_number * len(numbers) + rank.reshape(2, -1)
-        parent = np.minimum(np.searchsorted(own, above), len(own) - 1)
-        linked = np.flatnonzero((own[parent] == above) & (node > 1))
-        children = np.arange(len(node)).repeat(2)
-        children[2 * parent[linked] + node[linked] % 2] = linked
-        return cls(position, threshold, value, children, np.flatnonzero(node == 1), model[node == 1])
-
-    def sums(self, model: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """For each row, the sum over its model's trees of the last node that it reaches."""
-        cells = np.column_stack([np.zeros(len(model)), *columns]).ravel()
-        totals = np.zeros(len(model))
-        for index in np.intersect1d(model, self.root_model):
-            roots, rows = self.roots[self.root_model == index], np.flatnonzero(model == index)
-            for some in np.array_split(roots, min(math.ceil(len(rows) * len(roots) / WALKS_AT_ONCE), len(roots))):
-                at, before = some[:, None].repeat(len(rows), axis=1), None
-                while not np.array_equal(at, before):
-                    left = cells.take(rows * (len(columns) + 1) + self.position.take(at)) <= self.threshold.take(at)
-                    at, before = self.children.take(2 * at + ~left), at
-                totals[rows] += self.value.take(at).sum(axis=0)
-        return totals
-
-
-def _sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy(MODEL_INDEX).count().collect())
+    def planned(cls, first: int, trees: int, nodes: int) -> _Buckets:
+        by_tree = min(math.ceil(nodes / BUCKET_NODES), trees)
+        visits = by_tree * math.ceil(trees / by_tree / TREES_PER_VISIT)
+        return cls(first, by_tree, math.ceil(nodes / BUCKET_NODES / by_tree), visits)
+
+    @property
+    def end(self) -> int:
+        return self.first + self.by_tree * self.by_root
+
+    def of(self, tree: Column, root: Column) -> Column:
+        return self.first + F.pmod(tree, self.by_tree) * self.by_root + F.pmod(F.hash(root), self.by_root)
+
+
+def _walk_crown(
+    trees: Trees, model: np.ndarray, matrix: np.ndarray, buckets: Mapping[int, _Buckets]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk each row through the trees of its model. Yields some rows, and their last nodes in trees of one bucket."""
+    all_roots = np.flatnonzero(trees.node == 1)
+    for index in np.intersect1d(model, trees.model[all_roots]):
+        roots, rows = all_roots[trees.model[all_roots] == index], np.flatnonzero(model == index)
+        _, by_tree, by_root, _ = buckets.get(index, _Buckets())
+        groups = trees.tree[roots] % by_tree
+        for alike in (roots[groups == group] for group in np.unique(groups)):
+            for some in np.array_split(alike, len(alike) if by_root > 1 else math.ceil(len(alike) / TREES_PER_VISIT)):
+                yield rows, trees.walk(some[:, None].repeat(len(rows), axis=1), rows, matrix).T
+
+
+def _with_exits(rows: pa.Table | pa.RecordBatch, row: np.ndarray, trees: Trees, at: np.ndarray):
+    """Add the ``trees`` and ``roots`` of the nodes ``at`` which rows go on, given in the order of their ``row``."""
+    offsets = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
+    for name, values in (("trees", trees.tree), ("roots", trees.node)):
+        rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values[at]))
+    return rows
+
+
+def _walk_subtrees(visits: pa.Table, nodes: pa.Table, values: Sequence[str], bottom: int | None) -> pa.Table:
+    """Each visit's ``value`` in the subtrees where it ends, and its exits from those that go on below ``bottom``."""
+    trees, row = Trees.of(nodes), pc.list_parent_indices(visits["trees"]).to_numpy()
+    start = trees.find(*(pc.list_flatten(visits[name]).to_numpy() for name in ("trees", "roots")))
+    at = trees.walk(start, row, feature_matrix(visits.select(values).columns))
+    ends = np.ones(len(at), bool) if bottom is None else trees.node[at] < 2**bottom
+    total = pa.array(np.bincount(row[ends], trees.value[at[ends]], visits.num_rows), pa.float64())
+    if bottom is None:
+        return visits.select(["_row"]).append_column("value", total)
+    walked = _with_exits(visits.select(["_row", MODEL_INDEX, *values]), row[~ends], trees, at[~ends])
+    return walked.append_column("value", total)
 
 
 class TreeScorer:
     """Scores nodes whose ``position`` counts the features from 1, position 0 being a constant 0."""
 
-    def __init__(self, nodes: DataFrame, models: int):
-        self.nodes, self.models, self.sizes = nodes, models, _sizes(nodes)
-        few = 0 < sum(self.sizes.values()) <= BROADCAST_NODES
-        self.shared = nodes.sparkSession.sparkContext.broadcast(tuple(_Trees.of(nodes.toArrow()))) if few else None
+    def __init__(self, nodes: DataFrame):
+        nodes = nodes.where("node > 0").withColumn("depth", F.expr("length(bin(node)) - 1"))
+        levels = nodes.groupBy(MODEL_INDEX, "tree", "depth").count().groupBy(MODEL_INDEX, "depth")
+        levels = levels.agg(F.sum("count").alias("nodes"), F.max("count").alias("widest")).toArrow().to_pandas()
+        self.trees = levels[levels.depth == 0].set_index(MODEL_INDEX).nodes
+        if self.trees.sum() > MAX_TREES:
+            raise ValueError(f"At most {MAX_TREES} trees can be scored at once.")
+
+        # The smallest models are taken whole, as long as they leave some of the broadcast to the crowns of the others.
+        sizes = levels.groupby(MODEL_INDEX).nodes.sum().sort_values()
+        limit = BROADCAST_NODES if sizes.sum() <= BROADCAST_NODES else 0.95 * BROADCAST_NODES
+        self.buckets, first = {}, 0
+        for model, size in sizes[sizes.cumsum() > limit].items():
+            self.buckets[model] = _Buckets.planned(first, int(self.trees.get(model, 1)), size)
+            first = self.buckets[model].end
+        deep_levels = levels[levels[MODEL_INDEX].isin(list(self.buckets))].groupby("depth")
+        self.widest, crowns = deep_levels.widest.max().to_dict(), deep_levels.nodes.sum().cumsum()
+        self.depth = max(crowns[crowns <= BROADCAST_NODES - limit].index.tolist(), default=0)
+
+        is_large = F.col(MODEL_INDEX).isin(list(self.buckets))
+        self.deep = nodes.where(is_large)
+        if len(self.trees):
+            crown = nodes.where(~is_large | (F.col("node") < 2 ** (self.depth + 1))).drop("depth")
+            self.crown = nodes.sparkSession.sparkContext.broadcast(tuple(Trees.of(crown.toArrow())))
 
     def add_sums(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        if not self.sizes:
+        """Add each row's ``TREE_SUM``: over the trees of its model, the values of the last nodes that it reaches."""
+        if not len(self.trees):
             return rows.withColumn(TREE_SUM, F.lit(0.0))
-        return self._by_broadcast(rows, features) if self.shared else self._by_blocks(rows, features)
-
-    def _parts(self, sizes: dict[int, int], part_size: int) -> list[int]:
-        """Per model, into how many parts its rows or nodes must be cut."""
-        return [math.ceil(sizes.get(index, 1) / part_size) for index in range(self.models)]
-
-    def _by_broadcast(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        shared = self.shared
+        crown, buckets, first_exit = self.crown, self.buckets, 2**self.depth
 
         @F.arrow_udf("double")
-        def tree_sum(model: pa.Array, *columns: pa.Array) -> pa.Array:
-            return pa.array(_Trees(*shared.value).sums(model.to_numpy(), [column.to_numpy() for column in columns]))
+        def crown_sum(model: pa.Array, *columns: pa.Array) -> pa.Array:
+            trees, totals = Trees(*crown.value), np.zeros(len(model))
+            values = np.where(np.isin(trees.model, list(buckets)) & (trees.node >= first_exit), 0.0, trees.value)
+            for some, at in _walk_crown(trees, model.to_numpy(), feature_matrix(columns), {}):
+                totals[some] += values[at].sum(axis=1)
+            return pa.array(totals)
 
         # Marked non-deterministic only so that a later filter on the result does not score every row twice.
-        return rows.withColumn(TREE_SUM, tree_sum.asNondeterministic()(MODEL_INDEX, *map(quoted, features)))
-
-    def _by_blocks(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        def partial_sums(block: pa.Table, chunk: pa.Table) -> pa.Table:
-            sums = np.zeros(block.num_rows)
-            if block.num_rows and chunk.num_rows:
-                columns = [block.column(name).to_numpy() for name in features]
-                sums = _Trees.of(chunk).sums(block.column(MODEL_INDEX).to_numpy(), columns)
-            return pa.table({"_row": block.column("_row"), TREE_SUM: sums})
-
-        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        parts = {"_block": self._parts(_sizes(rows), BLOCK_ROWS), "_chunk": self._parts(self.sizes, CHUNK_NODES)}
-        own_parts = {name: F.lit(counts)[F.col(MODEL_INDEX)] for name, counts in parts.items()}
-
-        def dealt(table: DataFrame, by: str, cut_into: str, copied_to: str) -> GroupedData:
-            return (
-                table.withColumn(cut_into, F.pmod(F.hash(by), own_parts[cut_into]))
-                .withColumn(copied_to, F.explode(F.sequence(F.lit(0), own_parts[copied_to] - 1)))
-                .repartition(int(np.dot(*parts.values())), MODEL_INDEX, *parts)
-                .groupBy(MODEL_INDEX, *parts)
-            )
-
-        sums = (
-            dealt(rows.select("_row", MODEL_INDEX, *map(quoted, features)), "_row", "_block", "_chunk")
-            .cogroup(dealt(self.nodes, "tree", "_chunk", "_block"))
-            .applyInArrow(partial_sums, f"_row bigint, {TREE_SUM} double")
-            .groupBy("_row")
-            .agg(F.sum(TREE_SUM).alias(TREE_SUM))
+        in_crown = crown_sum.asNondeterministic()(MODEL_INDEX, *map(quoted, features))
+        if not buckets:
+            return rows.withColumn(TREE_SUM, in_crown)
+
+        goes_deep = F.col(MODEL_INDEX).isin(list(buckets))
+        rows, (walkers,) = observed(rows.withColumn("_row", F.monotonically_increasing_id()), F.count_if(goes_deep))
+        below = self._subtree_sums(rows.where(goes_deep), features, walkers)
+        rows = rows.withColumn(TREE_SUM, in_crown).join(below, "_row", "left")
+        return rows.withColumn(TREE_SUM, F.expr(f"{TREE_SUM} + coalesce(_below, 0)")).drop("_row", "_below")
+
+    def _visits(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """Each row once per bucket that it reaches from the crown, with the ``trees`` and ``roots`` of its subtrees."""
+        crown, buckets, first_exit = self.crown, self.buckets, 2**self.depth
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trees = Trees(*crown.value)
+            for batch in batches:
+                matrix = feature_matrix(batch.select(values).columns)
+                for some, at in _walk_crown(trees, batch[MODEL_INDEX].to_numpy(), matrix, buckets):
+                    goes_on = trees.node[at] >= first_exit
+                    yield _with_exits(batch.take(some), goes_on.nonzero()[0], trees, at[goes_on])
+
+        return rows.mapInArrow(route, f"{rows.schema.toNullable().toDDL()}, {_EXITS}").where("size(trees) > 0")
+
+    def _bottom(self, top: int) -> int | None:
+        """The depth down to which all subtrees from ``top`` are small enough; ``None`` if they are so to their ends."""
+        depths = range(top, max(self.widest) + 1)
+        sizes = accumulate(min(2 ** (depth - top), self.widest.get(depth, 0)) for depth in depths)
+        return next((max(depth - 1, top + 1) for depth, size in zip(depths, sizes) if size > BUCKET_NODES), None)
+
+    def _dealt(self, visits: DataFrame, nodes: DataFrame, top: int, walkers: int) -> list[GroupedData]:
+        """Visits and nodes, grouped by the buckets of their subtrees from the depth ``top``."""
+
+        def bucket(tree: Column, root: Column) -> Column:
+            own = (F.when(F.col(MODEL_INDEX) == model, plan.of(tree, root)) for model, plan in self.buckets.items())
+            return F.coalesce(*own)
+
+        sides = (
+            visits.withColumn("bucket", bucket(F.col("trees")[0], F.col("roots")[0])),
+            nodes.withColumn("bucket", bucket(F.col("tree"), F.expr(f"shiftright(node, depth - {top})"))).drop("depth"),
         )
-        return rows.join(sums, "_row").drop("_row")
+        plans = self.buckets.values()
+        task, tasks = F.col("bucket"), max(plan.end for plan in plans)
+        if walkers * max(plan.visits / plan.by_tree for plan in plans) > LANE_VISITS:
+            sides, task = in_lanes(*sides, ["bucket"], LANE_VISITS), task + F.col(LANE) * tasks
+            tasks += walkers * max(plan.visits for plan in plans) // LANE_VISITS
+        sides = (side.withColumn("task", task.cast("int")).drop("bucket", LANE) for side in sides)
+        return [side.repartitionById(tasks, "task").groupBy("task") for side in sides]
+
+    def _subtree_sums(self, rows: DataFrame, features: Sequence[str], walkers: int) -> DataFrame:
+        """Per ``_row``, what its trees add ``_below`` the crown."""
+        values = [f"_value_{index}" for index in range(len(features))]
+        rows = rows.select("_row", MODEL_INDEX, *map(quoted, features)).toDF("_row", MODEL_INDEX, *values)
+        visits, top, ends = self._visits(rows, values), self.depth, []
+        while True:
+            bottom = self._bottom(top)
+            layer = self.deep.where(F.col("node").between(2**top, 2 ** ((bottom or 62) + 1) - 1))
+            own_visits, own_nodes = self._dealt(visits, layer, top, walkers)
+            walked = own_visits.cogroup(own_nodes).applyInArrow(
+                lambda some, nodes: _walk_subtrees(some, nodes, values, bottom),
+                f"{'_row bigint' if bottom is None else visits.schema.toNullable().toDDL()}, value double",
+            )
+            if bottom is None:
+                return union_all([*ends, walked]).groupBy("_row").agg(F.sum("value").alias("_below"))
+            walked, top = staged(walked), bottom
+            ends.append(walked.select("_row", "value"))
+            visits = walked.select(*rows.columns, F.inline(F.arrays_zip("trees", "roots")))
+            visits = visits.withColumns({name: F.array(name) for name in ("trees", "roots")})
