@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import posixpath
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador import storage
+from tasador import publishing, storage
 from tasador.operators.frames import conform, local_table
 from tasador.operators.ordering import latest
 
@@ -18,28 +18,38 @@ BATCH, PART = "batch", "part"
 SNAPSHOTS, CHANGES = "snapshots", "changes"
 
 
+def _published(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The path of every complete batch in a folder, by number."""
+    return {int(name.removeprefix(f"{BATCH}=")): path for name, path in publishing.published(spark, folder).items()}
+
+
+def _with_batch(spark: SparkSession, schema: str, paths: Collection[str]) -> DataFrame:
+    """The rows of some batches or parts of them, each with the ``batch`` number in its file's path."""
+    if not paths:
+        return local_table(spark, [], f"{schema}, {BATCH} bigint")
+    number = F.regexp_extract("_metadata.file_path", rf".*{BATCH}=(\d+)/", 1).cast("bigint")
+    return spark.read.schema(schema).parquet(*paths).withColumn(BATCH, number)
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """Rows under ``<folder>/batch=<number>``: a partitioned table that any Parquet reader can open."""
+    """Rows in batches. Where renames are atomic, ``folder`` is a partitioned table that any Parquet reader can open."""
 
     spark: SparkSession
     folder: str
     schema: str
 
     def batches(self) -> list[int]:
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in storage.list_names(self.spark, self.folder))
+        return sorted(_published(self.spark, self.folder))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless one with its number is there already."""
-        storage.publish_once(self.spark, self.folder, f"{BATCH}={batch}", conform(rows, self.schema).write.parquet)
+        publishing.publish_once(self.spark, self.folder, f"{BATCH}={batch}", conform(rows, self.schema).write.parquet)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch`` number."""
-        schema = f"{self.schema}, {BATCH} bigint"
-        if not batches:
-            return local_table(self.spark, [], schema)
-        paths = (f"{self.folder}/{BATCH}={batch}" for batch in batches)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        paths = _published(self.spark, self.folder)
+        return _with_batch(self.spark, self.schema, [paths[batch] for batch in batches])
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop(BATCH)
@@ -71,14 +81,16 @@ class KeyedTable:
         if storage.matching(self.spark, self.folder, f"*/{BATCH}={{0,1}}/*.parquet"):
             raise ValueError(f"The keyed table in {self.folder} is not in parts; export it and seed a new one.")
 
-    def _path(self, kind: str, batch: int, part: int) -> str:
-        return f"{self.folder}/{kind}/{BATCH}={batch}/{PART}={part}"
-
-    def _batches(self, kind: str) -> dict[int, list[int]]:
-        """For each part, the batches in which it has a snapshot, or changes, in order."""
-        paths, found = storage.matching(self.spark, f"{self.folder}/{kind}", f"{BATCH}=*/{PART}=*"), defaultdict(list)
-        for batch, part in sorted(tuple(map(int, re.findall(r"=(-?\d+)", path)[-2:])) for path in paths):
-            found[part].append(batch)
+    def _batches(self, kind: str) -> dict[int, dict[int, str]]:
+        """For each part, the paths of its snapshots, or of its changes, by batch."""
+        folder, found = f"{self.folder}/{kind}", defaultdict(dict)
+        batches = {posixpath.basename(path): (batch, path) for batch, path in _published(self.spark, folder).items()}
+        for parent in {posixpath.dirname(path) for _, path in batches.values()}:
+            for listed in storage.matching(self.spark, parent, f"*{BATCH}=*/{PART}=*"):
+                name, part = listed.split("/")[-2:]
+                if name in batches:
+                    batch, path = batches[name]
+                    found[int(part.removeprefix(f"{PART}="))][batch] = f"{path}/{part}"
         return found
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
@@ -94,21 +106,14 @@ class KeyedTable:
                 storage.make_folder(self.spark, f"{path}/{PART}={part}")
             parts.extend(int(name.removeprefix(f"{PART}=")) for name in storage.list_names(self.spark, path))
 
-        storage.publish_once(self.spark, f"{self.folder}/{kind}", f"{BATCH}={batch}", write)
+        path = publishing.publish_once(self.spark, f"{self.folder}/{kind}", f"{BATCH}={batch}", write)
         for part in parts:
-            self._written.add(self._path(kind, batch, part))
+            self._written.add(f"{path}/{PART}={part}")
         return parts
 
-    def _read(self, kind: str, schema: str, pieces: Collection[tuple[int, int]]) -> DataFrame:
-        schema = f"{schema}, {BATCH} bigint, {PART} bigint"
-        if not pieces:
-            return local_table(self.spark, [], schema).drop(PART)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*(self._path(kind, *piece) for piece in pieces)).drop(PART)
-
     def last_batch(self) -> int | None:
-        paths = storage.matching(self.spark, self.folder, f"{{{SNAPSHOTS},{CHANGES}}}/{BATCH}=*")
-        return max((int(path.rpartition("=")[2]) for path in paths), default=None)
+        folders = (f"{self.folder}/{kind}" for kind in (SNAPSHOTS, CHANGES))
+        return max((batch for folder in folders for batch in _published(self.spark, folder)), default=None)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows`` as batch 0, unless it has been started."""
@@ -125,10 +130,10 @@ class KeyedTable:
         if due:
             self._publish(SNAPSHOTS, self.read(due), batch, even_if_empty=due)
         for part in due:
-            expired = [(SNAPSHOTS, own) for own in stored[SNAPSHOTS][part] if own < newest[part]]
-            expired += [(CHANGES, own) for own in stored[CHANGES][part] if own <= newest[part]]
-            for kind, own in expired:
-                self._written.discard(self.spark, self._path(kind, own, part))
+            expired = [path for own, path in stored[SNAPSHOTS][part].items() if own < newest[part]]
+            expired += [path for own, path in stored[CHANGES][part].items() if own <= newest[part]]
+            for path in expired:
+                self._written.discard(self.spark, path)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that would hold the keys of these rows."""
@@ -139,9 +144,10 @@ class KeyedTable:
         snapshots, changed = self._batches(SNAPSHOTS), self._batches(CHANGES)
         parts = {*snapshots, *changed} if parts is None else parts
         newest = {part: max(snapshots[part], default=-1) for part in parts}
-        pending = [(batch, part) for part in newest for batch in changed[part] if batch > newest[part]]
-        changes = self._read(CHANGES, f"{self.schema}, removed boolean", pending)
-        earlier = self._read(SNAPSHOTS, self.schema, [(batch, part) for part, batch in newest.items() if batch >= 0])
+        pending = [(batch, path) for part in parts for batch, path in changed[part].items() if batch > newest[part]]
+        changes = _with_batch(self.spark, f"{self.schema}, removed boolean", [path for _, path in pending])
+        bases = [snapshots[part][batch] for part, batch in newest.items() if batch >= 0]
+        earlier = _with_batch(self.spark, self.schema, bases)
         untouched = earlier.join(changes.select(*self.keys), list(self.keys), "left_anti")
         current = latest(changes, self.keys, [BATCH]) if len({batch for batch, _ in pending}) > 1 else changes
         current = current.where("removed IS NOT TRUE").select(earlier.columns)

@@ -8,16 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tasador import storage
 from tasador.operators.frames import local_table
-from tasador.session import build_session
+from tasador.publishing import MANIFEST, PROTOCOL_SETTING
+from tasador.session import build_session, preferring
 from tasador.sources.tables import Tables
 from tests.awkward import write_awkward_copy
 
 
-def pytest_addoption(parser) -> None:
-    parser.addoption("--full-grids", action="store_true", help="also run the tree searches at full size, which is slow")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -38,6 +36,14 @@ def pool() -> Iterator[ThreadPoolExecutor]:
     threads.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def object_store(spark, monkeypatch) -> Iterator[None]:
+    """Publishes by manifest, and fails any job that renames a folder all the same."""
+    monkeypatch.delattr(storage, "rename")
+    with preferring(spark, {PROTOCOL_SETTING: MANIFEST}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
