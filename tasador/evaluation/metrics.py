@@ -57,6 +57,12 @@ def measure(scores: DataFrame, keys: Sequence[str], scale: str, *names: str) ->
     return with_errors(scores, scale).groupBy(*keys).agg(*measures(*names))
 
 
+def log_errors(scores: DataFrame, key: str) -> dict[str | int, dict[str, float | None]]:
+    """For a job's summary: the size, RMSE and R² on the log scale for each of the few values of ``key``."""
+    found = measure(scores.select(key, "label", "prediction"), [key], LOG, "n", "rmse", "r2").collect()
+    return {row[key]: {"n": row.n, "rmse": row.rmse, "r2": row.r2} for row in sorted(found)}
+
+
 def on_both_scales(scores: DataFrame) -> DataFrame:
     """All measures per model, dataset and ``scale``, from one scan."""
     both = f"""stack(2, '{LOG}', label, label - prediction, abs(label),

@@ -7,16 +7,19 @@ pass; each setting and fold is then a system of one equation per feature.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tasador.functions.literals import quoted
 from tasador.models.model_set import LINEAR, ModelSet, PriceModel
+from tasador.models.record import FitRecord
 from tasador.models.training import Fit, NotEnoughRows, TrainingSet
+from tasador.steps import Fitter
 
 STRIP_WIDTH = 12
 MAX_SWEEPS = 5_000
@@ -124,11 +127,36 @@ def solve(moments: Moments, alpha: float = 0.0, l1_ratio: float | None = None) -
     return Solution(float(residual @ moments.mean), weights.tolist(), float(objective))
 
 
+def _recorded_moments(data: TrainingSet, folds: int) -> dict[int, Moments]:
+    """:func:`fold_moments`, which decide every linear fit, taken from the record if an earlier run left them there."""
+    record, setting = FitRecord(data, folds), {"family": LINEAR, "folds": folds}
+    if not (entry := record.get(setting)):
+        found = fold_moments(data, folds).items()
+        entry = record.put(setting, moments=[[fold, n, *(own.tolist() for own in rest)] for fold, (n, *rest) in found])
+    return {fold: Moments(n, *map(np.array, parts)) for fold, n, *parts in entry["moments"]}
+
+
 def fit_linear(data: TrainingSet, fits: Sequence[Fit], folds: int = 1) -> ModelSet:
     """The learner for linear models. A setting holds the arguments of :func:`solve`."""
-    by_fold = fold_moments(data, folds)
+    by_fold = (_recorded_moments if data.record else fold_moments)(data, folds)
     models = []
     for fit in fits:
         moments = Moments.pooled([own for fold, own in by_fold.items() if fold != fit.held_out])
         models.append(solve(moments, **fit.setting).as_model(fit.name, data.features))
     return ModelSet(data.features, models)
+
+
+@dataclass(eq=False)
+class Ridge(Fitter):
+    """A ridge model of the log price as the last step of a chain. Without rows, it estimates nothing."""
+
+    features: Sequence[str]
+    alpha: float = 1.0
+    name: str = "ridge"
+
+    def _fit(self, rows: DataFrame) -> ModelSet:
+        try:
+            fitted = fit_linear(TrainingSet(rows, self.features), [Fit(self.name, {"alpha": self.alpha})])
+        except NotEnoughRows:
+            return ModelSet.untrained(self.name, self.features)
+        return fitted.with_models(model._replace(deployed=True) for model in fitted.models)

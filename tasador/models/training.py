@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tasador.functions.literals import quoted
 from tasador.functions.splits import fold_of
 from tasador.market import FEATURES, KEY, LABEL, SEED
 from tasador.models.model_set import ModelSet
+from tasador.operators.frames import fingerprint
 
 Setting = Mapping[str, Any]
 NO_FOLD = -1
@@ -26,8 +28,9 @@ NO_FOLD = -1
 class TrainingSet:
     """Keyed rows whose features and label are all finite.
 
-    Trees are trained on ``partitions`` partitions, by default one per 100,000 rows. Like the seed, that number
-    decides which rows a tree samples; the size of the cluster never does.
+    Boosted trees are trained on ``partitions`` partitions, by default one per 100,000 rows. Like the seed, that number
+    decides which rows MLlib samples; the size of the cluster never does. Finished fits are kept in the ``record``
+    folder, if there is one, and are not repeated by a later run on the same rows.
     """
 
     rows: DataFrame
@@ -35,6 +38,11 @@ class TrainingSet:
     label: str = LABEL
     seed: int = SEED
     partitions: int | None = None
+    record: str | None = None
+
+    @cached_property
+    def fingerprint(self) -> str:
+        return fingerprint(self.with_folds(1))
 
     def with_folds(self, folds: int) -> DataFrame:
         """The key, the features as doubles, ``label`` and ``fold``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -124,6 +125,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a table's columns and rows, whatever their order and files, to tell whether data has changed."""
+    cells = [quoted(name) for name in rows.columns]
+    row_hash = f"xxhash64({', '.join(f'{cell} IS NULL, {cell}' for cell in cells)})"
+    count, total = rows.selectExpr("count(*)", f"sum(CAST({row_hash} AS decimal(28, 0)))").collect()[0]
+    return hashlib.sha256(f"{rows.dtypes} {count} {total}".encode()).hexdigest()
+
+
 def pinned(few_rows: DataFrame) -> DataFrame:
     """Compute a result whose size the query itself bounds, such as a top-k or one row per column, for reuse."""
     return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)

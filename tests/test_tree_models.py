@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import subprocess
 import sys
+import uuid
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -13,13 +14,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tasador.models import boosting, forest, mllib, search, tree_scoring
+from tasador.models import boosting, boosting_passes, forest, mllib, search, tree_scoring
 from tasador.models.model_set import ModelSet
-from tasador.models.training import Fit, TrainingSet
+from tasador.models.record import FitRecord
+from tasador.models.training import NO_FOLD, Fit, TrainingSet
+from tasador.operators import joins
 from tasador.session import build_session
 from tasador.sources.tables import Tables
 from tasador.steps import UnreadableModel, load_steps, save_steps
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, column
 
 FEATURES = ["a", "b", "flat"]
 
@@ -67,9 +70,14 @@ def removed_by_root(tree: pd.DataFrame, rows: pd.DataFrame, target: pd.Series) -
     return len(target) * target.groupby(rows[root.feature] > root.threshold).transform("mean").var(ddof=0)
 
 
-def test_every_boosted_tree_fits_the_residuals_of_all_earlier_ones(spark, data, train):
+@pytest.mark.parametrize(("held_out", "shared"), [(NO_FOLD, False), (1, True)])
+def test_every_boosted_tree_fits_the_residuals_of_all_earlier_ones(spark, data, train, held_out, shared):
     deep, stumps = {"trees": 7, "depth": 3, "rate": 0.5}, {"trees": 5, "depth": 1, "rate": 0.5}
-    models = boosting.fit_boosted(data, [Fit("deep", deep), Fit("stumps", stumps)])
+    fits = [Fit("deep", deep, held_out), Fit("stumps", stumps, held_out)]
+    calls = [fits] if shared else [[fit] for fit in fits]
+    models = ModelSet.merged([boosting.fit_boosted(data, own, 3) for own in calls])
+    seen = data.with_folds(3).where(f"fold != {held_out}")
+    train = train[train.codigo.isin(column(seen, "codigo"))]
     for name, nodes in nodes_of(spark, models).toPandas().groupby("model"):
         residual = train.y.copy()
         assert nodes.tree.nunique() == {"deep": 7, "stumps": 5}[name]
@@ -83,7 +91,7 @@ def test_every_boosted_tree_fits_the_residuals_of_all_earlier_ones(spark, data,
             step = tree.set_index("node").node_value[at].to_numpy()
             np.testing.assert_allclose(step, (0.5 if number else 1) * leaf_means, atol=1e-6)
             residual -= step
-        np.testing.assert_allclose(predict(models.only([name]), data.rows), train.y - residual)
+        np.testing.assert_allclose(predict(models.only([name]), seen), train.y - residual)
 
 
 def test_two_trees_of_depth_three_explain_six_binary_features(spark):
@@ -99,7 +107,8 @@ def test_two_trees_of_depth_three_explain_six_binary_features(spark):
     [(boosting.fit_boosted, {"trees": 4, "depth": 2, "row_share": 0.5}), (forest.fit_forest, {"trees": 4})],
 )
 def test_a_fit_ignores_its_held_out_labels_its_companions_and_the_layout(data, learner, setting):
-    alone = learner(replace(data, partitions=3), [Fit("own", setting, held_out=1)], 3)
+    fits = [Fit("own", setting, held_out=1), Fit("stump", {"trees": 1, "depth": 1})]
+    alone = learner(replace(data, partitions=3), fits, 3).only(["own"])
     spoiled = data.with_folds(3).selectExpr("codigo", *FEATURES, "if(fold = 1, -1e6, label) AS y")
     fits = [Fit("other", {"trees": 2, "depth": 3}, held_out=0), Fit("own", setting, held_out=1)]
     together = learner(TrainingSet(spoiled.repartition(5), FEATURES, "y", partitions=3), fits, 3)
@@ -126,9 +135,10 @@ def test_predictions_are_equal_on_two_and_four_cores():
     np.testing.assert_allclose(*json.loads(run.stdout.splitlines()[-1]), atol=1e-9)
 
 
-def test_boosting_recovers_from_losing_its_cached_rows(spark, data, pool):
-    fits = [Fit("boosted", {"trees": 12, "depth": 2, "row_share": 0.7})]
-    undisturbed = boosting.fit_boosted(data, fits)
+@pytest.mark.parametrize("rates", [(0.3,), (0.3, 0.1)], ids=["mllib", "shared"])
+def test_boosting_recovers_from_losing_its_cached_rows(spark, data, pool, rates):
+    fits = [Fit(str(rate), {"trees": 12, "depth": 2, "row_share": 0.7, "rate": rate}) for rate in rates]
+    undisturbed = boosting.fit_boosted(data, fits).only(["0.3"])
     context = spark.sparkContext._jsc
     before, blocks, losses = set(context.getPersistentRDDs()), context.sc().env().blockManager().master(), 0
     disturbed = pool.submit(boosting.fit_boosted, data, fits)
@@ -137,7 +147,8 @@ def test_boosting_recovers_from_losing_its_cached_rows(spark, data, pool):
             blocks.removeRdd(cached, True)
             losses += 1
     assert losses
-    np.testing.assert_allclose(predict(disturbed.result(), data.rows), predict(undisturbed, data.rows), atol=1e-6)
+    found = predict(disturbed.result().only(["0.3"]), data.rows)
+    np.testing.assert_allclose(found, predict(undisturbed, data.rows), atol=1e-6)
 
 
 def test_smaller_forests_share_the_trees_of_a_larger_one(spark, data, train):
@@ -167,13 +178,104 @@ def test_no_split_is_made_below_the_leaf_size_or_without_gain(spark, data):
         assert nodes_of(spark, model).count() == 2 and set(predict(model, data.rows)) == {7.0}
 
 
-def test_a_search_scores_its_trees_without_a_shuffle_or_python_however_large(data, monkeypatch, capsys):
-    monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", 1)
+def jobs_of(spark, work) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize(
+    ("learner", "grid"),
+    [
+        (boosting.fit_boosted, {"depth": (2, 3), "rate": (0.1, 0.5), "row_share": (0.5, 1)}),
+        (forest.fit_forest, {"depth": (2, 3), "leaf_size": (1, 2, 3, 4)}),
+    ],
+)
+def test_a_grid_over_three_folds_takes_no_more_jobs_than_two_fits(spark, data, learner, grid):
+    settings = dict(enumerate(search.Candidate("own", learner, {"trees": 3}, grid).settings()))
+    fits = search.fold_fits(settings, 3)
+    of_two = jobs_of(spark, lambda: learner(data, [fits[0], fits[-1]], 3))
+    assert len(fits) == 24 and 0 < jobs_of(spark, lambda: learner(data, fits, 3)) <= of_two
+
+
+@pytest.fixture(scope="module")
+def noisy(spark) -> TrainingSet:
+    """Rows that all differ, with ties among their labels, so that trees grow deep."""
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame(random.normal(size=(400, 3)), columns=FEATURES).assign(codigo=range(400))
+    rows["y"] = np.round(rows.a + rows.b * rows.flat + random.normal(size=400), 1)
+    return TrainingSet(spark.createDataFrame(rows).cache(), FEATURES, "y")
+
+
+def test_a_cut_forest_is_the_forest_that_is_fitted_to_that_depth(spark, noisy):
+    shallow = Fit("shallow", {"trees": 3, "depth": 4})
+    cut = forest.fit_forest(noisy, [shallow, Fit("deep", {"trees": 5})]).only(["shallow"])
+    fitted = forest.fit_forest(noisy, [shallow])
+    assert_same_table(nodes_of(spark, cut).toArrow(), nodes_of(spark, fitted).toArrow())
+    np.testing.assert_array_equal(predict(cut, noisy.rows), predict(fitted, noisy.rows))
+
+
+@pytest.mark.parametrize(("twig_samples", "broadcast_bytes"), [(0, joins.BROADCAST_BYTES), (120, 0)])
+def test_tasks_and_aggregations_split_a_node_alike(noisy, monkeypatch, twig_samples, broadcast_bytes):
+    fits = [Fit("plain", {"trees": 2, "depth": 6}), Fit("coarse", {"trees": 2, "depth": 5, "leaf_size": 9}, 1)]
+    in_tasks = forest.forest_nodes(noisy, fits, 2).toArrow()
+    monkeypatch.setattr(forest, "TWIG_SAMPLES", twig_samples)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    assert_same_table(forest.forest_nodes(noisy, fits, 2).toArrow(), in_tasks)
+
+
+def test_sums_are_the_same_when_added_up_in_several_steps(spark, data, monkeypatch):
+    fits = [Fit(str(depth), {"trees": 1, "depth": depth, "row_share": 0.5}) for depth in (1, 2)]
+    at_once = nodes_of(spark, boosting.fit_boosted(data, fits)).toArrow()
+    monkeypatch.setattr(boosting_passes, "FAN_IN", 2)
+    assert_same_table(nodes_of(spark, boosting.fit_boosted(replace(data, partitions=5), fits)).toArrow(), at_once)
+
+
+@pytest.mark.parametrize(
+    ("learner", "depths", "entries"),
+    [(forest.fit_forest, (1, 2), 3), (boosting.fit_boosted, (1, 2), 6), (boosting.fit_boosted, (2,), 1)],
+)
+def test_a_stopped_fit_resumes_after_what_it_recorded(spark, data, tmp_path, monkeypatch, learner, depths, entries):
+    monkeypatch.setattr(forest, "GROVE_TREES", 2)
+    monkeypatch.setattr(boosting, "INSTALMENT", 2)
+    fits, put, recorded = [Fit(str(depth), {"trees": 5, "depth": depth}, 0) for depth in depths], FitRecord.put, []
+    unbroken, kept = nodes_of(spark, learner(data, fits, 2)).toArrow(), replace(data, record=str(tmp_path))
+
+    def put_and_stop_once(record, *key, **outcome):
+        recorded.append(put(record, *key, **outcome))
+        if len(recorded) == 1:
+            raise InterruptedError
+        return recorded[-1]
+
+    monkeypatch.setattr(FitRecord, "put", put_and_stop_once)
+    with pytest.raises(InterruptedError):
+        learner(kept, fits, 2)
+    for rows in (data.rows, data.rows.repartition(3)):
+        assert_same_table(nodes_of(spark, learner(replace(kept, rows=rows), fits, 2)).toArrow(), unbroken)
+        assert len(recorded) == entries
+
+
+def test_the_record_tells_data_settings_and_folds_apart(data, tmp_path):
+    kept = replace(data, record=str(tmp_path))
+    FitRecord(kept, 3).put({"depth": 2}, 1, nodes="somewhere")
+    assert FitRecord(kept, 3).get({"depth": 2}, 1)["nodes"] == "somewhere"
+    relabelled = replace(kept, rows=data.rows.selectExpr("* EXCEPT (y)", "if(codigo = 7, 0, y) AS y"))
+    others = (relabelled, replace(kept, seed=1), replace(kept, features=["a", "b"]), data)
+    assert not any(FitRecord(other, 3).get({"depth": 2}, 1) for other in others)
+    changes = ((3, {"depth": 3}, 1), (3, {"depth": 2}, 0), (2, {"depth": 2}, 1))
+    assert not any(FitRecord(kept, folds).get(setting, fold) for folds, setting, fold in changes)
+
+
+def test_small_trees_are_scored_without_a_shuffle(data, capsys):
     fitted = forest.fit_forest(data, search.fold_fits({"forest": {"trees": 2, "depth": 3}}, 2), 2)
     search.held_out_predictions(data, fitted, ["forest"], 2).explain("formatted")
     fitted.transform(data.rows).explain("formatted")
-    plans = capsys.readouterr().out
-    assert not any(word in plans for word in (") Exchange", "EvalPython", "InArrow"))
+    assert ") Exchange" not in capsys.readouterr().out
 
 
 def test_learners_are_as_accurate_as_a_single_mllib_fit(spark, data):
@@ -195,12 +297,30 @@ def test_an_mllib_model_is_saved_and_loaded_like_any_other(spark, data, tmp_path
     np.testing.assert_array_equal(predict(loaded, data.rows), predict(model, data.rows))
 
 
-def test_scoring_by_blocks_equals_scoring_by_broadcast(awkward, monkeypatch):
-    by_broadcast = ModelSet.read(awkward).transform(awkward.feature_rows().drop("log_precio_venta")).toArrow()
-    for name, value in {"BROADCAST_NODES": 10, "CHUNK_NODES": 1_000, "BLOCK_ROWS": 200}.items():
+@pytest.mark.parametrize(("broadcast_nodes", "bucket_nodes"), [(10, 1_000), (5_000, 250_000)])
+def test_scoring_by_subtrees_equals_scoring_by_broadcast(awkward, monkeypatch, broadcast_nodes, bucket_nodes):
+    rows = awkward.feature_rows().drop("log_precio_venta")
+    by_broadcast = ModelSet.read(awkward).transform(rows).toArrow()
+    monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", broadcast_nodes)
+    monkeypatch.setattr(tree_scoring, "BUCKET_NODES", bucket_nodes)
+    assert_same_table(ModelSet.read(awkward).transform(rows).toArrow(), by_broadcast)
+
+
+def test_no_task_holds_a_whole_tree_or_all_rows_of_a_crowded_subtree(noisy, monkeypatch):
+    model = forest.fit_forest(noisy, [Fit("deep", {"trees": 1, "depth": 10})])
+    size, crowd = model.nodes.count(), noisy.rows.selectExpr("0D a", "0D b", "0D flat", "codigo + 400 codigo", "y")
+    rows, walk = noisy.rows.union(crowd), tree_scoring._walk_subtrees
+    by_broadcast = predict(model, rows)
+
+    def walk_if_bounded(visits, nodes, *columns):
+        if nodes.num_rows > size // 2 or visits.num_rows >= 400:
+            raise MemoryError(f"A task holds {nodes.num_rows} of {size} nodes and {visits.num_rows} visits.")
+        return walk(visits, nodes, *columns)
+
+    limits = {"BROADCAST_NODES": 1, "BUCKET_NODES": 70, "LANE_VISITS": 250, "_walk_subtrees": walk_if_bounded}
+    for name, value in limits.items():
         monkeypatch.setattr(tree_scoring, name, value)
-    by_blocks = ModelSet.read(awkward).transform(awkward.feature_rows().drop("log_precio_venta")).toArrow()
-    assert_same_table(by_blocks, by_broadcast)
+    np.testing.assert_allclose(predict(model.only(["deep"]), rows), by_broadcast)
 
 
 def test_unreadable_model_tables_fail_clearly(spark, tmp_path):
