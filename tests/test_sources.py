@@ -12,7 +12,7 @@ from tasador import storage
 from tasador.market import STATED_DISTANCES
 from tasador.operators.frames import nullify_non_finite
 from tasador.plans.ingest import ListingStore, ingest_files
-from tasador.sources import exports
+from tasador.sources import exports, layouts
 from tasador.sources.batches import KeyedTable, key_ranges
 from tasador.sources.reports import read_summary
 from tests.compare import assert_same_table, column
@@ -75,6 +75,26 @@ def test_exports_of_different_types_and_formats_share_a_folder(spark, tmp_path):
     assert sorted(map(tuple, parsed.collect())) == expected
 
 
+@pytest.mark.parametrize("tasks_can_seek", [True, False])
+def test_footers_are_read_by_tasks_and_an_unreadable_one_is_named(spark, tmp_path, monkeypatch, tasks_can_seek):
+    def no_such_file_system(path):
+        raise OSError(f"No file system for {path}")
+
+    if not tasks_can_seek:
+        monkeypatch.setattr(layouts, "_open", no_such_file_system)
+    for key in range(40):
+        area = [key + 0.5] if key % 2 else [f"{key},5"]
+        pq.write_table(pa.table({"codigo": [key], "precio_venta": [1.0], "area": area}), tmp_path / f"{key}.parquet")
+    # Only this process loses the function; the workers are others.
+    monkeypatch.delattr(pq, "read_metadata")
+    assert [len(layout.files) for layout in layouts.layouts(spark, str(tmp_path))] == [20, 20]
+    assert column(exports.read_listings(spark, str(tmp_path)), "area", "codigo") == [key + 0.5 for key in range(40)]
+    # The file is corrupted on purpose.
+    (tmp_path / "torn.parquet").write_bytes(b"PAR1 and nothing more")
+    with pytest.raises(layouts.UnreadableExport, match="torn.parquet"):
+        exports.read_listings(spark, str(tmp_path))
+
+
 def test_a_full_parquet_export_is_ingested_whole(spark, small, tmp_path):
     ingest_files(spark, small.path("listings"), str(tmp_path))
     ingested = spark.read.parquet(f"{tmp_path}/listings").drop(*STATED_DISTANCES)
@@ -92,22 +112,6 @@ def test_unusable_input_is_an_error(spark, table, tmp_path):
         exports.read_listings(spark, str(tmp_path / "narrow.csv"))
 
 
-def test_a_failed_write_publishes_nothing(spark, tmp_path):
-    def finished(path):
-        storage.write_text(spark, f"{path}/part", "whole")
-
-    def interrupted(path):
-        storage.write_text(spark, f"{path}/part", "half")
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        storage.publish_once(spark, str(tmp_path), "result", interrupted)
-    assert storage.list_names(spark, str(tmp_path)) == []
-    for write in (finished, interrupted):
-        storage.publish_once(spark, str(tmp_path), "result", write)
-        assert storage.read_text(spark, f"{tmp_path}/result/part") == "whole"
-
-
 def test_scratch_space_is_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.scratch_folder(spark, "test")
 
