@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tasador import preparation, storage
 from tasador.operators.joins import Lookup
+from tasador.publishing import resolved
 from tasador.session import run_together
 
 MANIFEST = "steps.json"
@@ -145,10 +146,12 @@ def _import_steps() -> None:
     for module in pkgutil.iter_modules(preparation.__path__, f"{preparation.__name__}."):
         import_module(module.name)
     import_module("tasador.models.model_set")
+    import_module("tasador.models.level_effects")
 
 
 def load_steps(spark: SparkSession, folder: str) -> PipelineModel:
     """Load what :func:`save_steps` wrote. No training data is needed."""
+    folder = resolved(spark, folder)
     if not storage.exists(spark, f"{folder}/{MANIFEST}"):
         raise UnreadableModel(f"No complete model is saved in {folder}: {MANIFEST} is absent.")
     _import_steps()
