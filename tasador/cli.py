@@ -8,12 +8,15 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tasador import market, storage
 from tasador.models.model_set import ModelSet
 from tasador.models.presets import SUITES, preset
-from tasador.plans import flow, ingest, prepare, profile, screen, train
+from tasador.plans import flow, ingest, location, matrix, prepare, profile, screen, train, valuation
+from tasador.plans.market import screen_exports
+from tasador.profiling.correlations import COLLINEAR
+from tasador.publishing import resolved
 from tasador.queries import all_queries
 from tasador.session import build_session
 from tasador.signals.rules import THRESHOLD
@@ -45,6 +48,14 @@ STREAMS = {
 }
 
 
+def _matrix(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sequence[str]]:
+    """A feature matrix and its features, from a Parquet table or from the output folder of a preparation."""
+    source, features = resolved(spark, args.source), market.FEATURES
+    if storage.exists(spark, f"{source}/summary.json"):
+        source, features = f"{source}/table", read_summary(spark, source)["features"]
+    return spark.read.parquet(source), args.features or features
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV or Parquet exports into a typed table, and quarantine bad lines."""
     ingest.ingest_files(spark, args.source, args.output)
@@ -65,6 +76,17 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     REPORTS[args.kind](read_listings(spark, args.source), args.output)
 
 
+def _exports(spark: SparkSession, args: Namespace) -> None:
+    """Report, for each export in a folder, which numbers are absent, missing or unreadable."""
+    profile.folder_report(spark, args.source, args.output)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Report week by week how far captures have moved from the listings."""
+    listings = args.start_from and read_listings(spark, args.start_from)
+    profile.drift_report(spark.read.parquet(args.captures), args.output, listings, args.run_id)
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Prepare listings for modelling, and keep the fitted steps."""
     job, options = PREPARATIONS[args.kind]
@@ -77,14 +99,55 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     load_steps(spark, args.saved).transform(spark.read.parquet(args.source)).write.parquet(args.output)
 
 
+def _select(spark: SparkSession, args: Namespace) -> None:
+    """Drop the sparse, constant and collinear features of a matrix."""
+    rows, features = _matrix(spark, args)
+    matrix.select_features(rows, args.output, features, args.max_missing, args.max_correlation)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a suite on a feature matrix, or on the output folder of a preparation."""
-    source, features = args.source, market.FEATURES
-    if storage.exists(spark, f"{source}/summary.json"):
-        source, features = f"{source}/table", read_summary(spark, source)["features"]
     chosen = {name: value for name in SUITE_OPTIONS if (value := getattr(args, name)) is not None}
-    rows, suite = spark.read.parquet(source), replace(preset(args.kind, args.mode), **chosen)
-    train.train_and_save(rows, suite, args.output, args.features or features, args.seed, args.run_id)
+    (rows, features), suite = _matrix(spark, args), replace(preset(args.kind, args.mode), **chosen)
+    train.train_and_save(rows, suite, args.output, features, args.seed, args.run_id)
+
+
+def _forest(spark: SparkSession, args: Namespace) -> None:
+    """Grow, or go on growing, a forest of unpruned trees, and publish it as model tables."""
+    rows, features = _matrix(spark, args)
+    train.publish_forest(rows, args.output, {"trees": args.trees}, features, args.seed, args.run_id)
+
+
+def _landmarks(spark: SparkSession, args: Namespace) -> None:
+    """Compare price models with and without the distances to points of interest."""
+    landmarks = spark.read.parquet(args.landmarks)
+    location.compare_landmark_models(read_listings(spark, args.source), landmarks, args.output, args.seed)
+
+
+def _levels(spark: SparkSession, args: Namespace) -> None:
+    """Give every place name, age band and property type its own price effect."""
+    location.price_by_levels(read_listings(spark, args.source), args.output, seed=args.seed)
+
+
+def _valuer(spark: SparkSession, args: Namespace) -> None:
+    """Train, cross-validate and save the steps that value a raw listing."""
+    valuation.train_valuer(read_listings(spark, args.source), args.output, args.seed, args.fold_count)
+
+
+def _value(spark: SparkSession, args: Namespace) -> None:
+    """Value a Parquet table of listings, priced or not, with a saved valuer."""
+    valuation.value_listings(spark.read.parquet(args.source), args.saved, args.output)
+
+
+def _yields(spark: SparkSession, args: Namespace) -> None:
+    """Rank each district's listings by gross rental yield."""
+    valuation.rank_rental_yields(read_listings(spark, args.source), args.output, args.seed)
+
+
+def _market(spark: SparkSession, args: Namespace) -> None:
+    """Signal every listing by a model that never saw it, resuming after the finished folds."""
+    settings = {"folds": args.fold_count, "seed": args.seed, "threshold": args.threshold, "run_id": args.run_id}
+    screen_exports(spark, args.source, args.output, **settings)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -142,8 +205,11 @@ OPTIONS = {
     "--export": {"help": "also write the merged listings here as one Parquet table"},
     "--features": {"nargs": "+", "help": "the columns to learn from"},
     "--files-per-batch": {"type": int},
+    "--fold-count": {"type": _fold_count, "default": 5},
     "--folds": {"help": "a table of cross-validation predictions"},
     "--landmarks": {"help": "a table of points of interest, to add the distance to the nearest of each kind"},
+    "--max-correlation": {"type": float, "default": COLLINEAR, "help": "above this, one of two features goes"},
+    "--max-missing": {"type": float, "default": 0.5, "help": "the largest share of gaps that a feature may have"},
     "--min-confidence": {"choices": market.CONFIDENCE_LEVELS, "default": market.MEDIUM},
     "--mode": {"help": "; ".join(f"{name}: {', '.join(modes)}" for name, modes in SUITES.items())},
     "--model": {"help": "the folder of a saved model or of model tables"},
@@ -152,9 +218,10 @@ OPTIONS = {
     "--price-blind": {"action": "store_true", "help": "keep a test listing's own price out of its preparation"},
     "--run-id": {"help": "the name of this run's folder (default: the time)"},
     "--seed": {"type": int, "default": market.SEED},
-    "--start-from": {"help": "the listings that a new store starts with"},
+    "--start-from": {"help": "the listings that a new store or baseline starts with"},
     "--test-share": {"type": float, "default": market.TEST_SHARE},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "the gap that makes a signal, as a fraction"},
+    "--trees": {"type": int, "default": 100},
     "--trim": {"action": argparse.BooleanOptionalAction, "default": True},
     "--tuning-folds": {"type": _fold_count, "help": "folds for the grid search, 0 for none (default: the suite's)"},
 }
@@ -179,11 +246,21 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, in_and_out)
     add(_upsert, ("captures", "store"), ("--start-from", "--export"))
     add(_profile, in_and_out, kinds=REPORTS)
+    add(_exports, in_and_out)
+    add(_drift, ("captures", "output"), ("--start-from", "--run-id"))
     feature_options = ("--price-blind", "--allow-price", "--landmarks")
     add(_prepare, in_and_out, ("--test-share", "--seed", "--trim", *feature_options), PREPARATIONS)
     add(_apply, ("saved", *in_and_out))
+    add(_select, in_and_out, ("--features", "--max-missing", "--max-correlation"))
     suite_options = ("--mode", "--cv-folds", "--tuning-folds", "--partitions")
     add(_train, in_and_out, (*suite_options, "--seed", "--features", "--run-id"), SUITES)
+    add(_forest, in_and_out, ("--trees", "--seed", "--features", "--run-id"))
+    add(_landmarks, ("source", "landmarks", "output"), ("--seed",))
+    add(_levels, in_and_out, ("--seed",))
+    add(_valuer, in_and_out, ("--seed", "--fold-count"))
+    add(_value, ("saved", *in_and_out))
+    add(_yields, in_and_out, ("--seed",))
+    add(_market, in_and_out, ("--seed", "--fold-count", "--threshold", "--run-id"))
     add(_evaluate, in_and_out, ("--folds", "--run-id"))
     add(_screen, ("source", "listings", "output"), ("--model", "--threshold", "--min-confidence", "--run-id"))
     add(_signal, in_and_out, ("--model", "--dates", "--threshold", "--run-id"))

@@ -118,16 +118,28 @@ def prepare_whole_table_untrimmed(spark: SparkSession, sf_dir: str) -> DataFrame
     """The whole-table preparation with every valid listing kept, and missing fees taken from the nearest five."""
     prepared = prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared"), trim=False)
     return prepared.table.select(
-        KEY, PRICE, AREA, FEE, *_prefixed("log", PRICE, AREA, FEE), *ROOMS, "localidad_encoded", "barrio_freq_encoded",
-        *_prefixed("scaled", AREA, FEE),
+        KEY, PRICE, AREA, FEE, *_prefixed("log", PRICE, AREA, FEE), UNIT_PRICE, *ROOMS,
+        "localidad_encoded", "barrio_grouped", "barrio_freq_encoded",
+        *_prefixed("scaled", AREA, FEE, "parqueaderos", UNIT_PRICE, "localidad_encoded"),
     )
 
 
-def whole_table_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The model input of the whole-table preparation: features without the logs, 0 in the gaps, and the log price."""
+def whole_table_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model input of the whole-table preparation: all numbers but price and logs, 0 in the gaps, and the label."""
     return prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared")).matrix
 
 
+def whole_table_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """That model input without the features that repeat a scaled one or are computed from the listing's own price."""
+    return prepare.prepare_whole_table(_listings(spark, sf_dir), scratch_folder(spark, "prepared"), narrow=True).matrix
+
+
+def select_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each feature is kept, or dropped as sparse, constant or collinear; writes the reduced matrix."""
+    rows = Tables(spark, sf_dir).feature_rows()
+    return matrix.select_features(rows, scratch_folder(spark, "selected")).as_table(spark)
+
+
 def prepare_pre_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Strictly valid listings with the features that need no table statistics."""
     return prepare.prepare_pre_split(_listings(spark, sf_dir)).table.select(

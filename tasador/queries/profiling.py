@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasador import market
 from tasador.market import AREA, BARRIO, DISTRICT, FEE, KEY, PRICE, PROFILED_CATEGORIES, PROFILED_NUMBERS
-from tasador.operators.frames import spread
+from tasador.operators.frames import local_table, spread
 from tasador.plans import profile
 from tasador.preparation import validity
 from tasador.preparation.features import AreaRatios
-from tasador.profiling import categories, correlations, numbers, overview, quality, sketches
+from tasador.profiling import categories, correlations, exports, numbers, overview, quality, sketches
 from tasador.session import run_together
 from tasador.sources.tables import Tables
 from tasador.storage import scratch_folder
@@ -36,6 +37,23 @@ def profile_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.quality_report(_listings(spark, sf_dir), scratch_folder(spark, "quality"))["assessment"]
 
 
+def profile_mixed_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the listings, the feed and each CSV export: which numbers are absent, missing or unreadable, and ranges."""
+    tables = Tables(spark, sf_dir)
+    parts = [
+        exports.table_cells(tables.read(name), F.lit(name), local_table(spark, [[name]], "source string"))
+        for name in ("listings", "listing_feed")
+    ]
+    parts.append(exports.line_cells(tables.read("listing_lines"), F.concat(F.lit("file_"), "file_id")))
+    return profile.exports_report(parts, scratch_folder(spark, "exports"))
+
+
+def feed_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Week by week, how far each column of the captures has moved from the stored listings."""
+    tables, output = Tables(spark, sf_dir), scratch_folder(spark, "drift")
+    return profile.drift_report(tables.feed(), output, tables.listings())
+
+
 def column_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing column's role and missing share, and whether it is too sparse to keep."""
     return overview.column_overview(_listings(spark, sf_dir)).drop("data_type")

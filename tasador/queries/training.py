@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.ml import PipelineModel, Predictor, Transformer
@@ -17,14 +18,15 @@ from tasador.models.model_set import TABLES, ModelSet
 from tasador.models.suite import TrainedSuite, train_suite
 from tasador.models.training import Fit, Setting, TrainingSet
 from tasador.operators.frames import local_table, spread
-from tasador.plans import matrix
-from tasador.plans.train import train_and_save
+from tasador.plans import location, matrix
+from tasador.plans.train import publish_forest, train_and_save
 from tasador.preparation.cleaning import complete
 from tasador.preparation.scaling import StandardScaler
+from tasador.publishing import publish_run
 from tasador.sources.reports import report
 from tasador.sources.tables import Tables
 from tasador.steps import Fitted, fit_steps, load_steps, save_steps
-from tasador.storage import new_run, scratch_folder
+from tasador.storage import scratch_folder
 
 RIDGE_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 LASSO_ALPHAS = (0.001, 0.01, 0.1, 1.0)
@@ -81,6 +83,17 @@ def fit_elastic_net(spark: SparkSession, sf_dir: str) -> DataFrame:
     return terms.select("alpha", "l1_ratio", "term", "coefficient", "objective")
 
 
+def landmark_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each valid listing's distances to landmarks, and its log price by ridge models without and with them."""
+    tables, output = Tables(spark, sf_dir), scratch_folder(spark, "landmarks")
+    return location.compare_landmark_models(tables.listings(), tables.read("landmarks"), output).table
+
+
+def wide_category_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each valid listing's log price by a model with an effect per place name, age band and property type."""
+    return location.price_by_levels(Tables(spark, sf_dir).listings(), scratch_folder(spark, "levels")).table
+
+
 def _predictions(rows: DataFrame, regressor: Predictor) -> DataFrame:
     rows = matrix.filled(rows).rows
     model, importances = mllib.fit_regressor(TrainingSet(rows.where(is_train())), regressor)
@@ -145,8 +158,8 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = _rows(spark, sf_dir)
     preparation, prepared = matrix.standardised(rows)
     ridge = linear.fit_linear(TrainingSet(prepared.where(is_train())), [Fit("ridge", {"alpha": 1.0})])
-    folder = new_run(spark, scratch_folder(spark, "models"))
-    save_steps(spark, PipelineModel([*preparation.stages, ridge]), folder)
+    save = partial(save_steps, spark, PipelineModel([*preparation.stages, ridge]))
+    folder = publish_run(spark, scratch_folder(spark, "models"), None, save)
     return load_steps(spark, folder).transform(rows).select(KEY, DATASET, "prediction", "predicted_price")
 
 
@@ -212,6 +225,11 @@ def quick_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _quick_ranking(spark, sf_dir, "baseline")
 
 
+def publish_deep_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nodes of 100 unpruned trees, as published in the tables that the scoring and signal jobs read."""
+    return publish_forest(_rows(spark, sf_dir), scratch_folder(spark, "forest")).read("model_nodes").drop("model")
+
+
 def score_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feature row scored by every stored linear and tree model."""
     tables = Tables(spark, sf_dir)

@@ -10,7 +10,6 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
-from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tasador.session import WIDE_TABLES, preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 _checkpoint_lock = threading.Lock()
 
@@ -66,18 +66,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def without_globs(path: str) -> str:
     """A path that Spark's readers take literally, whatever characters it holds."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
-def parquet_schema(spark: SparkSession, file: str) -> str:
-    """The columns and types in a Parquet file's footer, as text. Fails if the file is not Parquet."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
-    reader = parquet.ParquetFileReader.open(source)
-    try:
-        return reader.getFileMetaData().getSchema().getFields().toString()
-    finally:
-        reader.close()
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files under some paths, to tell whether any has changed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(without_globs, paths)))
+    return "{}-{}".format(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -85,6 +80,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Could not publish {new_path}; is another job writing to it?")
+
+
 class OwnFolders:
     """The folders that their holder has made in this run, which are the only ones that it may remove."""
 
@@ -178,28 +180,3 @@ def observed(
     table = store(rows.observe(watched, *(figure.alias(name) for name, figure in named.items())))
     found = watched.get
     return table, [found[name] for name in named]
-
-
-def new_run(spark: SparkSession, folder: str, run_id: str | None = None) -> str:
-    """The path for one run's outputs under ``folder``. Generated ids sort by start time."""
-    run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{folder}/{run_id}"
-    if exists(spark, path):
-        raise FileExistsError(f"Run {run_id} already exists in {folder}.")
-    return path
-
-
-def publish_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> str:
-    """Have ``write`` produce ``folder/name`` unless it is there already, and return that path.
-
-    The output is written under a hidden name and renamed when complete, so readers and restarts see all of it or
-    nothing. Like Spark's streaming checkpoints, this needs atomic renames and one writer at a time.
-    """
-    path = f"{folder}/{name}"
-    system, target = _locate(spark, path)
-    if not system.exists(target):
-        attempt = f"{folder}/_attempts/{name}-{uuid.uuid4().hex}"
-        write(attempt)
-        if system.exists(target) or not system.rename(_locate(spark, attempt)[1], target):
-            raise OSError(f"Could not publish {path}; is another job writing to it?")
-    return path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,8 @@ import pytest
 from tasador import cli
 from tasador.market import LABEL
 from tasador.models import presets
-from tasador.models.suite import Suite
 from tasador.plans import matrix, prepare, screen
-from tasador.plans.flow import value_unpriced
+from tasador.plans.valuation import value_unpriced
 from tasador.queries import preparing
 from tasador.signals.rules import with_signals
 from tasador.sources.reports import read_summary
@@ -86,7 +86,7 @@ def test_untrimmed_fees_are_the_mean_of_the_five_nearest(spark, small):
     points, known = given[["estrato", "area", "latitud", "longitud", "precio_venta"]], np.isfinite(given.administracion)
     # Fees are moved up before their log is taken, all by the same amount.
     (shift,) = set((found.administracion - given.administracion)[known])
-    assert not known.all()
+    assert not known.all() and len(found.columns) == 18
     for key in given.index[~known]:
         nearest = ((points[known] - points.loc[key]) ** 2).sum(axis=1).nsmallest(5).index
         assert found.administracion[key] - shift == pytest.approx(given.administracion[nearest].mean())
@@ -101,6 +101,20 @@ def test_the_whole_table_matrix_has_no_logs_and_no_gaps(spark, small, tmp_path):
     np.testing.assert_array_equal(written.label, table[LABEL])
 
 
+def test_the_whole_table_matrix_lists_plain_derived_flag_and_scaled_features(spark, small):
+    full, narrow = (
+        query(spark, small.folder).schema["features"].metadata["names"]
+        for query in (preparing.whole_table_feature_matrix, preparing.whole_table_matrix)
+    )
+    plain = "administracion area habitaciones banos parqueaderos estrato latitud longitud".split()
+    derived = "precio_m2 banos_por_area habitaciones_por_area amenities_score localidad_encoded barrio_freq_encoded"
+    scaled = f"area habitaciones banos estrato parqueaderos administracion latitud longitud {derived}".split()
+    assert full[:24] == [*plain, *small.listings().columns[-11:-1], *derived.split()]
+    assert full[-14:] == [f"scaled_{name}" for name in scaled]
+    assert [kind for kind, _ in groupby(name.split("_")[0] for name in full[24:-14])] == ["antiguedad", "tipo"]
+    assert set(full) - set(narrow) == {*scaled, "scaled_precio_m2"}
+
+
 def test_landmark_distances_can_be_features_of_a_saved_preparation(spark, small, tmp_path):
     cli.main(["prepare", "split-aware", small.path("listings"), str(tmp_path), "--landmarks", small.path("landmarks")])
     distances = preparing.landmark_distances(spark, small.folder).toPandas()
@@ -116,10 +130,9 @@ def test_a_home_is_worth_the_same_with_and_without_an_asking_price(spark, small,
     withheld = listings.selectExpr(
         "* EXCEPT (precio_venta)", "if(hash(codigo) % 5 = 0, NULL, precio_venta) AS precio_venta"
     )
-    found = value_unpriced(
-        withheld, str(tmp_path), Suite([presets.ridge()])
-    ).select("codigo", "predicted_price").toPandas()
-    valuer, homes = load_steps(spark, f"{tmp_path}/valuer"), valid.where("hash(codigo) % 5 = 0")
+    found = value_unpriced(withheld, str(tmp_path), candidate=presets.ridge())
+    found = found.selectExpr("codigo", "predicted AS predicted_price").toPandas()
+    valuer, homes = load_steps(spark, f"{tmp_path}/training/valuer"), valid.where("hash(codigo) % 5 = 0")
     priced = valuer.transform(homes).select("codigo", "precio_venta", "predicted_price").toPandas()
     without_column = valuer.transform(homes.drop("precio_venta")).select("codigo", "predicted_price").toPandas()
     for unpriced in (found, without_column):
