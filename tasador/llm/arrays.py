@@ -78,6 +78,16 @@ def _hash_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed(mixed(mixed(head) + tail) + lengths)
 
 
+def hash_middles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of what lies between the first and last eight bytes of each range; zero where nothing does."""
+    chunks = np.maximum(ends - starts - 9, 0) // 8
+    owner = np.repeat(np.arange(len(starts)), chunks)
+    offset = 8 * (np.arange(len(owner)) - np.searchsorted(owner, owner) + 1)
+    hashes = np.zeros(len(starts), np.uint64)
+    np.add.at(hashes, owner, mixed(mixed(eight_bytes(data)[starts[owner] + offset]) + offset.astype(np.uint64)))
+    return hashes
+
+
 class WordIndex:
     """Exact positions in a column of distinct words, for many lookups. Arrow would index it anew for each of them.
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +115,14 @@ def _sample(docs: DataFrame, voted: DataFrame, model: LabelModel, size: int) ->
     return texts.join(drawn, "lot").select("text", "good").distinct()
 
 
+def _at_lowest_loss(learner: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    """On classes that separate almost fully, MLlib's L1 solver can leave its best point; it is then stopped there."""
+    fitted = learner.fit(examples)
+    while (losses := fitted.summary.objectiveHistory)[-1] > 1.01 * min(losses):
+        fitted = learner.fit(examples, {learner.maxIter: int(np.argmin(losses))})
+    return fitted
+
+
 def train_quality_classifier(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
@@ -140,5 +148,5 @@ def train_quality_classifier(
     # A soft label is two weighted examples, one of each class.
     examples = vectors.selectExpr("features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
     learner = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=1.0, maxIter=iterations)
-    fitted = learner.fit(examples.withColumn("weight", F.greatest("weight", F.lit(1e-6))))
+    fitted = _at_lowest_loss(learner, examples.withColumn("weight", F.greatest("weight", F.lit(1e-6))))
     return QualityClassifier(fitted.coefficients.toArray(), fitted.intercept, model)

@@ -3,36 +3,73 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 
-from tasador.llm.arrays import Words, changes, mixed, struct_of
+from tasador.llm.arrays import Words, changes, hash_middles, mixed, struct_of
 
 MEASURES = ("plain", "fluent", "symbolic", "doubled_marks", "capitals", "stutter", "echo", "new_pairs", "sentences")
+# A word weighs one more for every so many bytes, so that junk cannot hide in a few long words.
+LONG_WORD_BYTES = 64
 
 _LOWER, _UPPER, _DIGIT, _STOP, _MARK, _SYMBOL = range(6)
-_KINDS = {_UPPER: string.ascii_uppercase, _DIGIT: string.digits, _STOP: ".!?", _MARK: ",;:'\"()-"}
+_STOPS, _ASCII_MARKS = ".!?؟।", ",;:'\"()-"
 
 
-def _byte_kinds() -> np.ndarray:
-    """Bytes outside ASCII count as lower-case letters, so that no script is taken for symbols."""
-    kinds = np.array([_LOWER if byte > 127 or chr(byte).islower() else _SYMBOL for byte in range(256)], np.uint8)
-    for kind, characters in _KINDS.items():
-        kinds[list(characters.encode())] = kind
-    return kinds
+def _kind(character: str) -> int:
+    """Letters without case, combining marks and joiners count as lower case, so that every script has plain words.
+
+    So does wide punctuation, which stands inside the words of scripts that are written without spaces.
+    """
+    category, is_wide = unicodedata.category(character), unicodedata.east_asian_width(character) in ("W", "F")
+    if category[0] in "LM" or category == "Cf" or (category[0] == "P" and is_wide):
+        return _UPPER if category in ("Lu", "Lt") else _LOWER
+    if category[0] == "N":
+        return _DIGIT
+    if character in _STOPS:
+        return _STOP
+    is_mark = character in _ASCII_MARKS or character.isspace() or (category[0] == "P" and not character.isascii())
+    return _MARK if is_mark else _SYMBOL
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of UTF-8 text, the code point that it is part of and that character's length in bytes."""
+    points, widths, leads = data.astype(np.int32), np.ones(len(data), np.int8), np.flatnonzero(data >= 0xC0)
+    for width, low, high in ((2, 0xC0, 0xDF), (3, 0xE0, 0xEF), (4, 0xF0, 0xF4)):
+        own = np.minimum(leads[(data[leads] >= low) & (data[leads] <= high), None] + np.arange(width), len(data) - 1)
+        bits = data[own] & [0x7F >> width, *[0x3F] * (width - 1)]
+        points[own], widths[own] = np.minimum(bits @ 64 ** np.arange(width)[::-1], 0x10FFFF)[:, None], width
+    return points, widths
 
 
 class WordShapes:
-    """The words of some texts, each described by the kinds of its first two and last two bytes."""
+    """The words of some texts, each with a hash of all its bytes and a shape.
+
+    The shape is the kinds of a word's first two and last two characters. A word with a symbol anywhere in it has the
+    shape of nothing but symbols.
+    """
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words.of(texts, string.whitespace.encode())
-        last = words.ends - 1
-        places = (words.starts, np.minimum(words.starts + 1, last), np.maximum(last - 1, words.starts), last)
-        found = [words.data[place] for place in places]
-        self.first, self.second, self.before_last, self.last = _byte_kinds()[found]
-        self.doubled = (found[2] == found[3]) & (last > words.starts) & (self.last >= _STOP)
+        self.hashes = words.hashes + hash_middles(words.data, words.starts, words.ends)
+        self.sizes = 1 + (words.ends - words.starts) // LONG_WORD_BYTES
+        self.totals = np.maximum(np.bincount(words.rows, self.sizes, len(texts)), 1)
+
+        points, widths = _characters(words.data)
+        seen = np.union1d(np.arange(128), points[widths > 1])
+        table = np.zeros(seen[-1] + 1, np.uint8)
+        table[seen] = [_kind(chr(point)) for point in seen]
+        kinds, first, last = table[points], words.starts, words.ends - 1
+        symbolic = np.zeros(len(first), bool)
+        symbolic[np.searchsorted(first, np.flatnonzero(kinds == _SYMBOL), "right") - 1] = True
+
+        second, before_last = np.minimum(first + widths[first], last), np.maximum(last - widths[last], first)
+        shape = (np.where(symbolic, _SYMBOL, kinds[place]) for place in (first, second, before_last, last))
+        self.first, self.second, self.before_last, self.last = shape
+        self.several = first + widths[first] <= last
+        self.doubled = (points[before_last] == points[last]) & self.several & (kinds[last] >= _STOP)
 
     def _earlier(self, values: np.ndarray, steps: int = 1) -> np.ndarray:
         """The value of the word so many steps back in the same text, or zero."""
@@ -43,51 +80,53 @@ class WordShapes:
         return shifted
 
     def _repeats(self, steps: int) -> np.ndarray:
-        return self.words.hashes == self._earlier(self.words.hashes, steps)
+        return self.hashes == self._earlier(self.hashes, steps)
 
-    def _mean(self, rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        counts = self.words.counts
-        return np.bincount(rows, weights, len(counts)) / np.maximum(counts, 1)
+    def _mean(self, per_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.words.rows, per_word * self.sizes, len(self.totals)) / self.totals
 
     def measures(self) -> pa.StructArray:
         """``n_words``, and for each of ``MEASURES`` the share of a text's words that have that property."""
         words, stutter = self.words, self._repeats(1)
-        capitals = (self.first == _UPPER) & (self.second == _UPPER) & (words.ends - words.starts > 1)
-        ends_well = (self.last <= _DIGIT) | (self.last <= _MARK) & (self.before_last != _SYMBOL) & ~self.doubled
-        plain = (np.minimum(self.first, self.second) <= _UPPER) & (self.first != _SYMBOL) & ends_well & ~capitals
+        capitals = (self.first == _UPPER) & (self.second == _UPPER) & self.several
+        ends_well = (self.last <= _DIGIT) | (self.last <= _MARK) & ~self.doubled
+        plain = (np.minimum(self.first, self.second) <= _UPPER) & ends_well & ~capitals
         properties = {
             "plain": plain,
             "fluent": plain & ~self._earlier(~plain) & ~stutter,
-            "symbolic": (self.first == _SYMBOL) | (self.last == _SYMBOL),
+            "symbolic": self.first == _SYMBOL,
             "doubled_marks": self.doubled,
             "capitals": capitals,
             "stutter": stutter,
             "echo": self._repeats(2),
             "sentences": plain & (self.first == _UPPER) & self._earlier(plain & (self.last == _STOP)) & ~stutter,
         }
-        shares = {name: self._mean(words.rows[marked]) for name, marked in properties.items()}
-        pair_hashes = ((mixed(self._earlier(words.hashes)) + words.hashes) >> 24).view(np.int64)
+        shares = {name: self._mean(marked) for name, marked in properties.items()}
+        pair_hashes = ((mixed(self._earlier(self.hashes)) + self.hashes) >> 24).view(np.int64)
         pairs = np.sort(words.rows << 40 | pair_hashes)
-        shares["new_pairs"] = self._mean(pairs[changes(pairs)] >> 40)
+        new_pairs = np.bincount(pairs[changes(pairs)] >> 40, minlength=len(self.totals))
+        shares["new_pairs"] = new_pairs / np.maximum(words.counts, 1)
         return struct_of(n_words=words.counts, **{name: shares[name] for name in MEASURES})
 
     def _slots(self, bits: int) -> list[np.ndarray]:
         """Three features per word: the word, its shape, and its shape after the previous word's."""
         shape = np.ones(len(self.first), np.uint32)
-        for part in (self.first, self.second, self.before_last, self.last, self.doubled, self._repeats(1)):
+        doubled = self.doubled & (self.last != _SYMBOL)
+        for part in (self.first, self.second, self.before_last, self.last, doubled, self._repeats(1)):
             shape = shape * 8 + part
         outline = 1 + 2 * (6 * self.first + self.last) + self._repeats(2)
         sequence = outline.astype(np.uint64) << 40 | self._earlier(outline).astype(np.uint64) << 32
-        features = (self.words.hashes, mixed(shape.astype(np.uint64)), mixed(sequence))
+        features = (self.hashes, mixed(shape.astype(np.uint64)), mixed(sequence))
         return [(mixed(feature) >> (64 - bits)).view(np.int64) for feature in features]
 
     def hashed(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix of feature counts per word, with 2**``bits`` columns: rows, columns and values, sorted."""
         cells = np.concatenate([self.words.rows << bits | slots for slots in self._slots(bits)])
-        cells, counts = np.unique(cells, return_counts=True)
-        return cells >> bits, cells & (2**bits - 1), counts / self.words.counts[cells >> bits]
+        cells, cell_of = np.unique(cells, return_inverse=True)
+        counts = np.bincount(cell_of, np.resize(self.sizes, len(cell_of)))
+        return cells >> bits, cells & (2**bits - 1), counts / self.totals[cells >> bits]
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The :meth:`hashed` matrix times a vector of weights."""
         per_word = sum(weights[slots] for slots in self._slots(len(weights).bit_length() - 1))
-        return self._mean(self.words.rows, per_word)
+        return self._mean(per_word)

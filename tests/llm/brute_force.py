@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -178,6 +179,31 @@ def text_figures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def word_measures(text: str) -> dict[str, float]:
+    """The shares that the labellers vote on, for texts whose only stops and marks are the usual ones."""
+
+    def is_symbol(character: str) -> bool:
+        return unicodedata.category(character)[0] == "S" or character in "#%&*/@[\\]_{}"
+
+    def is_letter(character: str) -> bool:
+        return unicodedata.category(character)[0] in "LM"
+
+    words, found = spaced_words(text), []
+    folded = [word.encode().lower() for word in words]
+    for at, word in enumerate(words):
+        own = {"symbolic": any(map(is_symbol, word)), "capitals": len(word) > 1 and all(map(str.isupper, word[:2]))}
+        own["doubled_marks"] = word[-2:] == word[-1] * 2 and not (is_letter(word[-1]) or word[-1].isdigit())
+        own["plain"] = any(map(is_letter, word[:2])) and not any(own.values())
+        own["stutter"], own["echo"] = (at >= back and folded[at - back] == folded[at] for back in (1, 2))
+        own["fluent"] = own["plain"] and (at == 0 or found[-1]["plain"]) and not own["stutter"]
+        own["sentences"] = own["fluent"] and word[0].isupper() and at > 0 and words[at - 1][-1] in ".!?"
+        found.append(own)
+    sizes = [1 + len(word) // 64 for word in folded]
+    names = ("plain", "fluent", "symbolic", "doubled_marks", "capitals", "stutter", "echo", "sentences")
+    shares = {name: sum(size * own[name] for size, own in zip(sizes, found)) / (sum(sizes) or 1) for name in names}
+    return {"n_words": len(words), **shares, "new_pairs": len(set(zip([b"", *folded], folded))) / (len(words) or 1)}
+
+
 def leaf(*fields) -> str:
     return sha256("".join("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
 
