@@ -9,6 +9,8 @@ PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 # An exception grants more than its licence does, so it keeps only this share of the licence's restriction.
 WITH_EXCEPTION = 0.75
 
+# The names of SPDX's exceptions say what they are, as in Classpath-exception-2.0 or Linux-syscall-note.
+_EXCEPTION = re.compile(r"\b(exception|note)\b", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[^\s()]+")
 
 
@@ -16,6 +18,18 @@ class ExpressionError(ValueError):
     """The text is not a well-formed licence expression."""
 
 
+def leading_expression(line: str) -> str:
+    """The start of a line up to where a whole expression is followed by anything but an operator, such as a notice."""
+    depth, is_whole = 0, False
+    for token in _TOKEN.finditer(line):
+        is_operator = token[0].upper() in PRECEDENCE
+        if is_whole and not is_operator:
+            return line[: token.start()].strip()
+        depth += (token[0] == "(") - (token[0] == ")")
+        is_whole = depth == 0 and not is_operator
+    return line.strip()
+
+
 def to_postfix(expression: str) -> list[str]:
     """Identifiers and upper-case operators in postfix order, by Dijkstra's shunting-yard algorithm."""
     output, waiting, wants_operand = [], [], True
@@ -58,7 +72,7 @@ def evaluate(postfix: list[str], restriction_of: Callable[[str], float]) -> floa
         if token != "WITH":
             stack.append((max if token == "AND" else min)(value(left), value(right)))
         elif isinstance(left, str) and isinstance(right, str):
-            stack.append(WITH_EXCEPTION * value(left))
+            stack.append((WITH_EXCEPTION if _EXCEPTION.search(right) else 1) * value(left))
         else:
             raise ExpressionError("WITH joins one licence to one exception.")
     return value(stack.pop())

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tasador.llm import corpus
-from tasador.llm.licence_expressions import ExpressionError, evaluate, to_postfix
+from tasador.llm.licence_expressions import ExpressionError, evaluate, leading_expression, to_postfix
 
 # Notice phrases, as lower-case words, and the label of each. The first four are the commonest licence names.
 BASE_PHRASES = {
@@ -39,8 +39,13 @@ PHRASES = {
     "permission is hereby granted free of charge": "mit",
     "creative commons attribution": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
@@ -70,7 +75,7 @@ RESTRICTIONS = {
     "cc-by-nd": 0.9,
     "proprietary": 1.0,
 }
-UNKNOWN = "unknown"
+UNKNOWN, RESERVED = "unknown", "proprietary"
 
 _TAG = "spdx license identifier"
 _TAG_VALUE = re.compile(rb"spdx-license-identifier[ \t]*:([\w.+:() \t-]*)", re.IGNORECASE)
@@ -104,7 +109,7 @@ class _Scanner:
         return self.restrictions.get(label, 1.0)
 
     def _tag(self, value: bytes) -> tuple[dict, set[str]]:
-        expression, labels = value.decode().strip().rstrip(".- \t"), set()
+        expression, labels = leading_expression(value.decode()).rstrip(".- \t"), set()
 
         def restriction_of(identifier: str) -> float:
             labels.add(family := self._family(identifier))
@@ -131,13 +136,14 @@ class _Scanner:
             tagged = [self._tag(value) for value in _TAG_VALUE.findall(text)]
             # An identifier such as CC-BY-4.0 also reads as a phrase, but its expression decides what it weighs.
             in_prose = self._matches(self._spaced(_TAG_VALUE.sub(b" tag ", text))[1])
-        weights = [self._restriction(match["label"]) for match in in_prose if match["label"]]
+        named = {match["label"] for match in in_prose if match["label"]}
+        grants = [*map(self._restriction, named - {RESERVED}), *(tag["restriction"] for tag, _ in tagged)]
         return {
             "n_words": n_words,
             "notices": notices,
             "tags": [tag for tag, _ in tagged],
             "labels": sorted({notice["label"] for notice in notices}.union(*(labels for _, labels in tagged))),
-            "score": max([0.0, *weights, *(tag["restriction"] for tag, _ in tagged)]),
+            "score": max(grants or map(self._restriction, named), default=0.0),
         }
 
 
@@ -149,6 +155,7 @@ def scan_licences(
     Phrases match whole words, whatever the case of A-Z and the ASCII punctuation between them. Returns, for each
     input row: ``doc_id``, ``n_words``, ``notices`` (first word from 0, phrase and label of every match), ``tags``
     (each expression and its restriction), ``labels`` (sorted) and ``score``, the strictest restriction found.
+    "All rights reserved" counts only where no licence is named, since many open licences begin with those words.
 
     Unknown identifiers and malformed expressions are labelled ``unknown`` and restrict fully. Texts without a
     licence, null and empty ones included, score 0, and texts of any length are read whole. Ids may be null or

@@ -16,7 +16,8 @@ PLACES = "transform(notices, notice -> struct(notice.word, notice.label))"
         ("2", "2", 2),
         ("1 OR 4 AND 8", "1 4 8 AND OR", 1),
         ("(1 or 4) and 8", "1 4 OR 8 AND", 8),
-        ("1 AND 8 WITH x OR 7", "1 8 x WITH AND 7 OR", 6),
+        ("1 AND 8 WITH x-exception OR 7", "1 8 x-exception WITH AND 7 OR", 6),
+        ("1 AND 8 WITH x OR 7", "1 8 x WITH AND 7 OR", 7),
         ("((1)) AND 2 AND 3", "1 2 AND 3 AND", 3),
     ],
 )
@@ -43,7 +44,13 @@ def test_notices_and_tags_give_labels_and_the_strictest_restriction(documents):
         "/* SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) AND Apache-2.0 */": (["apache", "bsd", "gpl"], 0.2),
         "<!-- spdx-license-identifier: CC-BY-NC-4.0 OR MIT -->": (["cc-by", "cc-by-nc", "mit"], 0.1),
         "SPDX-License-Identifier: LGPL-2.1 WITH Some-exception\nText": (["lgpl"], 0.375),
-        "SPDX-License-Identifier: MIT\nAll rights reserved.": (["mit", "proprietary"], 1.0),
+        "SPDX-License-Identifier: MIT\nAll rights reserved.": (["mit", "proprietary"], 0.1),
+        "Copyright 2020. All rights reserved.": (["proprietary"], 1.0),
+        "All rights reserved. Redistribution and use in source and binary forms, with": (["bsd", "proprietary"], 0.1),
+        "SPDX-License-Identifier: MIT Copyright 2020 Foo": (["mit"], 0.1),
+        "SPDX-License-Identifier: GPL-3.0 WITH nonsense": (["gpl"], 0.7),
+        "Creative Commons Attribution-Non-Commercial": (["cc-by", "cc-by-nc"], 0.9),
+        "Creative Commons Attribution-NoDerivs": (["cc-by", "cc-by-nd"], 0.9),
         "SPDX-License-Identifier: MIT OR": (["unknown"], 1.0),
         "SPDX-License-Identifier: MITTEN-1.0": (["unknown"], 1.0),
     }
