@@ -13,6 +13,8 @@ MAGIC = b"\x1f\x8b\x08"
 # Deflate copies incompressible data verbatim, so a member may show a nested archive's members. It does so in blocks
 # of at most this size, and a chain of members that runs for longer is therefore a real one.
 STORED_BLOCK = 2**16
+# A member may be a whole file, so its content is handed on in pieces of about this size.
+PIECE_BYTES = 2**22
 
 _READ_BYTES = 2**20
 _FEED_BYTES = 2**14
@@ -32,24 +34,30 @@ class _Reader:
             self.base, self.buffer = offset, self.file.read_at(min(_READ_BYTES, self.size - offset), offset)
         return self.buffer[offset - self.base : offset - self.base + count]
 
-    def member(self, offset: int) -> tuple[bytes, int]:
-        """The content and the end of the member at ``offset``, whose header, signature and checksum must be right."""
-        inflater, content, end = zlib.decompressobj(GZIP), bytearray(), offset
+    def member(self, offset: int) -> Iterator[tuple[bytes, int]]:
+        """The content of the member at ``offset`` in pieces, each with how far the file has been read for it.
+
+        The member's header, signature and checksum must be right. The last piece comes with the member's end.
+        """
+        inflater, head, content, end = zlib.decompressobj(GZIP), b"", bytearray(), offset
         try:
-            while not inflater.eof and end < self.size and self.signature.startswith(content[: len(self.signature)]):
-                piece = self._bytes(end, _FEED_BYTES)
-                content += inflater.decompress(piece)
-                end += len(piece)
+            while not inflater.eof and end < self.size and self.signature.startswith(head):
+                if len(content) >= PIECE_BYTES:
+                    yield bytes(content), end
+                    content.clear()
+                fed = self._bytes(end, _FEED_BYTES)
+                content += (inflated := inflater.decompress(fed))
+                head, end = head + inflated[: len(self.signature) - len(head)], end + len(fed)
         except zlib.error as error:
             raise DamagedArchive(f"The gzip member at byte {offset} is damaged: {error}") from error
-        if not (inflater.eof and content.startswith(self.signature)):
+        if not (inflater.eof and head == self.signature):
             raise DamagedArchive(f"No whole record starts at byte {offset}.")
-        return bytes(content), end - len(inflater.unused_data)
+        yield bytes(content), end - len(inflater.unused_data)
 
     def check_chain(self, offset: int) -> None:
         horizon = min(offset + STORED_BLOCK, self.size)
         while offset < horizon:
-            _, offset = self.member(offset)
+            offset = max(end for _, end in self.member(offset))
 
     def first_member(self, start: int, end: int) -> int | None:
         for base in range(start, end, _FEED_BYTES):
@@ -69,15 +77,15 @@ def members_starting_in(file: pa.NativeFile, start: int, end: int, signature: by
     """The offset and content of each member that starts in [``start``, ``end``), however far it reaches beyond.
 
     A candidate is a place with the gzip magic. It is accepted if it and the members after it decode to content
-    that begins with ``signature``.
+    that begins with ``signature``. A large member comes as several pieces with the same offset.
     """
     reader = _Reader(file, signature)
     offset = reader.first_member(start, end) if start else 0
     if offset is None:
         return
     while offset < end:
-        content, following = reader.member(offset)
-        yield offset, content
+        for content, following in reader.member(offset):
+            yield offset, content
         offset = following
     # The next range would take damage near its start for a false candidate and skip it, so it is reported here.
     reader.check_chain(offset)

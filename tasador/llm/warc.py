@@ -10,9 +10,11 @@ import base64
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tasador import storage
-from tasador.llm.gzip_members import GZIP, members_starting_in
+from tasador.llm.gzip_members import GZIP, DamagedArchive, members_starting_in
 from tasador.operators.joins import join_back
 
 RECORDS = (
@@ -35,7 +37,7 @@ RECORDS = (
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 _BLANK_LINE = b"\r\n\r\n"
-_BATCH_BYTES = 2**23
+_BATCH_BYTES, _HEADER_BYTES = 2**23, 2**9
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
@@ -138,16 +140,28 @@ def _integer(text: str | None) -> int | None:
     return int(text) if text and text.removeprefix("-").isdecimal() and -(2**63) <= int(text) < 2**63 else None
 
 
-def _parse(member: bytes) -> Iterator[dict]:
+def _blocks(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields and block of each record in a gzip member. Only an unfinished record is held back."""
+    pending = bytearray()
+    for piece in pieces:
+        pending += piece
+        while (header_end := pending.find(_BLANK_LINE)) >= 0:
+            fields, block_start = _fields(pending[:header_end]), header_end + len(_BLANK_LINE)
+            block_end = block_start + max(_integer(fields.get("content-length")) or 0, 0)
+            if len(pending) < block_end + len(_BLANK_LINE):
+                break
+            if not pending.startswith(_BLANK_LINE, block_end):
+                raise DamagedArchive(f"Record {fields.get('warc-record-id')} does not have its stated length.")
+            yield fields, bytes(pending[block_start:block_end])
+            del pending[: block_end + len(_BLANK_LINE)]
+    if pending:
+        raise DamagedArchive("A gzip member ends in the middle of a record.")
+
+
+def _parse(pieces: Iterable[bytes]) -> Iterator[dict]:
     """The records of a gzip member: one, unless the archive was compressed as a whole."""
-    start = 0
-    while start < len(member):
-        header_end = member.index(_BLANK_LINE, start)
-        fields, block_start = _fields(member[start:header_end]), header_end + len(_BLANK_LINE)
-        block_end = block_start + max(_integer(fields.get("content-length")) or 0, 0)
-        if not member.startswith(_BLANK_LINE, block_end):
-            raise ValueError(f"Record {fields.get('warc-record-id')} does not have its stated length.")
-        payload, http, start = member[block_start:block_end], b"", block_end + len(_BLANK_LINE)
+    for fields, payload in _blocks(pieces):
+        http = b""
         if fields.get("content-type", "").startswith("application/http"):
             http, _, payload = payload.partition(_BLANK_LINE)
         if fields.get("warc-type") == "revisit":
@@ -173,12 +187,14 @@ def _read_splits(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
         system, path = _locate(split["path"])
         records, held = [], 0
         with system.open_input_file(path) as archive:
-            for offset, member in members_starting_in(archive, split["start"], split["end"], b"WARC/1."):
-                records += [{"file": split["path"], "offset": offset, **record} for record in _parse(member)]
-                held += len(member)
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, held = [], 0
+            members = members_starting_in(archive, split["start"], split["end"], b"WARC/1.")
+            for offset, pieces in groupby(members, itemgetter(0)):
+                for record in _parse(map(itemgetter(1), pieces)):
+                    records.append({"file": split["path"], "offset": offset, **record})
+                    held += _HEADER_BYTES + len(record["payload"] or b"")
+                    if held >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema)
+                        records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
 
@@ -188,8 +204,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**24, payloads
     Files are cut into byte ranges of ``split_bytes`` without an index; each task returns the records that start in
     its range. Size and digest (base32 SHA-1) are computed from the payload, or for a revisit, which has none, taken
     from its headers. ``payloads=False`` leaves that column out. Absent fields are null, no archives give an empty
-    table, and a damaged archive fails the job rather than lose records.
+    table, and a damaged archive, or a folder that :func:`write_warc` did not finish, fails the job.
     """
+    if storage.exists(spark, f"{path}/_attempts") and not storage.exists(spark, f"{path}/_SUCCESS"):
+        raise DamagedArchive(f"The archives in {path} were not written to the end.")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
     splits = files.selectExpr("path", "length", f"explode(sequence(0, length - 1, {split_bytes}L)) AS start")
     splits = splits.selectExpr("path", "start", f"least(start + {split_bytes}L, length) AS end")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tasador.llm.gzip_members import DamagedArchive, members_starting_in
-from tasador.llm.warc import read_warc, write_warc
+from tasador.llm.warc import _parse, read_warc, write_warc
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, prose
 
@@ -54,6 +54,9 @@ def test_pages_survive_the_round_trip_over_many_files_and_ranges(spark, table, t
     assert_rows(read_warc(spark, str(folder), split_bytes=700).select(*RECORD, "payload"), expected)
     with pytest.raises(FileExistsError):
         write_warc(rows, str(folder))
+    (folder / "_SUCCESS").unlink()
+    with pytest.raises(DamagedArchive, match="not written to the end"):
+        read_warc(spark, str(folder))
 
 
 def test_odd_rows(spark, table, tmp_path):
@@ -77,6 +80,15 @@ def test_a_foreign_archive_compressed_as_a_whole(spark, tmp_path):
     assert_rows(found, [("warcinfo", None, b"hi"), ("resource", None, b"hi")])
 
 
+def test_a_large_archive_compressed_as_a_whole_is_read_in_pieces():
+    payloads = [random.Random(seed).randbytes(300_000) for seed in range(40)]
+    archive = b"".join(b"WARC/1.0\r\ncontent-length: 300000\r\n\r\n%s\r\n\r\n" % payload for payload in payloads)
+    pieces = [piece for _, piece in by_ranges(gzip.compress(archive, 1), 10**9)]
+    assert max(map(len, pieces)) < len(archive) / 2 and [record["payload"] for record in _parse(pieces)] == payloads
+    with pytest.raises(DamagedArchive, match="middle of a record"):
+        list(_parse(pieces[:-1]))
+
+
 def test_an_empty_table(spark, table, tmp_path):
     write_warc(table(PAGES), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).isEmpty()
