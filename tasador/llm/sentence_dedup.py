@@ -64,12 +64,14 @@ class SpanRule:
     keywords, would otherwise match only as a whole. It is cut into pieces of at most ``piece_words`` words, which
     count as sentences in further spans. A piece may be a single word, so such a span goes on until it has
     ``min_words``; otherwise common phrases would be cut out of the middle of sentences that are no copies.
+
+    ``None`` switches either addition off, and ``WHOLE_SENTENCES`` has neither.
     """
 
     sentences: int = 3
     min_words: int = 12
-    long_words: int = 25
-    run_on_words: int = 50
+    long_words: int | None = 25
+    run_on_words: int | None = 50
     piece_words: int = 8
 
     def split(self, text: bytes) -> list[bytes]:
@@ -80,7 +82,7 @@ class SpanRule:
         """:meth:`split`, and the places in it where a whole sentence starts or ends."""
         limit, found, edges = self.run_on_words, [], [0]
         for sentence in split_sentences(text):
-            if len(sentence) > 2 * limit and len(sentence.split(None, limit)) > limit:
+            if limit and len(sentence) > 2 * limit and len(sentence.split(None, limit)) > limit:
                 found += split_run_on(sentence, self.piece_words)
             else:
                 found.append(sentence)
@@ -94,12 +96,15 @@ class SpanRule:
         run_start, run_end = edges[: -self.sentences], edges[self.sentences :]
         usual[run_start] = np.minimum(usual[run_start], run_end)
         divided = run_end > usual[run_start]
-        long = np.searchsorted(before, before[:-1] + self.long_words)
+        long = np.searchsorted(before, before[:-1] + self.long_words) if self.long_words else usual
         starts = np.concatenate([start, start[long < usual], run_start[divided]])
         ends = np.concatenate([usual, long[long < usual], run_end[divided]])
         return starts[ends <= len(words)], ends[ends <= len(words)]
 
 
+WHOLE_SENTENCES = SpanRule(long_words=None, run_on_words=None)
+
+
 def _spans_of(docs: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:
     digests, starts, ends = [], [], []
     for text in docs["text"].cast(pa.large_binary()).to_pylist():

@@ -5,9 +5,9 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tasador.llm.sentence_dedup import SpanRule, remove_repeated_sentences, split_sentences
+from tasador.llm.sentence_dedup import WHOLE_SENTENCES, SpanRule, remove_repeated_sentences, split_sentences
 from tests.llm import brute_force
-from tests.llm.corpora import assert_rows, odd_texts
+from tests.llm.corpora import assert_rows, odd_texts, prose
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -90,3 +90,10 @@ def test_odd_rows(odd):
 
 def test_an_empty_table(documents):
     assert remove_repeated_sentences(documents({})).isEmpty()
+
+
+def test_with_whole_sentences_only_runs_of_three_go(documents):
+    long, run_on = (" ".join(prose(seed, 30).replace(".", "").split()[:words]) for seed, words in ((1, 30), (2, 90)))
+    texts = {1: f"A. B. C. {long}. {run_on} one.", 2: f"{long}. A. B. C. Then {run_on} two."}
+    found = remove_repeated_sentences(documents(texts), WHOLE_SENTENCES)
+    assert_rows(found.select("doc_id", "text"), [(1, texts[1]), (2, texts[2].replace("A. B. C. ", ""))])
