@@ -156,9 +156,13 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One row, with all its columns, of each group of :func:`find_near_duplicates`: its earliest document, once."""
+    """One row, with all its columns, of each group of :func:`find_near_duplicates`: its earliest document, once.
+
+    Of rows that are equal in id and text but differ elsewhere, that whose columns sort first as JSON stays.
+    """
     shared = find_near_duplicates(docs, **settings).where("group_size > 1")
     verdicts = shared.groupBy(*KEY).agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("rows"))
     rows, found = corpus.with_findings(docs, verdicts.where("NOT stays OR rows > 1"))
-    listed_again = rows.where(found["stays"]).dropDuplicates([rows.columns[-1]])
-    return rows.where(found.isNull()).union(listed_again).select(corpus.own_columns(docs))
+    own = F.struct(*corpus.own_columns(docs))
+    listed_again = rows.where(found["stays"]).groupBy(found).agg(F.min_by(own, F.to_json(own)).alias("row"))
+    return rows.where(found.isNull()).select(corpus.own_columns(docs)).union(listed_again.select("row.*"))

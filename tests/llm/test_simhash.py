@@ -65,3 +65,10 @@ def test_odd_rows(odd):
 
 def test_an_empty_table(documents):
     assert simhash.find_near_duplicates(documents({})).isEmpty()
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(table, order):
+    rows = [(1, "one text", "a"), (1, "one text", "b"), (2, "one text", "")][::order]
+    kept = simhash.drop_near_duplicates(table("doc_id int, text string, source string", *rows))
+    assert_rows(kept, [(1, "one text", "a")])
