@@ -25,14 +25,12 @@ from tasador.llm import corpus
 from tasador.llm.arrays import WordIndex, raw_bytes, slice_bounds
 from tasador.llm.corpus import KEY, KEY_SCHEMA, settled, whole_text
 from tasador.operators.joins import row_bytes
-from tasador.session import preferring
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKENS = "doc_id long, ids array<int>"
 
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 _IDS_AT_ONCE = 2**18
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_ONCE)}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -88,8 +86,9 @@ def _offsets(lists: pa.ListArray) -> np.ndarray:
 def _ids_by_position(words: pa.ListArray, rare_ids: pa.ListArray, common: WordIndex, ids: pa.ListArray) -> pa.ListArray:
     """Each text's ids: its words joined to the common ones, with its rare words' ids, in order, in the gaps."""
     entry, rare = common.find(words.flatten()), rare_ids.flatten().cast(ids.type)
-    entry[entry < 0] = len(ids) + np.arange(len(rare))
-    per_word = pa.concat_arrays([ids, rare]).take(entry)
+    is_common = entry >= 0
+    place = np.where(is_common, len(rare) + np.cumsum(is_common), np.cumsum(~is_common)) - 1
+    per_word = pa.concat_arrays([rare, ids.take(entry[is_common])]).take(place)
     return pa.ListArray.from_arrays(_offsets(per_word)[_offsets(words)], per_word.flatten())
 
 
@@ -151,20 +150,19 @@ class WordTable:
             .groupBy(*KEY)
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
         )
-        with preferring(rows.sparkSession, _SMALL_BATCHES):
-            # Its small files say little about this table's size in memory, so it is never to be broadcast.
-            return rows.join(settled(found).hint("merge"), list(KEY), "left")
+        # Its small files say little about this table's size in memory, so it is never to be broadcast.
+        return rows.join(settled(found).hint("merge"), list(KEY), "left")
 
     def encode(self, docs: DataFrame, then: Callable[[Batches], Batches] = iter, schema: str = TOKENS) -> DataFrame:
         """``doc_id`` and token ``ids`` of each row of the table's corpus, or of a part of it.
 
         The ids are those that the ``tokenizers`` library gives for the whole text, without added special tokens,
-        truncation or padding. Null, empty and blank texts have none. Ids of documents may be null or repeated,
-        other columns are ignored, and an empty table gives an empty one.
+        truncation or padding. Null, empty and blank texts have none, and texts and words of any length are encoded
+        whole. Ids may be null or repeated, other columns are ignored, and an empty table gives an empty one.
 
         ``then`` turns those rows into rows of ``schema`` in the same task, which saves passing the ids to and fro.
         """
-        common = self.common
+        common, docs = self.common, corpus.in_small_batches(docs)
 
         def join_ids(batches: Batches) -> Batches:
             index = WordIndex(common.value["word"])

@@ -28,6 +28,7 @@ from tasador.storage import staged
 KEY = ("doc_order", "text_hash")
 KEY_SCHEMA = "doc_order long, text_hash long"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 _LEAN = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -67,6 +68,16 @@ def in_fixed_batches(docs: DataFrame) -> DataFrame:
     return keyed(docs).sortWithinPartitions(*KEY)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session pass rows to Python a few megabytes at a time from now on, unless it has chosen otherwise.
+
+    Workers outlive their tasks and keep the memory of their largest batch, which is many times that batch's text.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

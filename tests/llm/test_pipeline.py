@@ -41,6 +41,9 @@ def test_each_stage_takes_out_its_own_cases_from_odd_rows(spark, odd, table, fol
     assert_rows(result.selectExpr("doc_id", "n_tokens = size(ids) AND n_tokens > 0"), [(doc, True) for doc in ids])
     assert result.where("doc_id = 4").first().decoded == "one</w>"
     assert sorted(corpus_pipeline.run(spark, folder, f"{folder}/stages").inputFiles()) == sorted(result.inputFiles())
+    docs.limit(1).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other settings or data"):
+        corpus_pipeline.run(spark, folder, f"{folder}/stages")
 
 
 @pytest.mark.parametrize(
