@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null, empty and blank texts go in the first stage, repeated rows become one
-in the third, ids may be null, and an empty table passes through as one. See ``tasador.llm.corpus`` for the rest.
+in the third, ids may be null, texts of any length are read whole, and an empty table passes through as one. See
+``tasador.llm.corpus`` for the rest.
 """
 
 from __future__ import annotations
@@ -13,24 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.llm import bpe
+from tasador.llm.corpus import in_small_batches
 from tasador.llm.decontamination import drop_contaminated
 from tasador.llm.line_dedup import drop_repeated_lines
 from tasador.llm.quality_classifier import train_quality_classifier
 from tasador.llm.simhash import drop_near_duplicates
 from tasador.operators.frames import spread
+from tasador.publishing import insist_on, publish_once
 from tasador.sources.tables import Tables
-from tasador.storage import publish_once, scratch_folder
+from tasador.storage import files_digest, scratch_folder
+
+
+def _ready(docs: DataFrame) -> DataFrame:
+    return spread(in_small_batches(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on their own weak labels rejects."""
-    docs = spread(docs)
+    docs = _ready(docs)
     return train_quality_classifier(docs).keep(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents that have no others. ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(spread(docs))
+    kept = drop_repeated_lines(_ready(docs))
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -38,17 +45,17 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest document of each group whose three-word SimHash fingerprints link within two bits."""
-    return drop_near_duplicates(spread(docs), shingle_words=3, radius=2)
+    return drop_near_duplicates(_ready(docs), shingle_words=3, radius=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth or more of their words in windows of the folder's benchmark."""
-    return drop_contaminated(spread(docs), Tables(spark, sf_dir).read("benchmark"))
+    return drop_contaminated(_ready(docs), Tables(spark, sf_dir).read("benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, token ``ids`` and what they are ``decoded`` to."""
-    tokens = bpe.round_trip(spread(docs), bpe.Vocabulary.load())
+    tokens = bpe.round_trip(_ready(docs), bpe.Vocabulary.load())
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
@@ -65,9 +72,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` table of ``sf_dir``, each written as Parquet and read by the next.
 
     With a ``folder``, the stages' tables are kept there, and running again resumes after the last finished one.
+    It is an error to resume once the files of the documents or the benchmark have changed.
     """
-    folder = folder or scratch_folder(spark, "corpus")
-    docs = Tables(spark, sf_dir).read("documents")
+    tables, folder = Tables(spark, sf_dir), folder or scratch_folder(spark, "corpus")
+    insist_on(spark, folder, {"input": files_digest(spark, tables.path("documents"), tables.path("benchmark"))})
+    docs = tables.read("documents")
 
     def write(stage, given: DataFrame, path: str) -> None:
         stage(spark, given, sf_dir).write.parquet(path)
