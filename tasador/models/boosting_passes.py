@@ -24,7 +24,7 @@ from tasador.session import with_settings
 from tasador.storage import checkpoint
 
 # Small tables get a task for about this many residuals.
-TASK_RESIDUALS = 250_000
+TASK_RESIDUALS = 500_000
 # The sums of at most this many tasks are added up in one place.
 FAN_IN = 32
 # The table is rewritten after so many trees, each of which takes its sample by its own part of a row's lot.

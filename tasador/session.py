@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -30,6 +31,8 @@ SETTINGS = {
     # Recording a Python call site for every column operator dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP a short Python task waits some 40 ms for its input. Clusters may have too long paths for these sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
 _preference_lock = threading.Lock()
 _preference_users: Counter[tuple[str, str]] = Counter()
@@ -37,7 +40,8 @@ _preference_users: Counter[tuple[str, str]] = Counter()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session built elsewhere."""
-    builder = SparkSession.builder.appName("tasador").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if os.name == "posix" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("tasador").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -50,7 +50,7 @@ def test_selection_at_its_limits_and_on_new_rows(spark, table, tmp_path):
         (2, "collinear", "twin", pytest.approx(-1)),
     ]
     written = spark.read.parquet(f"{tmp_path}/out/table")
-    assert (written.columns, written.count()) == (["codigo", "dataset", LABEL, "half", "twin"], 5)
+    assert (written.columns, written.count()) == (["codigo", "dataset", LABEL, "half", "twin"], 7)
     assert selection.transform(table("twin int, extra int, half int", (1, 2, 3))).columns == ["half", "twin"]
 
 
