@@ -17,7 +17,6 @@ from tasador.functions.splits import is_test, is_train
 from tasador.market import AGE_BAND, AREA, BARRIO, DATASET, DISTRICT, KEY, LABEL, PRICE, PROPERTY_TYPE, SEED, STRATUM
 from tasador.models.level_effects import LevelEffects, fit_level_effects
 from tasador.models.linear import Ridge
-from tasador.models.model_set import ModelSet
 from tasador.models.training import TrainingSet
 from tasador.operators.frames import spread
 from tasador.preparation.features import Log1p, with_split

@@ -70,7 +70,8 @@ class FeatureSelector(Fitter):
         by_strength = sorted(candidates, key=lambda own: (own.label_r is None, -round(abs(own.label_r or 0), 9)))
         judged = []
         for place, verdict in enumerate(by_strength, 1):
-            pairs = ((own.feature, r[frozenset((own.feature, verdict.feature))]) for own in judged if own.status == KEPT)
+            kept = (own.feature for own in judged if own.status == KEPT)
+            pairs = ((name, r[frozenset((name, verdict.feature))]) for name in kept)
             rival, pair_r = next((pair for pair in pairs if abs(pair[1] or 0) > self.max_correlation), (None, None))
             status = KEPT if rival is None else REDUNDANT
             judged.append(verdict._replace(place=place, status=status, collinear_with=rival, pair_r=pair_r))

@@ -40,7 +40,8 @@ def _cells(records: DataFrame, source: Column, columns: Sequence[str]) -> DataFr
 
     texts = (name for name in columns if name not in numeric)
     as_text = {name: (F.col(quoted(name)) if name in records.columns else F.lit(None)).cast("string") for name in texts}
-    cells = records.withColumns({**as_text, "_source": source}).select("_source", F.inline(F.array(*map(cell, columns))))
+    records = records.withColumns({**as_text, "_source": source})
+    cells = records.select("_source", F.inline(F.array(*map(cell, columns))))
     return cells.selectExpr("_source AS source", "col_name", "value", "written AND value IS NULL AS garbled")
 
 

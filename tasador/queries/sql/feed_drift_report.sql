@@ -8,7 +8,8 @@ cells AS (
            unnest(['precio_venta', 'area', 'administracion', 'habitaciones', 'banos', 'parqueaderos', 'estrato'])
                AS col_name,
            unnest([if(isfinite(own), own, NULL)
-                   FOR own IN [precio_venta, area, administracion, habitaciones, banos, parqueaderos, estrato]]) AS value
+                   FOR own IN [precio_venta, area, administracion, habitaciones, banos, parqueaderos, estrato]])
+               AS value
     FROM both_sides
     UNION ALL BY NAME
     SELECT week_start, unnest(['localidad', 'barrio', 'antiguedad', 'tipo_propiedad']) AS col_name,
