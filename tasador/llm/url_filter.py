@@ -46,7 +46,8 @@ def fitting_rule(rules: Mapping[str, str]) -> Column:
     """The longest of the rules that fits a row of :func:`addresses`, with its ``verdict``; null if none does.
 
     A rule such as ``example.org/es/`` fits that host and its subdomains wherever the path starts with ``/es/``. Of
-    two equally long rules, the one with the longer host wins.
+    two equally long rules, the one with the longer host wins. The rules become one expression, so keep them to
+    some thousands.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict is {ALLOW} or {BLOCK}, not {', '.join(sorted(unknown))}.")

@@ -179,6 +179,27 @@ def text_figures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def cleaned_by_rules(text: str | None, boilerplate) -> tuple[bool, int, str]:
+    """Whether the line rules keep a text, how many lines they remove, and what they leave of it."""
+
+    def fails(line: str) -> bool:
+        fields = line.split(" ")
+        separators = sum(field in set("|>»›·•/") for field in fields[1:-1])
+        mark_runs = len(re.findall(r"[!?#*$%&<>=~^]{2,}", line))
+        endings = {word.rstrip("\"'”’»)]")[-1:] for word in spaced_words(line)}
+        return (
+            separators > max(1, 0.15 * len(fields))
+            or mark_runs > max(1, 0.3 * len(fields))
+            or (len(line) <= 120 and any(re.search(rf"\b{phrase}\b", line.lower()) for phrase in boilerplate))
+            or not (endings & set(".!?…؟।") or set(line) & set("。！？"))
+        )
+
+    lines = (text or "").split("\n")
+    left = [line for line in lines if not spaced_words(line) or not fails(line)]
+    lost_little = 5 * len("".join(left)) >= 3 * len("".join(lines))
+    return lost_little and not text_figures(text)[-1], len(lines) - len(left), "\n".join(left)
+
+
 def word_measures(text: str) -> dict[str, float]:
     """The shares that the labellers vote on, for texts whose only stops and marks are the usual ones."""
 

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tasador.llm import bpe, queries, statements
+from tasador.llm.licences import PHRASES, RESTRICTIONS
+from tasador.llm.quality_rules import BOILERPLATE
 from tests.compare import assert_same_table, open_tables
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
@@ -59,6 +61,29 @@ def test_a_query_agrees_with_its_statement(result, medium, query, statement):
     assert_same_table(result(query).select(range(expected.num_columns)), expected)
 
 
+def test_benchmark_contamination(result, medium, texts):
+    items = zip(*pq.read_table(medium.path("benchmark"), columns=["item_id", "text"]).to_pydict().values())
+    hits = brute_force.contamination(texts, list(items)).items()
+    expected = {doc: (words, len(hit), sha256(",".join(ids))) for doc, (words, hit, ids) in hits}
+    assert by_id(result(queries.benchmark_contamination), "n_words", "n_hit", "items_sha256") == expected
+
+
+def test_licence_labels_and_scores(result, texts):
+    expected = {}
+    for doc, text in texts.items():
+        labels = sorted({label for _, label in brute_force.notices(text, PHRASES)})
+        decisive = [label for label in labels if label != "proprietary"] or labels
+        expected[doc] = (",".join(labels), max(map(RESTRICTIONS.get, decisive), default=0.0))
+    found = by_id(result(queries.licence_notices), "labels", "score")
+    untagged = [doc for doc, text in texts.items() if "spdx" not in text.lower()]
+    assert list(map(found.get, untagged)) == list(map(expected.get, untagged))
+
+
+def test_rule_verdicts(result, texts):
+    expected = {doc: brute_force.cleaned_by_rules(text, BOILERPLATE)[:2] for doc, text in texts.items()}
+    assert by_id(result(queries.rule_verdicts), "kept", "n_lines_removed") == expected
+
+
 def test_simhash_groups(result, texts):
     prints = {doc: brute_force.fingerprint(text) for doc, text in texts.items()}
     first = brute_force.components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
