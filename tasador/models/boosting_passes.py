@@ -2,17 +2,23 @@
 
 The table has a row per example, with its residual in every fit. In a pass, each task sums its rows' residuals by
 fit, node and cell, Spark adds those sums up, and the splits follow from the totals. A search takes a thousand such
-passes, so a pass is a single Arrow projection: planning it as a grouped query would take longer than running it.
+passes, and planning one takes longer than running it, so one plan is run again and again. What a pass is to sum
+reaches its tasks as a property of the job.
 """
 
 from __future__ import annotations
 
+import base64
+import gc
 import math
-from collections.abc import Sequence
+import pickle
+import zlib
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -24,12 +30,13 @@ from tasador.session import with_settings
 from tasador.storage import checkpoint
 
 # Small tables get a task for about this many residuals.
-TASK_RESIDUALS = 500_000
+TASK_RESIDUALS = 300_000
 # The sums of at most this many tasks are added up in one place.
 FAN_IN = 32
 # The table is rewritten after so many trees, each of which takes its sample by its own part of a row's lot.
 PENDING_TREES = 4
 
+_REQUEST = "tasador.boosting.request"
 _SUMS = StructType().add("sums", BinaryType())
 _SHORT_PASSES = {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}
 
@@ -87,6 +94,27 @@ def _taken(pending: Sequence[tuple[np.ndarray, np.ndarray]], series: int, cells:
     return sum(steps[series].take(_reached(cuts[series], cells)) for cuts, steps in pending)
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's part in a pass; see :meth:`Residuals._right_children`."""
+    # A worker collects garbage after every task, and going through its libraries for that takes longer than a pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    request = TaskContext.get().getLocalProperty(_REQUEST)
+    level, samples, cuts, pending, shape = pickle.loads(zlib.decompress(base64.b64decode(request)))
+    found, bits = np.zeros(shape, np.int64), 64 // PENDING_TREES
+    for batch in batches:
+        draw, fold = (batch["lot"].to_numpy() >> bits * len(pending)) % 2**bits / 2**bits, batch["fold"].to_numpy()
+        all_cells, residuals = as_matrix(batch["cells"]), as_matrix(batch["residuals"])
+        for into, own_cuts, (index, held_out, share) in zip(found, cuts, samples):
+            rows = np.flatnonzero((fold != held_out) & (draw < share))
+            place = _reached(own_cuts, all_cells.take(rows, axis=0))
+            right = np.flatnonzero(place & 1 == (level > 0))
+            cells = all_cells.take(rows[right], axis=0)
+            left_over = residuals[rows[right], index] - _taken(pending, index, cells)
+            tally(into, place[right] // 2, cells, np.ones_like(right), left_over)
+    yield pa.record_batch({"sums": [found.tobytes()]})
+
+
 class Residuals:
     """The examples of some series, as a cached table of ``lot``, ``fold``, ``cells`` and ``residuals``."""
 
@@ -97,36 +125,25 @@ class Residuals:
         self.series, self.bins, self.features, self.pending = series, binned.bins, len(binned.cuts), []
         labels = ", ".join(f"if(fold = {own.held_out}, 0, {binned.labels(own.held_out).sql})" for own in series)
         rows = binned.read(with_settings(spark, _SHORT_PASSES)).repartition(self.partitions, "lot")
-        self.rows = self._with_new_lots(rows.selectExpr("lot", "fold", "cells", f"array({labels}) AS residuals"))
+        self._store(rows.selectExpr("lot", "fold", "cells", f"array({labels}) AS residuals"))
 
-    @staticmethod
-    def _with_new_lots(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.withColumn("lot", F.expr("xxhash64(lot)"))).cache()
+    def _store(self, rows: DataFrame) -> None:
+        self.rows = checkpoint(rows.withColumn("lot", F.expr("xxhash64(lot)"))).cache()
+        self.task_sums = self.rows.mapInArrow(_sums, _SUMS)
 
     def close(self) -> None:
+        self.rows.sparkSession.sparkContext.setLocalProperty(_REQUEST, None)
         self.rows.unpersist()
 
     def _right_children(self, trees: Sequence[Tree], chosen: Sequence[int], level: int) -> np.ndarray:
         """One pass: per chosen series, the tallies of its root, or of the right children on a later level."""
-        cuts, pending = _cuts([trees[index] for index in chosen], level, self.bins), self.pending
+        cuts = _cuts([trees[index] for index in chosen], level, self.bins)
         shape = (len(chosen), 2, math.ceil(2**level / 2), self.features, self.bins)
         samples = [(index, self.series[index].held_out, self.series[index].row_share) for index in chosen]
+        request = base64.b64encode(zlib.compress(pickle.dumps((level, samples, cuts, self.pending, shape)), 1))
+        self.rows.sparkSession.sparkContext.setLocalProperty(_REQUEST, request.decode())
 
-        def sums(batches):
-            found, bits = np.zeros(shape, np.int64), 64 // PENDING_TREES
-            for batch in batches:
-                draw = (batch["lot"].to_numpy() >> bits * len(pending)) % 2**bits / 2**bits
-                fold, all_cells, residuals = batch["fold"].to_numpy(), *map(as_matrix, batch.columns[2:])
-                for into, own_cuts, (index, held_out, share) in zip(found, cuts, samples):
-                    rows = np.flatnonzero((fold != held_out) & (draw < share))
-                    place = _reached(own_cuts, all_cells.take(rows, axis=0))
-                    right = np.flatnonzero(place & 1 if level else place == 0)
-                    cells = all_cells.take(rows[right], axis=0)
-                    left_over = residuals[rows[right], index] - _taken(pending, index, cells)
-                    tally(into, place[right] // 2, cells, np.ones_like(right), left_over)
-            yield pa.record_batch({"sums": [found.tobytes()]})
-
-        parts, count = self.rows.mapInArrow(sums, _SUMS), self.partitions
+        parts, count = self.task_sums, self.partitions
         parts = parts.withColumn("part", F.spark_partition_id()) if count > FAN_IN else parts
         while count > FAN_IN:
             groups, count = parts.groupBy(F.expr(f"part DIV {FAN_IN} AS part")), math.ceil(count / FAN_IN)
@@ -158,9 +175,9 @@ class Residuals:
             after = pa.FixedSizeListArray.from_arrays((as_matrix(before) - taken).ravel(), count)
             return batch.drop_columns("residuals").append_column("residuals", after.cast(before.type))
 
-        rows = self._with_new_lots(self.rows.mapInArrow(lambda batches: map(corrected, batches), self.rows.schema))
-        self.close()
-        self.rows = rows
+        earlier = self.rows
+        self._store(earlier.mapInArrow(lambda batches: map(corrected, batches), earlier.schema))
+        earlier.unpersist()
 
 
 def _split(nodes: Sequence[tuple[Tree, int, float]], tallies: np.ndarray) -> None:
