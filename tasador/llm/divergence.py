@@ -7,21 +7,33 @@ share one probability, so only the terms that both use are visited one by one. A
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.llm import corpus
+from tasador.llm.arrays import by_slices, struct_of
 from tasador.llm.corpus import join_side, settled, whole_text
 from tasador.operators.frames import union_all
 from tasador.operators.joins import join_back
 from tasador.operators.ordering import top
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Probabilities are whole numbers of billionths.
 SCALE = 10**9
 
+# Puts A-Z in lower case, and a space in place of every other ASCII character that is no letter.
+_TO_TERMS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in bytes(range(256)).lower())
+
+
+def _term_counts(texts: pa.Array) -> pa.StructArray:
+    counted = [Counter(text.translate(_TO_TERMS).split()) for text in texts.cast(pa.large_binary()).to_pylist()]
+    return struct_of(
+        terms=pa.array([list(own) for own in counted], pa.list_(pa.binary())),
+        counts=pa.array([list(own.values()) for own in counted], pa.list_(pa.int32())),
+    )
+
 
 def _weighted_counts(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Per ``group`` and ``term``: its ``occurrences`` and the ``documents`` that have it, all copies included."""
@@ -33,16 +45,15 @@ def _weighted_counts(texts: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("group", "copies")).alias("holders"))
     )
     distinct = texts.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
-    terms = F.regexp_extract_all(corpus.ascii_lower(F.col("text")), F.lit(TERM), 0)
-    # A text gives two lists: all its terms, which count as occurrences, and its distinct ones, which count it.
-    both_lists = corpus.bound(terms, lambda found: F.array(found, F.array_distinct(found)))
+    count = F.arrow_udf(lambda texts: by_slices(texts, _term_counts), "terms array<binary>, counts array<int>")
     return (
         distinct.join(holders.hint("merge"), ["lang", "digest"])
-        .select("holders", F.posexplode(both_lists).alias("is_distinct", "terms"))
-        .select("is_distinct", "terms", F.inline("holders"))
-        .select("is_distinct", "group", "copies", F.explode("terms").alias("term"))
-        .groupBy("group", "term")
-        .agg(F.expr("sum(copies * (1 - is_distinct)) AS occurrences"), F.expr("sum(copies * is_distinct) AS documents"))
+        # Marked non-deterministic only so that Spark does not split each text once more to filter out empty ones.
+        .select("holders", count.asNondeterministic()("text").alias("found"))
+        .select("found.*", F.inline("holders"))
+        .select("group", "copies", "counts", F.posexplode("terms"))
+        .groupBy("group", F.col("col").cast("string").alias("term"))
+        .agg(F.expr("sum(copies * counts[pos]) AS occurrences"), F.expr("sum(copies) AS documents"))
     )
 
 
@@ -62,7 +73,7 @@ def _across_sources(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     a = left.select(*on, F.struct("*").alias("a"), F.col("tile").alias("a_tile"), every_tile.alias("b_tile"))
     b = right.select(*on, F.struct("*").alias("b"), F.col("tile").alias("b_tile"), every_tile.alias("a_tile"))
-    return a.join(b.hint("merge"), [*on, "a_tile", "b_tile"]).where("a.source != b.source")
+    return a.join(b.hint("merge"), [*on, "a_tile", "b_tile"]).where("a.group != b.group")
 
 
 def _pair_values(groups: DataFrame, used: DataFrame) -> DataFrame:
@@ -71,21 +82,23 @@ def _pair_values(groups: DataFrame, used: DataFrame) -> DataFrame:
     It starts as if both lacked every term, is corrected for the terms of each source as if the other lacked them,
     and once more for the terms that they share. The first correction needs only how many terms have each probability.
     """
-    side = ("lang", "source", "tile", "tiles", "absent", "p")
+    side = ("lang", "group", "tile", "tiles", "absent", "p")
     neither, only_a, only_b = _gap("a.absent", "b.absent"), _gap("a.p", "b.absent"), _gap("a.absent", "b.p")
     shared = _across_sources(used.select(*side, "term"), used.select(*side, "term"), ["lang", "term"])
     parts = (
-        (_across_sources(groups, groups, ["lang"]).where("a.source < b.source"), f"a.n_terms * {neither}"),
+        (_across_sources(groups, groups, ["lang"]).where("a.group < b.group"), f"a.n_terms * {neither}"),
         (_across_sources(used.groupBy(*side).count(), groups, ["lang"]), f"a.count * ({only_a} - {neither})"),
-        (shared.where("a.source < b.source"), f"{_gap('a.p', 'b.p')} - {only_a} - {only_b} + {neither}"),
+        (shared.where("a.group < b.group"), f"{_gap('a.p', 'b.p')} - {only_a} - {only_b} + {neither}"),
     )
-    pair = ("lang", "least(a.source, b.source) AS one", "greatest(a.source, b.source) AS other")
-    return (
+    pair = ("least(a.group, b.group) AS one", "greatest(a.group, b.group) AS other")
+    values = (
         union_all(rows.selectExpr(*pair, f"{value} AS value") for rows, value in parts)
-        .groupBy("lang", "one", "other")
+        .groupBy("one", "other")
         .agg(F.expr("coalesce(sum(value), 0) AS value"))
-        .selectExpr("lang", "stack(2, one, other, other, one) AS (source, item)", "value")
+        .selectExpr("stack(2, one, other, other, one) AS (one, other)", "value")
     )
+    named = values.join(groups.selectExpr("`group` AS one", "lang", "source"), "one")
+    return named.join(groups.selectExpr("`group` AS other", "source AS item"), "other")
 
 
 def audit_sources(
@@ -93,10 +106,11 @@ def audit_sources(
 ) -> DataFrame:
     """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for every source of every language.
 
-    Terms are the matches of ``TERM`` with A-Z in lower case, and a language keeps those in ``min_documents`` of its
-    rows. In part ``pair`` the items are the language's other sources, and the value is the sum over all kept terms
-    of (p - q)² / (p + q). In part ``term`` they are the ``top_terms`` terms that the source uses more than its
-    language does, by that same measure. Ranks count from 1 by descending value, and ties go by the item's bytes.
+    Terms are runs of ASCII letters, in lower case, and of characters outside ASCII. A language keeps those that are
+    in ``min_documents`` of its rows. In part ``pair`` the items are the language's other sources, and the value is
+    the sum over all kept terms of (p - q)² / (p + q). In part ``term`` they are the ``top_terms`` terms that the
+    source uses more than its language does, by that same measure. Ranks count from 1 by descending value, and ties
+    go by the item's bytes.
 
     A null text, language or source is an empty one. Texts of any length are read whole, and every row counts,
     repeated ones too. A source without terms still has its pairs, whose values are 0 if the language keeps no term.
