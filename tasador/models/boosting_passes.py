@@ -97,8 +97,7 @@ def _taken(pending: Sequence[tuple[np.ndarray, np.ndarray]], series: int, cells:
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's part in a pass; see :meth:`Residuals._right_children`."""
     # A worker collects garbage after every task, and going through its libraries for that takes longer than a pass.
-    if not gc.get_freeze_count():
-        gc.freeze()
+    gc.freeze()
     request = TaskContext.get().getLocalProperty(_REQUEST)
     level, samples, cuts, pending, shape = pickle.loads(zlib.decompress(base64.b64decode(request)))
     found, bits = np.zeros(shape, np.int64), 64 // PENDING_TREES
