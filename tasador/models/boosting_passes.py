@@ -1,9 +1,10 @@
 """Passes over the rows that each add one level to the current trees of many boosted fits.
 
-The table has a row per example, with its residual in every fit. In a pass, each task sums its rows' residuals by
-fit, node and cell, Spark adds those sums up, and the splits follow from the totals. A search takes a thousand such
-passes, and planning one takes longer than running it, so one plan is run again and again. What a pass is to sum
-reaches its tasks as a property of the job.
+The table holds every example with its residual in every fit. In a pass, each task sums its residuals by fit, node
+and cell, Spark adds those sums up, and the splits follow from the totals. A search takes a thousand such passes, so
+nothing that they have in common is done twice. Examples are stacked into blocks, as MLlib's linear learners stack
+theirs, and a pass copies a block's bytes where it would convert each value. One plan is run again and again, and
+what a pass is to sum reaches its tasks as a property of the job.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 import pickle
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +39,7 @@ FAN_IN = 32
 PENDING_TREES = 4
 
 _REQUEST = "tasador.boosting.request"
+_BLOCKS = "lots array<bigint>, folds binary, cells binary, residuals binary"
 _SUMS = StructType().add("sums", BinaryType())
 _SHORT_PASSES = {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}
 
@@ -62,9 +65,41 @@ class Node(NamedTuple):
 Tree = dict[int, Node]
 
 
+class _Block(NamedTuple):
+    """A batch of examples, stored as one row. ``cells`` has a line per example, and ``residuals`` one per series."""
+
+    lots: np.ndarray
+    folds: np.ndarray
+    cells: np.ndarray
+    residuals: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.RecordBatch) -> _Block:
+        lots, folds, cells, residuals = examples.columns
+        return cls(lots.to_numpy(), folds.to_numpy(), as_matrix(cells), as_matrix(residuals).T)
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        for lots, *packed in (row for batch in batches for row in zip(*batch.columns)):
+            folds, cells, residuals = map(np.frombuffer, (own.as_py() for own in packed), ("i4", "i4", "i8"))
+            yield cls(lots.values.to_numpy(), folds, cells.reshape(len(folds), -1), residuals.reshape(-1, len(folds)))
+
+    def as_row(self) -> pa.RecordBatch:
+        lots = pa.ListArray.from_arrays([0, len(self.lots)], self.lots)
+        return pa.record_batch([lots, *([own.tobytes()] for own in self[1:])], list(self._fields))
+
+    def sample(self, turn: int, held_out: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places and cells of the examples that a tree sees, ``turn`` trees after the lots were last drawn."""
+        bits = 64 // PENDING_TREES
+        draw = ((self.lots >> bits * turn) & (2**bits - 1)) / 2**bits
+        rows = np.flatnonzero((self.folds != held_out) & (draw < share))
+        return rows, self.cells.take(rows, axis=0)
+
+
 def _cuts(trees: Sequence[Tree], levels: int, bins: int) -> np.ndarray:
     """Per tree, the feature and the cell of each node on its first levels. Below a leaf, rows keep to the right."""
-    cells = np.array([[tree.get(node, Node(0)).cell or 0 for node in range(2**levels)] for tree in trees])
+    leaf = Node(0)
+    cells = np.array([[tree.get(node, leaf).cell or 0 for node in range(2**levels)] for tree in trees])
     return np.stack([cells // bins, cells], axis=1)
 
 
@@ -100,22 +135,21 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gc.freeze()
     request = TaskContext.get().getLocalProperty(_REQUEST)
     level, samples, cuts, pending, shape = pickle.loads(zlib.decompress(base64.b64decode(request)))
-    found, bits = np.zeros(shape, np.int64), 64 // PENDING_TREES
-    for batch in batches:
-        draw, fold = (batch["lot"].to_numpy() >> bits * len(pending)) % 2**bits / 2**bits, batch["fold"].to_numpy()
-        all_cells, residuals = as_matrix(batch["cells"]), as_matrix(batch["residuals"])
+    found = np.zeros(shape, np.int64)
+    for block in _Block.read(batches):
+        sample = cache(partial(block.sample, len(pending)))
         for into, own_cuts, (index, held_out, share) in zip(found, cuts, samples):
-            rows = np.flatnonzero((fold != held_out) & (draw < share))
-            place = _reached(own_cuts, all_cells.take(rows, axis=0))
+            rows, cells = sample(held_out, share)
+            place = _reached(own_cuts, cells)
             right = np.flatnonzero(place & 1 == (level > 0))
-            cells = all_cells.take(rows[right], axis=0)
-            left_over = residuals[rows[right], index] - _taken(pending, index, cells)
-            tally(into, place[right] // 2, cells, np.ones_like(right), left_over)
+            cells = cells.take(right, axis=0)
+            left_over = block.residuals[index].take(rows.take(right)) - _taken(pending, index, cells)
+            tally(into, place.take(right) >> 1, cells, np.ones_like(right), left_over)
     yield pa.record_batch({"sums": [found.tobytes()]})
 
 
 class Residuals:
-    """The examples of some series, as a cached table of ``lot``, ``fold``, ``cells`` and ``residuals``."""
+    """The examples of some series, as a cached table of blocks with a reliable checkpoint behind it."""
 
     def __init__(self, spark: SparkSession, binned: Binned, series: Sequence[Series], partitions: int | None):
         size = sum(fold.rows for fold in binned.folds)
@@ -124,10 +158,11 @@ class Residuals:
         self.series, self.bins, self.features, self.pending = series, binned.bins, len(binned.cuts), []
         labels = ", ".join(f"if(fold = {own.held_out}, 0, {binned.labels(own.held_out).sql})" for own in series)
         rows = binned.read(with_settings(spark, _SHORT_PASSES)).repartition(self.partitions, "lot")
-        self._store(rows.selectExpr("lot", "fold", "cells", f"array({labels}) AS residuals"))
+        examples = rows.selectExpr("lot", "fold", "cells", f"array({labels}) AS residuals")
+        self._store(examples.mapInArrow(lambda batches: (_Block.of(own).as_row() for own in batches), _BLOCKS))
 
-    def _store(self, rows: DataFrame) -> None:
-        self.rows = checkpoint(rows.withColumn("lot", F.expr("xxhash64(lot)"))).cache()
+    def _store(self, blocks: DataFrame) -> None:
+        self.rows = checkpoint(blocks.withColumn("lots", F.expr("transform(lots, lot -> xxhash64(lot))"))).cache()
         self.task_sums = self.rows.mapInArrow(_sums, _SUMS)
 
     def close(self) -> None:
@@ -168,14 +203,12 @@ class Residuals:
             return
         pending, self.pending, count = self.pending, [], len(trees)
 
-        def corrected(batch: pa.RecordBatch) -> pa.RecordBatch:
-            cells, before = as_matrix(batch["cells"]), batch["residuals"]
-            taken = np.transpose([_taken(pending, index, cells) for index in range(count)])
-            after = pa.FixedSizeListArray.from_arrays((as_matrix(before) - taken).ravel(), count)
-            return batch.drop_columns("residuals").append_column("residuals", after.cast(before.type))
+        def corrected(block: _Block) -> pa.RecordBatch:
+            taken = np.stack([_taken(pending, index, block.cells) for index in range(count)])
+            return block._replace(residuals=block.residuals - taken).as_row()
 
         earlier = self.rows
-        self._store(earlier.mapInArrow(lambda batches: map(corrected, batches), earlier.schema))
+        self._store(earlier.mapInArrow(lambda batches: map(corrected, _Block.read(batches)), _BLOCKS))
         earlier.unpersist()
 
 

@@ -6,9 +6,10 @@ share their work and run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,15 @@ class TrainingSet:
     seed: int = SEED
     partitions: int | None = None
     record: str | None = None
+    _derived: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _deriving: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+
+    def derived(self, make: Callable[..., Any], *arguments: Hashable) -> Any:
+        """``make(self, *arguments)``, computed once for all the learners that train on these rows side by side."""
+        with self._deriving:
+            if (make, arguments) not in self._derived:
+                self._derived[make, arguments] = make(self, *arguments)
+            return self._derived[make, arguments]
 
     @cached_property
     def fingerprint(self) -> str:

@@ -28,12 +28,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs stay first in, first out unless they ask for a pool; see ``in_pool``.
+    "spark.scheduler.mode": "FAIR",
     # Recording a Python call site for every column operator dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Over TCP a short Python task waits some 40 ms for its input. Clusters may have too long paths for these sockets.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
+POOL = "spark.scheduler.pool"
+
 _preference_lock = threading.Lock()
 _preference_users: Counter[tuple[str, str]] = Counter()
 
@@ -71,6 +75,21 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+@contextmanager
+def in_pool(spark: SparkSession, pool: str) -> Iterator[None]:
+    """Run this thread's jobs in a pool of the fair scheduler for a while, unless the caller has chosen one.
+
+    A chain of short jobs then gets the next free core, where each link would wait for all tasks of a longer job.
+    """
+    context = spark.sparkContext
+    chosen = context.getLocalProperty(POOL)
+    context.setLocalProperty(POOL, chosen or pool)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(POOL, chosen)
+
+
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of a session with some settings changed, for a job that must not change them for other threads."""
     sibling = spark.newSession()

@@ -7,6 +7,7 @@ import subprocess
 import sys
 import uuid
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -15,11 +16,12 @@ import pandas as pd
 import pytest
 
 from tasador.models import boosting, boosting_passes, forest, mllib, search, tree_scoring
+from tasador.models.levels import Binned
 from tasador.models.model_set import ModelSet
 from tasador.models.record import FitRecord
 from tasador.models.training import NO_FOLD, Fit, TrainingSet
 from tasador.operators import joins
-from tasador.session import build_session
+from tasador.session import POOL, build_session, in_pool, preferring, run_together
 from tasador.sources.tables import Tables
 from tasador.steps import UnreadableModel, load_steps, save_steps
 from tests.compare import assert_same_table, column
@@ -199,8 +201,9 @@ def jobs_of(spark, work) -> int:
 def test_a_grid_over_three_folds_takes_no_more_jobs_than_two_fits(spark, data, learner, grid):
     settings = dict(enumerate(search.Candidate("own", learner, {"trees": 3}, grid).settings()))
     fits = search.fold_fits(settings, 3)
-    of_two = jobs_of(spark, lambda: learner(data, [fits[0], fits[-1]], 3))
-    assert len(fits) == 24 and 0 < jobs_of(spark, lambda: learner(data, fits, 3)) <= of_two
+    # Each call gets its own copy of the training set, so that both pay for binning it.
+    of_two = jobs_of(spark, lambda: learner(replace(data), [fits[0], fits[-1]], 3))
+    assert len(fits) == 24 and 0 < jobs_of(spark, lambda: learner(replace(data), fits, 3)) <= of_two
 
 
 @pytest.fixture(scope="module")
@@ -236,6 +239,31 @@ def test_sums_are_the_same_when_added_up_in_several_steps(spark, data, monkeypat
     assert_same_table(nodes_of(spark, boosting.fit_boosted(replace(data, partitions=5), fits)).toArrow(), at_once)
 
 
+def test_boosted_trees_are_the_same_in_blocks_of_any_size(spark, data):
+    setting = {"trees": boosting_passes.PENDING_TREES + 1, "row_share": 0.5}
+    fits = [Fit(str(depth), {**setting, "depth": depth}) for depth in (1, 2)]
+    in_large_blocks = nodes_of(spark, boosting.fit_boosted(data, fits)).toArrow()
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        in_small_blocks = boosting.fit_boosted(data, fits)
+    assert_same_table(nodes_of(spark, in_small_blocks).toArrow(), in_large_blocks)
+
+
+def test_learners_share_the_binned_rows_of_the_same_folds_and_data(spark, data):
+    one, other = run_together(spark, [partial(data.derived, Binned.of, 2, 8)] * 2)
+    assert one is other
+    assert len(data.derived(Binned.of, 3, 8).folds) == 3
+    assert replace(data, rows=data.rows.where("codigo < 100")).derived(Binned.of, 2, 8).labels(NO_FOLD).rows == 100
+
+
+def test_a_scheduler_pool_yields_to_the_callers_and_is_left_again(spark):
+    chosen = partial(spark.sparkContext.getLocalProperty, POOL)
+    with in_pool(spark, "nightly"):
+        with in_pool(spark, "boosting"):
+            assert chosen() == "nightly"
+        assert chosen() == "nightly"
+    assert chosen() is None
+
+
 @pytest.mark.parametrize(
     ("learner", "depths", "entries"),
     [(forest.fit_forest, (1, 2), 3), (boosting.fit_boosted, (1, 2), 6), (boosting.fit_boosted, (2,), 1)],
