@@ -6,8 +6,9 @@ a repeat is possible:
 1. Each suffix belongs to the bucket of its anchor, a q-gram chosen by its first bytes alone. Neighbouring suffixes
    mostly share an anchor and travel together as a stretch. One small record per stretch finds the anchors that
    occur once; their suffixes cannot repeat.
-2. The other stretches are shuffled to their buckets with their bytes. A bucket too large for a task is cut again
-   with longer anchors, down to the whole window if need be.
+2. The other stretches are shuffled to their buckets with their bytes. A bucket too large for a task never is: its
+   identical stretches are reduced to their earliest by a partial aggregate, and those are cut again with longer
+   anchors, down to the whole window if need be.
 3. Tasks refine their buckets until suffixes that share a bucket share a whole window. All but the earliest of them
    are later copies.
 
@@ -29,6 +30,7 @@ from tasador.llm.arrays import changes, mixed, raw_bytes, run_heads, slice_bound
 from tasador.llm.corpus import KEY, KEY_SCHEMA, bound, join_side, settled, whole_text
 from tasador.llm.suffix_buckets import CHUNK, MAX_LENGTH, cut, tied_suffixes
 from tasador.operators.frames import union_all
+from tasador.operators.joins import join_back
 
 _RANGE_COLUMNS = [*KEY, "start", "end"]
 _RANGES = f"{KEY_SCHEMA}, start long, end long"
@@ -143,31 +145,46 @@ def _sort_buckets(batches: Batches, length: int) -> Batches:
     yield from (_later_windows(stretches, length) for stretches in unfinished)
 
 
+def _by_bucket_size(stretches: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stretches in buckets of at most so many bytes, copies included, and those in larger buckets, if any."""
+    sizes = stretches.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
+    crowded = join_side(sizes.where(F.col("size") > bucket_bytes).select("anchor"))
+    if crowded.isEmpty():
+        return stretches, None
+    return stretches.join(crowded, "anchor", "left_anti"), settled(stretches.join(crowded, "anchor", "left_semi"))
+
+
+def _earliest_and_copies(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`_distinct` over a whole table. The copies of a stretch learn of the earliest where they are."""
+    place = F.struct(*_RANGE_COLUMNS)
+    earliest = settled(stretches.groupBy("anchor", "bytes").agg(F.min(place).alias("first")))
+    copies = join_back(stretches, earliest, ["anchor", "bytes"]).where(place > F.col("first"))
+    return earliest.select("first.*", "anchor", "bytes"), copies.select(_RANGE_COLUMNS)
+
+
 def repeated_ranges(docs: DataFrame, length: int = 100, bucket_bytes: int = 2**19) -> DataFrame:
     """Byte ranges (``KEY``, ``start``, ``end``), possibly overlapping, of the windows that also start earlier.
 
-    ``bucket_bytes`` bounds the distinct text that a task sorts at once; it does not change the result.
+    ``bucket_bytes`` bounds the text that one anchor brings to a task; it does not change the result.
     """
     if not 0 < length <= min(MAX_LENGTH, bucket_bytes):
         raise ValueError(f"The length must lie between 1 and {min(MAX_LENGTH, bucket_bytes)} bytes.")
     widths = sorted({max(1, length * 8 // 25), max(1, length * 5 // 6), length})
-    regions, found = _suspect_regions(docs.select("doc_id", "text"), length, widths[0]), []
+    regions, found, sortable = _suspect_regions(docs.select("doc_id", "text"), length, widths[0]), [], []
     for width in widths:
         listed = settled(regions.mapInArrow(partial(_cut_stretches, length=length, width=width), _STRETCHES))
-        found.append(listed.where("bytes IS NULL").select(_RANGE_COLUMNS))
-        stretches = listed.where("bytes IS NOT NULL")
-        regions = None
-        if width < length:
-            contents = stretches.select("anchor", F.xxhash64("bytes"), F.length("bytes").alias("size")).distinct()
-            sizes = contents.groupBy("anchor").agg(F.sum("size").alias("size"))
-            crowded = join_side(sizes.where(F.col("size") > bucket_bytes).select("anchor"))
-            if not crowded.isEmpty():
-                regions = stretches.join(crowded, "anchor", "left_semi").select(*KEY, "start", "bytes")
-                stretches = stretches.join(crowded, "anchor", "left_anti")
-        buckets = stretches.repartition("anchor").sortWithinPartitions("anchor")
-        found.append(buckets.mapInArrow(partial(_sort_buckets, length=length), _RANGES))
-        if regions is None:
+        found.append(listed.where("anchor IS NULL").select(_RANGE_COLUMNS))
+        stretches, crowded = _by_bucket_size(listed.where("anchor IS NOT NULL"), bucket_bytes)
+        sortable.append(stretches)
+        if crowded is None:
             break
+        regions, copies = _earliest_and_copies(crowded)
+        found.append(copies)
+    else:
+        # These anchors are whole windows, so only runs of one repeated byte leave more than one stretch to each.
+        sortable.append(regions)
+    buckets = union_all(sortable).repartition("anchor").sortWithinPartitions("anchor")
+    found.append(buckets.mapInArrow(partial(_sort_buckets, length=length), _RANGES))
     return union_all(found)
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tasador.llm import suffix_buckets
+from tasador.llm import suffix_buckets, suffix_dedup
 from tasador.llm.suffix_dedup import remove_repeated_bytes
+from tasador.session import preferring
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, odd_texts
 
@@ -56,6 +58,25 @@ def test_crowded_buckets_are_cut_again_without_changing_the_result(documents):
     assert_rows(found, [(number, *own) for number, own in expected.items()])
 
 
+def test_copies_from_many_batches_do_not_meet_in_one_bucket(spark, documents, monkeypatch):
+    sort_buckets = suffix_dedup._sort_buckets
+
+    def within_the_limit(batches, length):
+        batches, sizes = list(batches), Counter()
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            sizes[stretch["anchor"]] += len(stretch["bytes"])
+        if max(sizes.values(), default=0) > 200:
+            raise MemoryError("One anchor brought too much text to a task.")
+        return sort_buckets(iter(batches), length)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_buckets", within_the_limit)
+    passage = "one passage that every document has"
+    texts = {number: f"{number:x}{passage}{number**3:x}" if number % 3 else passage for number in range(90)}
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = remove_repeated_bytes(documents(texts), length=25, bucket_bytes=200).select("doc_id", "spans", "kept")
+    assert_rows(found, [(number, *own) for number, own in brute_force.repeated_bytes(texts, 25).items()])
+
+
 def test_odd_rows(odd):
     texts, rows = odd_texts()
     expected = brute_force.repeated_bytes(texts)
