@@ -122,8 +122,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tu
     return docs.join(join_side(findings).select(F.struct("*").alias(name)), same_document, how), found
 
 
-def merged_ranges(ranges: DataFrame) -> DataFrame:
-    """Per ``KEY``, the union of its ranges [``start``, ``end``) as sorted arrays ``starts`` and ``ends``."""
+def union_of(ranges: Column) -> Column:
+    """An array of ranges [``start``, ``end``) as one struct of sorted arrays ``starts`` and ``ends``, in an array."""
 
     def merge(edges: Column) -> Column:
         # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
@@ -133,9 +133,14 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
             F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True))).alias("ends"),
         )
 
+    edges = F.struct(F.sort_array(ranges["start"]).alias("starts"), F.sort_array(ranges["end"]).alias("ends"))
+    return F.transform(F.array(edges), merge)
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Per ``KEY``, the union of its ranges [``start``, ``end``) as sorted arrays ``starts`` and ``ends``."""
     grouped = ranges.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    edges = F.struct(F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends"))
-    return grouped.select(*KEY, F.inline(F.transform(F.array(edges), merge)))
+    return grouped.select(*KEY, F.inline(union_of(F.col("ranges"))))
 
 
 def edges_of(found: Column) -> tuple[Column, Column]:

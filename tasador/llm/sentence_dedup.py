@@ -27,7 +27,7 @@ from tasador.llm.corpus import KEY, KEY_SCHEMA, whole_text
 _SENTENCE_END = re.compile(rb"""([.!?\n](?:(?<=\n)\s*|["')\]]*\s+))""")
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
 
-_SPANS = f"high long, low long, {KEY_SCHEMA}, start long, end long, copied boolean"
+_SPANS = f"high long, low long, {KEY_SCHEMA}, start long, end long, whole boolean, copied boolean"
 _BYTES_AT_ONCE = 2**23
 
 
@@ -101,12 +101,18 @@ class SpanRule:
         ends = np.concatenate([usual, long[long < usual], run_end[divided]])
         return starts[ends <= len(words)], ends[ends <= len(words)]
 
+    def is_whole(self, starts: np.ndarray, ends: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Which spans are runs of exactly ``sentences`` whole sentences, and so owe nothing to the two additions."""
+        run_end = np.zeros(edges[-1], np.int64)
+        run_end[edges[: -self.sentences]] = edges[self.sentences :]
+        return run_end[starts] == ends
+
 
 WHOLE_SENTENCES = SpanRule(long_words=None, run_on_words=None)
 
 
 def _spans_of(docs: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:
-    digests, starts, ends = [], [], []
+    digests, starts, ends, whole = [], [], [], []
     for text in docs["text"].cast(pa.large_binary()).to_pylist():
         sentences, edges = rule.split_with_edges(text)
         words = [sentence.split() for sentence in sentences]
@@ -115,9 +121,11 @@ def _spans_of(docs: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:
         digests.append(b"".join([xxh3_128_digest(b" ".join(plain[a:b])) for a, b in zip(start.tolist(), end.tolist())]))
         starts.append(start)
         ends.append(end)
+        whole.append(rule.is_whole(start, end, edges))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T.copy()
     keys = {key: np.repeat(docs[key].to_numpy(), list(map(len, starts))) for key in KEY}
-    return {"high": high, "low": low, **keys, "start": np.concatenate(starts), "end": np.concatenate(ends)}
+    places = {"start": np.concatenate(starts), "end": np.concatenate(ends), "whole": np.concatenate(whole)}
+    return {"high": high, "low": low, **keys, **places}
 
 
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
@@ -139,14 +147,23 @@ def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[p
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Sentence ranges (``KEY``, ``start``, ``end``), possibly overlapping, of the spans that also occur earlier."""
-    digest, place = ["high", "low"], F.struct(*KEY, "start", "end", "copied")
+    """The spans that also occur earlier: ``KEY``, ``start`` and ``end`` in sentences, and if they are ``whole``."""
+    digest, place = ["high", "low"], F.struct(*KEY, "start", "end", "whole", "copied")
     # The aggregate and the join read the same columns, so Spark shuffles the spans once for both.
     spans = corpus.in_fixed_batches(docs).mapInArrow(partial(_hash_spans, rule=rule), _SPANS)
     spans = spans.where("high IS NOT NULL AND low IS NOT NULL").repartition(*digest)
     firsts = spans.groupBy(digest).agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
-    joined = spans.join(firsts.hint("shuffle_hash"), digest, "left")
-    return joined.where(F.col("copied") | (place > F.col("first"))).select(*KEY, "start", "end")
+    # Both sides grow with the corpus, and only a merge join can spill.
+    joined = spans.join(firsts.hint("merge"), digest, "left")
+    return joined.where(F.col("copied") | (place > F.col("first"))).select(*KEY, "start", "end", "whole")
+
+
+def _removals(spans: DataFrame) -> DataFrame:
+    """Per ``KEY``, the ``starts`` and ``ends`` of what its spans cover, and the ``n_whole`` sentences in whole ones."""
+    grouped = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "whole")).alias("spans"))
+    whole = corpus.union_of(F.filter("spans", lambda span: span["whole"]))
+    n_whole = F.transform(whole, lambda own: corpus.covered(corpus.spans_of(own["starts"], own["ends"])))[0]
+    return grouped.withColumn("n_whole", n_whole).select(*KEY, "n_whole", F.inline(corpus.union_of(F.col("spans"))))
 
 
 def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array, rule: SpanRule) -> pa.Array:
@@ -163,13 +180,14 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Spans are equal if they differ only in white space. They may overlap, and are judged on the input. Returns, for
     each input row: ``doc_id``, ``spans`` (the maximal removed runs, in sentences from 0), ``n_removed`` (their
-    sentences), ``n_chars_removed`` and the remaining ``text``.
+    sentences), ``n_extra`` (those of them that go only for the rule's ``long_words`` or ``run_on_words``),
+    ``n_chars_removed`` and the remaining ``text``.
 
     A null text comes back empty, and one too short for a span unchanged; texts of any length are read whole. Rows
     without an id come last, repeated rows get equal results, other columns are ignored, and an empty table gives
     an empty one.
     """
-    rows, found = corpus.with_findings(docs.select("doc_id", "text"), corpus.merged_ranges(repeated_spans(docs, rule)))
+    rows, found = corpus.with_findings(docs.select("doc_id", "text"), _removals(repeated_spans(docs, rule)))
     starts, ends = corpus.edges_of(found)
     spans = corpus.spans_of(starts, ends)
     rewritten = F.arrow_udf(lambda *columns: _without(*columns, rule), "binary")(
@@ -180,6 +198,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
         corpus.doc_id(),
         spans.alias("spans"),
         corpus.covered(spans).alias("n_removed"),
+        (corpus.covered(spans) - F.coalesce(found["n_whole"], F.lit(0))).alias("n_extra"),
         (F.length(whole_text()) - F.length(text)).cast("long").alias("n_chars_removed"),
         text.alias("text"),
     )

@@ -97,3 +97,13 @@ def test_with_whole_sentences_only_runs_of_three_go(documents):
     texts = {1: f"A. B. C. {long}. {run_on} one.", 2: f"{long}. A. B. C. Then {run_on} two."}
     found = remove_repeated_sentences(documents(texts), WHOLE_SENTENCES)
     assert_rows(found.select("doc_id", "text"), [(1, texts[1]), (2, texts[2].replace("A. B. C. ", ""))])
+
+
+def test_what_only_the_length_rules_remove_is_counted_apart(documents):
+    long, run_on = "word " * 24 + "end.", " ".join(f"w{number}" for number in range(90))
+    texts = {1: f"A. B. C. D. {long} E. {run_on} one.", 2: f"{long} F. A. B. C.", 3: f"D. {long} E.", 4: None}
+    texts[5] = f"Then {run_on} two."
+    found = {row.doc_id: (row.n_removed, row.n_extra) for row in remove_repeated_sentences(documents(texts)).collect()}
+    pieces, extra_pieces = found.pop(5)
+    assert pieces == extra_pieces > 0
+    assert found == {1: (0, 0), 2: (4, 1), 3: (3, 0), 4: (0, 0)}
