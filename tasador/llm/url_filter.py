@@ -46,8 +46,8 @@ def fitting_rule(rules: Mapping[str, str]) -> Column:
     """The longest of the rules that fits a row of :func:`addresses`, with its ``verdict``; null if none does.
 
     A rule such as ``example.org/es/`` fits that host and its subdomains wherever the path starts with ``/es/``. Of
-    two equally long rules, the one with the longer host wins. The rules become one expression, so keep them to
-    some thousands.
+    two equally long rules, the one with the longer host wins. The rules become one expression; for more than some
+    thousands there is :func:`listed_rules`.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict is {ALLOW} or {BLOCK}, not {', '.join(sorted(unknown))}.")
@@ -69,6 +69,37 @@ def _address_key() -> Column:
     return _key(F.concat("host", "path")).alias("address")
 
 
+def listed_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the :func:`fitting_rule`, as ``fitting``, from a table of ``rule`` and ``verdict`` of any size.
+
+    An address looks up its own domains, and then its path cut to each length that their rules have, so it never
+    meets a rule that does not fit. Null rules are ignored, and one that is listed with both verdicts blocks.
+    """
+    domain = corpus.ascii_lower(F.substring_index("rule", "/", 1)).alias("domain")
+    rules = rules.where("rule IS NOT NULL").select("rule", "verdict", domain)
+    rules = settled(rules.withColumn("prefix", F.expr("substring(rule, length(domain) + 1)")))
+    is_unknown = ~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
+    deepest, unknown = rules.agg(F.max(F.size(F.split("domain", "[.]"))), F.count_if(is_unknown)).first()
+    if unknown:
+        raise ValueError(f"A rule's verdict is {ALLOW} or {BLOCK}, but {unknown} rules have another.")
+
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    outcomes = rules.groupBy("domain", "prefix").agg(F.max(F.struct("verdict", "rule")).alias("outcome"))
+    labels = F.explode(F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), F.lit(deepest or 1))))
+    domains = settled(rows.select("host", "path").distinct()).withColumn("labels", labels)
+    domains = domains.select(_address_key(), "path", F.expr("substring_index(host, '.', -labels) AS domain"))
+    probes = (
+        join_back(domains, lengths, ["domain"])
+        .selectExpr("address", "domain", "path", "explode(lengths) AS length")
+        .where("length <= length(path)")
+        .selectExpr("address", "domain", "left(path, length) AS prefix")
+    )
+    longest = "max_by(struct(outcome.rule, outcome.verdict), struct(length(outcome.rule), length(domain))) AS fitting"
+    fitting = join_back(settled(probes), outcomes, ["domain", "prefix"]).where("outcome IS NOT NULL")
+    fitting = fitting.groupBy("address").agg(F.expr(longest))
+    return join_back(rows.withColumn("address", _address_key()), fitting, ["address"]).drop("address")
+
+
 def _tokens(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
     """One row per occurrence of a ``word`` in a distinct ``address``, and whether it is ``in_host``."""
     names = (
@@ -93,9 +124,13 @@ class UrlClassifier:
     weights: DataFrame
     prior: float
 
-    def judge(self, pages: DataFrame, rules: Mapping[str, str] | None = None, threshold: float = 0.5) -> DataFrame:
+    def judge(
+        self, pages: DataFrame, rules: Mapping[str, str] | DataFrame | None = None, threshold: float = 0.5
+    ) -> DataFrame:
         """For each row: its :func:`addresses`, the :func:`fitting_rule` as ``rule``, the ``verdict`` and a ``score``.
 
+        ``rules`` gives the verdict of each rule, as a mapping or as a table for :func:`listed_rules`.
+
         The score is the classifier's probability that the address should be blocked. Where no rule fits, a score
         above the threshold blocks. Words that training never saw count for neither side, and an address without any
         known word, such as a null or malformed one, scores 0. Urls of any length are read whole. Ids may be null,
@@ -105,7 +140,10 @@ class UrlClassifier:
         evidence = weighed.groupBy("address").agg(F.sum("weight").cast("double").alias("evidence"))
         rows = join_back(addresses(pages).select("*", _address_key()), evidence, ["address"])
         score = F.coalesce((1 + F.tanh((self.prior + F.col("evidence")) / 2)) / 2, F.lit(0.0))
-        rows = rows.withColumns({"fitting": fitting_rule(rules or {}), "score": score})
+        if isinstance(rules, DataFrame):
+            rows = listed_rules(rows, rules).withColumn("score", score)
+        else:
+            rows = rows.withColumns({"fitting": fitting_rule(rules or {}), "score": score})
         verdict = F.coalesce("fitting.verdict", F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW))
         return rows.select("page_id", "host", "path", "fitting.rule", verdict.alias("verdict"), "score")
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tasador.llm import segmentation
 from tasador.llm.queries import URL_RULES
-from tasador.llm.url_filter import ALLOW, BLOCK, addresses, fitting_rule, page_texts, train_url_classifier
+from tasador.llm.url_filter import ALLOW, BLOCK, addresses, fitting_rule, listed_rules, page_texts, train_url_classifier
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows
 
@@ -109,3 +109,22 @@ def test_of_equally_long_rules_the_longer_host_wins_and_verdicts_are_checked(tab
 def test_training_on_one_class_or_none(table, urls, verdicts):
     pages = table(SCHEMA, *enumerate(urls)).selectExpr("*", "NULL AS html")
     assert [row.verdict for row in train_url_classifier(pages, page_texts(pages)).judge(pages).collect()] == verdicts
+
+
+def test_a_long_table_of_rules_decides_as_brute_force_does(spark, table, classifier):
+    many = spark.range(20_000).selectExpr("concat('video.test/watch/', id) AS rule", f"'{BLOCK}' AS verdict")
+    listed = table("rule string, verdict string", *URL_RULES.items(), (None, ALLOW), ("com/de/", ALLOW)).union(many)
+    rules = URL_RULES | dict(many.collect())
+    urls = [*ODD, *ODD[5:9], *(f"http://m.video.test/watch/{end}" for end in ("", "7", "19999x", "20000", "x1"))]
+    found = classifier.judge(table(SCHEMA, *enumerate(urls)), listed).collect()
+    assert sorted(row.page_id for row in found) == list(range(len(urls)))
+    for row in found:
+        rule = brute_force.longest_rule(*brute_force.address(urls[row.page_id]), rules)
+        assert (row.rule, row.verdict) == (rule, rules[rule] if rule else BLOCK if row.score > 0.5 else ALLOW)
+
+
+def test_a_table_of_rules_may_be_empty_but_has_no_other_verdicts(table):
+    rows = addresses(table(SCHEMA, (1, "http://example.org/")))
+    assert listed_rules(rows, table("rule string, verdict string")).first().fitting is None
+    with pytest.raises(ValueError, match="verdict"):
+        listed_rules(rows, table("rule string, verdict string", ("org/", None)))
