@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tasador.models import forest, tree_scoring
+from tasador.models.model_set import FOREST, ModelSet, PriceModel
 from tasador.models.training import Fit
 from tasador.operators.parcels import unwrap, wrap
 from tests.surface import ROWS, surface
@@ -44,3 +45,30 @@ def test_a_lane_may_get_no_visits(spark, monkeypatch):
     monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", 8)
     monkeypatch.setattr(tree_scoring, "LANE_VISITS", 4)
     np.testing.assert_allclose(predict(model.only(["wide"]), rows), by_broadcast)
+
+
+def test_lanes_are_planned_from_exact_loads_without_wrapping_the_visits(spark, monkeypatch):
+    data, dealt, planned = surface(spark), tree_scoring.TreeScorer._dealt, []
+
+    def compared(scorer, visits, loads, *layer):
+        sizes = (dict(own.groupBy("address").sum("size").collect()) for own in (visits, loads))
+        planned.append((loads.columns, *sizes))
+        return dealt(scorer, visits, loads, *layer)
+
+    monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", 400)
+    monkeypatch.setattr(tree_scoring, "BUCKET_NODES", 100)
+    monkeypatch.setattr(tree_scoring.TreeScorer, "_dealt", compared)
+    forest.fit_forest(data, [Fit("deep", {"trees": 5, "depth": 6})]).transform(data.rows)
+    ((columns, of_visits, of_loads),) = planned
+    assert columns == ["address", "size"] and of_loads == of_visits and len(of_loads) > 1
+
+
+def test_the_deepest_trees_are_scored_whatever_their_numbers(table, monkeypatch):
+    # A row with x = n goes right n times, to the last node of its level.
+    chains = [("far", tree, 2 ** (n + 1) - 1, "x", n + 0.5, float(n)) for tree in (-(2**62), 2**62) for n in range(63)]
+    nodes = table("model string, tree long, node long, feature string, threshold double, node_value double", *chains)
+    rows = table("codigo long, x double", *((n, float(n)) for n in range(63)))
+    for limit in (tree_scoring.BROADCAST_NODES, 100):
+        monkeypatch.setattr(tree_scoring, "BROADCAST_NODES", limit)
+        found = predict(ModelSet(["x"], [PriceModel("far", FOREST, 0.0)], nodes), rows)
+        np.testing.assert_array_equal(found, 2 * np.arange(63))
