@@ -28,3 +28,10 @@ def test_below_the_root_a_pass_sums_at_most_half_of_the_examples(spark, monkeypa
     with closing(Residuals(spark, Binned.of(surface(spark), 1, 32), [Series(4, 1.0, 1.0, 32, -1)], None)) as residuals:
         residuals.grow([{}], {0: 1})
     assert len(summed) == 4 and summed[0] == ROWS and all(0 < own <= ROWS / 2 for own in summed[1:])
+
+
+def test_passes_read_no_lots_where_every_tree_sees_all_rows(spark):
+    binned = Binned.of(surface(spark), 1, 32)
+    for row_share, lots in ((1.0, 0), (0.5, ROWS)):
+        with closing(Residuals(spark, binned, [Series(2, 0.1, row_share, 32, -1)], None)) as residuals:
+            assert residuals.rows.selectExpr("sum(length(lots))", "sum(size(numbers))").first() == (8 * lots, lots)
