@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from contextlib import closing
 
+from tasador.models import boosting, mllib
 from tasador.models.boosting_passes import Residuals, Series
 from tasador.models.levels import Binned
+from tasador.models.training import Fit
+from tests.compare import assert_same_table
 from tests.surface import ROWS, surface
 
 
@@ -30,6 +33,14 @@ def test_below_the_root_a_pass_sums_at_most_half_of_the_examples(spark, monkeypa
     assert len(summed) == 4 and summed[0] == ROWS and all(0 < own <= ROWS / 2 for own in summed[1:])
 
 
+def test_a_lone_fit_of_a_large_table_is_the_one_that_a_search_would_grow(spark, monkeypatch):
+    data, lone = surface(spark), Fit("lone", {"trees": 6, "depth": 3})
+    in_search = boosting.fit_boosted(data, [lone, Fit("other", {"trees": 1, "depth": 1, "row_share": 0.5})])
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", ROWS - 1)
+    monkeypatch.delattr(mllib, "boosted_nodes")
+    assert_same_table(boosting.fit_boosted(data, [lone]).nodes.toArrow(), in_search.only(["lone"]).nodes.toArrow())
+
+
 def test_passes_read_no_lots_where_every_tree_sees_all_rows(spark):
     binned = Binned.of(surface(spark), 1, 32)
     for row_share, lots in ((1.0, 0), (0.5, ROWS)):
