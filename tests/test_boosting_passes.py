@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from contextlib import closing
 
-from tasador.models import boosting, mllib
-from tasador.models.boosting_passes import Residuals, Series
+import numpy as np
+import pytest
+
+from tasador.models import blocks, boosting, mllib
+from tasador.models.boosting_passes import Residuals, Series, _Block
 from tasador.models.levels import Binned
 from tasador.models.training import Fit
 from tests.compare import assert_same_table
@@ -46,3 +49,27 @@ def test_passes_read_no_lots_where_every_tree_sees_all_rows(spark):
     for row_share, lots in ((1.0, 0), (0.5, ROWS)):
         with closing(Residuals(spark, binned, [Series(2, 0.1, row_share, 32, -1)], None)) as residuals:
             assert residuals.rows.selectExpr("sum(length(lots))", "sum(size(numbers))").first() == (8 * lots, lots)
+
+
+def test_a_block_is_compared_with_a_split_once_for_all_its_trees():
+    compared = []
+
+    class Columns(np.ndarray):
+        def __ge__(self, other):
+            compared.append(other)
+            return np.asarray(self) >= other
+
+    block = _Block(np.empty(0), 0, np.uint8([[0, 3, 5]]).view(Columns), dict.fromkeys(range(2), np.array([10, 20, 30])))
+    stump = [[(0, 3, 1)]], [1, 2]
+    reached = block.router(8)
+    for index in block.residuals:
+        assert block.left_over(index, None, [[stump, stump]] * 3, reached).tolist() == [7, 14, 24]
+    assert compared == [3]
+
+
+@pytest.mark.parametrize("bits", [1, 42, 43, 44, 52])
+@pytest.mark.parametrize("sign", [1, -1])
+def test_counts_and_amounts_are_exact_whether_or_not_they_fit_in_one_integer(bits, sign):
+    rows, amount, found = 1_023, sign * (2**bits - 1), np.zeros((2, 1, 1, 2), np.int64)
+    blocks.Tallier(np.ones((1, rows), np.uint8), 1).add(found, None, np.zeros(rows, int), None, np.full(rows, amount))
+    assert found.ravel().tolist() == [0, rows, 0, rows * amount]
