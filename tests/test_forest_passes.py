@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tasador.models import blocks, forest, forest_passes
@@ -52,3 +53,26 @@ def test_features_that_are_summed_together_get_their_own_sums(size, groups):
             own[node, range(4), columns[:, row]] += value
     assert len(tallier.groups) == groups
     np.testing.assert_array_equal(found, expected)
+
+
+@pytest.mark.parametrize("twig_samples", [500, 100_000])
+def test_forests_with_other_limits_share_their_examples_and_keep_their_own_trees(spark, monkeypatch, twig_samples):
+    packs, dealt = forest_passes.Samples.packs, []
+
+    def counted(*request):
+        dealt.append((found := packs(*request)).selectExpr("sum(length(weights))").first()[0])
+        return found
+
+    monkeypatch.setattr(forest, "TWIG_SAMPLES", twig_samples)
+    monkeypatch.setattr(forest_passes.Samples, "packs", counted)
+    data, limits = surface(spark), ({"leaf_size": 2}, {}, {"split_size": 9, "depth": 8})
+    fits = [[Fit(f"{own}/{fold}", {"trees": 2, **own}, fold) for fold in range(2)] for own in limits]
+    apart = pa.concat_tables(forest.forest_nodes(data, own, 2).toArrow() for own in fits)
+    assert_same_table(forest.forest_nodes(data, [fit for own in fits for fit in own], 2).toArrow(), apart)
+    assert dealt == [dealt[0]] * 4
+
+
+def test_forests_that_part_at_the_root_keep_their_own_examples(spark):
+    data, fits = surface(spark), [Fit(str(size), {"trees": 2, "leaf_size": size}) for size in (1, 450, 900)]
+    apart = pa.concat_tables(forest.forest_nodes(data, [fit]).toArrow() for fit in fits)
+    assert_same_table(forest.forest_nodes(data, fits).toArrow(), apart)
